@@ -90,6 +90,11 @@ class Warehouse:
             out = f.unionByName(out)
         return out
 
+    def appended(self) -> DataFrame:
+        """Rows appended to staging since the warehouse was created."""
+        return (self.spark.read.schema(schemas.STAGING).option("recursiveFileLookup", "true")
+                .parquet(f"{self.root}/staging/appended"))
+
     def append_staging(self, rows: DataFrame) -> DataFrame:
         """Append rows as a new batch folder; returns the batch as written."""
         batch = f"{self.root}/staging/appended/{uuid.uuid4().hex}"
@@ -139,7 +144,9 @@ class Warehouse:
 
     # ---- marts -----------------------------------------------------------
     def mart(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.MARTS[name]).parquet(f"{self.root}/marts/{name}")
+        schema = schemas.MARTS[name]
+        return (self.spark.read.schema(schema).parquet(f"{self.root}/marts/{name}")
+                .select(*schema.fieldNames()))
 
     def replace_snapshot(self, name: str, rows: DataFrame, day: dt.date) -> None:
         """Replace one day of a mart with ``rows``; an empty input clears the day."""
@@ -152,7 +159,8 @@ class Warehouse:
     def serving(self, name: str) -> DataFrame:
         schema = T.StructType(schemas.serving_schema(name).fields
                               + [T.StructField("stat_month", T.IntegerType())])
-        return self.spark.read.schema(schema).parquet(f"{self.root}/serving/{name}")
+        return (self.spark.read.schema(schema).parquet(f"{self.root}/serving/{name}")
+                .select(*schema.fieldNames()))
 
     def write_serving(self, name: str, rows: DataFrame, day: dt.date, scope: str = "day") -> None:
         """Store one day of serving rows, laid out by month and day and sorted
