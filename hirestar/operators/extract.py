@@ -19,8 +19,12 @@ from hirestar.functions.json import (
     parse_document, present, text_at, value_at,
 )
 
-DOC = F.col("doc")
-_TWELVE = F.lit(Decimal(12))
+# The parsed document column; a name, so nothing touches Spark at import time.
+DOC = "doc"
+
+
+def _twelve() -> Column:
+    return F.lit(Decimal(12))
 
 
 def parse_staged(staged: DataFrame) -> DataFrame:
@@ -92,7 +96,7 @@ def _bounds(doc: Column, side: str):
 def monthly_amount(doc: Column, side: str) -> Column:
     """Exact monthly bound: annual / 12, else dollar annual / 12, else monthly."""
     annual, annual_usd, monthly = _bounds(doc, side)
-    return F.coalesce(annual / _TWELVE, annual_usd / _TWELVE, monthly)
+    return F.coalesce(annual / _twelve(), annual_usd / _twelve(), monthly)
 
 
 def rub_amount(doc: Column, side: str, rules: Rules = DEFAULT_RULES) -> Column:
@@ -108,11 +112,11 @@ def rub_amount(doc: Column, side: str, rules: Rules = DEFAULT_RULES) -> Column:
     expr = None
     for rate, codes in by_rate.items():
         r = F.lit(Decimal(rate))
-        value = F.coalesce(annual * r / _TWELVE, monthly * r)
+        value = F.coalesce(annual * r / _twelve(), monthly * r)
         cond = currency.isin(*codes)
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     fb = F.lit(Decimal(rules.fallback_rate))
-    other = F.coalesce(annual_usd * fb / _TWELVE, annual * fb / _TWELVE, monthly * fb)
+    other = F.coalesce(annual_usd * fb / _twelve(), annual * fb / _twelve(), monthly * fb)
     return other if expr is None else expr.otherwise(other)
 
 
