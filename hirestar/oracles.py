@@ -1,11 +1,19 @@
 """Reference SQL for DuckDB, stating independently what some queries return.
 
-Each constant reads the input tables as views named like them and computes
-the same rows as the Spark query of the same name.  Tests compare the two.
+Each statement reads the input tables as views named like them and computes
+the same rows as the Spark query of the same name.
 """
 
 from __future__ import annotations
 
+from hirestar.operators import reference_sql
+
 
 def oracle_queries() -> dict:
-    return {}
+    return {
+        "check_constraints": reference_sql.CHECK_CONSTRAINTS,
+        "conform_vacancies": reference_sql.CONFORM_VACANCIES,
+        "skills_stats": reference_sql.SKILLS_STATS,
+        "company_stats": reference_sql.COMPANY_STATS,
+        "market_dynamics": reference_sql.MARKET_DYNAMICS,
+    }
