@@ -65,9 +65,9 @@ def spaced_json(compact: Column) -> Column:
 def element_text(elem: Column) -> Column:
     """Text of an array element: a string as it is, an object or array as
     spaced JSON text, a number or boolean as its JSON text, JSON null as NULL."""
-    compact = F.to_json(elem)
-    return (F.when(compact.startswith("{") | compact.startswith("["), spaced_json(compact))
-            .otherwise(F.try_variant_get(elem, "$", "string")))
+    text = F.try_variant_get(elem, "$", "string")
+    nested = text.startswith("{") | text.startswith("[")
+    return F.when(nested & F.to_json(elem).startswith(text.substr(1, 1)), spaced_json(text)).otherwise(text)
 
 
 def id_text(doc: Column) -> Column:

@@ -86,26 +86,25 @@ def skills_not_array(doc: Column = DOC) -> Column:
     return chosen.isNotNull() & F.try_variant_get(chosen, "$", "array<variant>").isNull()
 
 
-def _bounds(doc: Column, side: str):
+def raw_amounts(doc: Column, side: str) -> tuple:
+    """(annual, annual in dollars, monthly) amounts of one salary bound."""
     annual = amount_at(doc, f"$.{side}_annual_salary")
     annual_usd = amount_at(doc, f"$.{side}_annual_salary_usd")
     monthly = amount_at(doc, "$.salary." + ("from" if side == "min" else "to"))
     return annual, annual_usd, monthly
 
 
-def monthly_amount(doc: Column, side: str) -> Column:
+def monthly_amount(annual: Column, annual_usd: Column, monthly: Column) -> Column:
     """Exact monthly bound: annual / 12, else dollar annual / 12, else monthly."""
-    annual, annual_usd, monthly = _bounds(doc, side)
     return F.coalesce(annual / _twelve(), annual_usd / _twelve(), monthly)
 
 
-def rub_amount(doc: Column, side: str, rules: Rules = DEFAULT_RULES) -> Column:
+def rub_amount(currency: Column, annual: Column, annual_usd: Column, monthly: Column,
+               rules: Rules = DEFAULT_RULES) -> Column:
     """Exact rouble monthly bound, multiplied before dividing so it is rounded once.
 
     Currencies with a listed rate convert the document's own amount; any other
     currency, or none, prefers the dollar amount at the fallback rate."""
-    annual, annual_usd, monthly = _bounds(doc, side)
-    currency = salary_currency(doc)
     by_rate: dict = {}
     for code, rate in rules.rub_rates.items():
         by_rate.setdefault(rate, []).append(code)
@@ -129,24 +128,22 @@ def over_money_limit(amount: Column, rules: Rules = DEFAULT_RULES) -> Column:
     return F.coalesce(F.abs(F.round(amount, 2)) >= F.lit(rules.money_limit), F.lit(False))
 
 
-def schedule(doc: Column = DOC) -> Column:
+def schedule(remote: Column, hybrid: Column) -> Column:
     """remote / hybrid / office from the shape A flags only."""
-    return (F.when(flag_at(doc, "$.remote"), F.lit("remote"))
-            .when(flag_at(doc, "$.hybrid"), F.lit("hybrid"))
+    return (F.when(remote, F.lit("remote"))
+            .when(hybrid, F.lit("hybrid"))
             .otherwise(F.lit("office")))
 
 
-def remote_possible(doc: Column = DOC) -> Column:
+def remote_possible(remote: Column, schedule_id: Column) -> Column:
     """The remote flag, else whether schedule.id is 'remote', else unknown."""
-    return F.coalesce(flag_at(doc, "$.remote"), text_at(doc, "$.schedule.id") == F.lit("remote"))
+    return F.coalesce(remote, schedule_id == F.lit("remote"))
 
 
-def published_at(doc: Column = DOC) -> Column:
+def published_at(posted: Column, local: Column) -> Column:
     """date_posted at midnight, else published_at as local wall-clock time."""
-    posted = text_at(doc, "$.date_posted")
     posted_day = F.when(posted.rlike(r"^\d{4}-\d{2}-\d{2}$"), posted.try_cast("date"))
-    local_time = text_at(doc, "$.published_at").try_cast("timestamp_ntz")
-    return F.coalesce(posted_day.cast("timestamp_ntz"), local_time)
+    return F.coalesce(posted_day.cast("timestamp_ntz"), local.try_cast("timestamp_ntz"))
 
 
 # ---- operators ---------------------------------------------------------
@@ -168,73 +165,94 @@ def explode_skills(parsed: DataFrame) -> DataFrame:
     return rows.where(F.col("skill_name").isNotNull() & (F.col("skill_name") != ""))
 
 
-def _with_integer_id(parsed: DataFrame) -> DataFrame:
-    return (parsed.withColumn("int_id", integer_id(text_at(DOC, "$.id")))
-            .where(F.col("int_id").isNotNull()))
+def raw_fields(parsed: DataFrame) -> DataFrame:
+    """Each JSON path the conform logic reads, looked up once per document."""
+    (min_a, min_u, min_m), (max_a, max_u, max_m) = raw_amounts(DOC, "min"), raw_amounts(DOC, "max")
+    skills = skills_value(DOC)
+    return parsed.select(
+        "vacancy_id", "source",
+        integer_id(text_at(DOC, "$.id")).alias("int_id"),
+        present(value_at(DOC, "$.id")).alias("has_id"),
+        title().alias("title"),
+        company_name().alias("company_name"),
+        industry().alias("industry"),
+        city_name().alias("city_name"),
+        region().alias("region"),
+        min_a.alias("_min_a"), min_u.alias("_min_u"), min_m.alias("_min_m"),
+        max_a.alias("_max_a"), max_u.alias("_max_u"), max_m.alias("_max_m"),
+        salary_currency().alias("salary_currency"),
+        experience_level().alias("experience_level"),
+        employment_type().alias("employment_type"),
+        flag_at(DOC, "$.remote").alias("_remote"),
+        flag_at(DOC, "$.hybrid").alias("_hybrid"),
+        text_at(DOC, "$.schedule.id").alias("_schedule_id"),
+        text_at(DOC, "$.date_posted").alias("_date_posted"),
+        text_at(DOC, "$.published_at").alias("_published_at"),
+        F.transform(F.try_variant_get(skills, "$", "array<variant>"), element_text).alias("_skills"),
+        (skills.isNotNull() & F.try_variant_get(skills, "$", "array<variant>").isNull())
+        .alias("skills_not_array"),
+    )
+
+
+def document_fields(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every field the core needs: raw paths read once, then derived columns.
+
+    Salaries stay unrounded here (``*_x``) so overflow can be checked before
+    they are narrowed to money."""
+    raw = raw_fields(parsed)
+    c = F.col
+    return raw.select(
+        "vacancy_id", "source", "int_id", "has_id", "title", "company_name", "industry",
+        "city_name", "region",
+        monthly_amount(c("_min_a"), c("_min_u"), c("_min_m")).alias("salary_from_x"),
+        monthly_amount(c("_max_a"), c("_max_u"), c("_max_m")).alias("salary_to_x"),
+        "salary_currency",
+        rub_amount(c("salary_currency"), c("_min_a"), c("_min_u"), c("_min_m"), rules)
+        .alias("salary_from_rub_x"),
+        rub_amount(c("salary_currency"), c("_max_a"), c("_max_u"), c("_max_m"), rules)
+        .alias("salary_to_rub_x"),
+        "experience_level", "employment_type",
+        schedule(c("_remote"), c("_hybrid")).alias("schedule"),
+        remote_possible(c("_remote"), c("_schedule_id")).alias("remote_possible"),
+        published_at(c("_date_posted"), c("_published_at")).alias("published_at"),
+        F.filter("_skills", lambda s: s.isNotNull() & (s != "")).alias("skills"),
+        "skills_not_array",
+    )
+
+
+def _integer_id_rows(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    fields = document_fields(parsed, rules)
+    return (fields.where(F.col("int_id").isNotNull())
+            .withColumn("vacancy_id", F.col("int_id")))
 
 
 def conform_attributes(parsed: DataFrame) -> DataFrame:
-    return _with_integer_id(parsed).select(
-        F.col("int_id").alias("vacancy_id"), "source",
-        title().alias("title"), experience_level().alias("experience_level"),
-        employment_type().alias("employment_type"))
+    return _integer_id_rows(parsed).select(
+        "vacancy_id", "source", "title", "experience_level", "employment_type")
 
 
 def monthly_salary(parsed: DataFrame) -> DataFrame:
-    return _with_integer_id(parsed).select(
-        F.col("int_id").alias("vacancy_id"), "source",
-        money(monthly_amount(DOC, "min")).alias("salary_from"),
-        money(monthly_amount(DOC, "max")).alias("salary_to"),
-        salary_currency().alias("salary_currency"),
-        F.lit(False).alias("salary_gross"))
+    return _integer_id_rows(parsed).select(
+        "vacancy_id", "source",
+        money(F.col("salary_from_x")).alias("salary_from"),
+        money(F.col("salary_to_x")).alias("salary_to"),
+        "salary_currency", F.lit(False).alias("salary_gross"))
 
 
 def salary_to_rub(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return _with_integer_id(parsed).select(
-        F.col("int_id").alias("vacancy_id"), "source",
-        money(rub_amount(DOC, "min", rules)).alias("salary_from_rub"),
-        money(rub_amount(DOC, "max", rules)).alias("salary_to_rub"))
+    return _integer_id_rows(parsed, rules).select(
+        "vacancy_id", "source",
+        money(F.col("salary_from_rub_x")).alias("salary_from_rub"),
+        money(F.col("salary_to_rub_x")).alias("salary_to_rub"))
 
 
 def classify_schedule(parsed: DataFrame) -> DataFrame:
-    return _with_integer_id(parsed).select(
-        F.col("int_id").alias("vacancy_id"), "source", schedule().alias("schedule"))
+    return _integer_id_rows(parsed).select("vacancy_id", "source", "schedule")
 
 
 def remote_flag(parsed: DataFrame) -> DataFrame:
-    return _with_integer_id(parsed).select(
-        F.col("int_id").alias("vacancy_id"), "source", remote_possible().alias("remote_possible"))
+    return _integer_id_rows(parsed).select("vacancy_id", "source", "remote_possible")
 
 
 def parse_published_at(parsed: DataFrame) -> DataFrame:
-    return _with_integer_id(parsed).select(
-        F.col("int_id").alias("vacancy_id"), "source", published_at().alias("published_at"))
-
-
-def document_fields(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every field the core needs, read from each document in one projection.
-
-    Salaries stay unrounded here (``*_x``) so overflow can be checked before
-    they are narrowed to money."""
-    return parsed.select(
-        "vacancy_id", "source",
-        integer_id(text_at(DOC, "$.id")).alias("int_id"),
-        present(value_at(DOC, "$.id")).alias("has_id"),
-        title().alias("title"),
-        company_name().alias("company_name"),
-        industry().alias("industry"),
-        city_name().alias("city_name"),
-        region().alias("region"),
-        monthly_amount(DOC, "min").alias("salary_from_x"),
-        monthly_amount(DOC, "max").alias("salary_to_x"),
-        salary_currency().alias("salary_currency"),
-        rub_amount(DOC, "min", rules).alias("salary_from_rub_x"),
-        rub_amount(DOC, "max", rules).alias("salary_to_rub_x"),
-        experience_level().alias("experience_level"),
-        employment_type().alias("employment_type"),
-        schedule().alias("schedule"),
-        remote_possible().alias("remote_possible"),
-        published_at().alias("published_at"),
-        F.filter(skill_texts(), lambda s: s.isNotNull() & (s != "")).alias("skills"),
-        skills_not_array().alias("skills_not_array"),
-    )
+    return _integer_id_rows(parsed).select("vacancy_id", "source", "published_at")

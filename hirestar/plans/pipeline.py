@@ -24,6 +24,7 @@ from hirestar.operators.quality import assert_none_rejected, check_constraints,
 from hirestar.operators.staging import (
     FEED_ORDER, SHEET_ORDER, feed_candidates, sheet_candidates, stage_new,
 )
+from hirestar.plans.parallel import run_all
 from hirestar.plans.warehouse import Warehouse
 from hirestar.sources.landing import parse_lines
 from hirestar.sources.workbook import nest_flat_rows
@@ -109,12 +110,15 @@ def build_core(wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules =
     checked = spark.read.parquet(checked_path)
     if strict:
         assert_none_rejected(checked)
-    wh.quarantine("staging", check_constraints(checked).withColumn("as_of", timestamp_lit(as_of)))
 
     current = wh.core()
-    companies = grow_companies(checked, current["companies"], as_of)
-    cities = grow_cities(checked, current["cities"])
-    skills = grow_skills(checked, current["skills"])
+    _, companies, cities, skills = run_all([
+        lambda: wh.quarantine("staging", check_constraints(checked).withColumn(
+            "as_of", timestamp_lit(as_of))),
+        lambda: grow_companies(checked, current["companies"], as_of),
+        lambda: grow_cities(checked, current["cities"]),
+        lambda: grow_skills(checked, current["skills"]),
+    ])
 
     incoming = conform_vacancies(checked, as_of)
     comp_ids = id_by_name(companies, "name", "company_id").withColumnRenamed("name", "company_name")
@@ -160,8 +164,9 @@ def rebuild_marts(wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rule
                   names=MART_NAMES) -> None:
     """Replace the ``as_of`` day of each mart from the committed core."""
     core = wh.core()
-    for name, rows in compute_marts(core, as_of, rules, names).items():
-        wh.replace_snapshot(name, rows, as_of.date())
+    built = compute_marts(core, as_of, rules, names)
+    run_all([(lambda n=n, rows=rows: wh.replace_snapshot(n, rows, as_of.date()))
+             for n, rows in built.items()])
 
 
 def mart_counts(wh: Warehouse, day: dt.date, names=MART_NAMES) -> DataFrame:

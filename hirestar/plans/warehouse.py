@@ -24,8 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark.sql.utils import AnalysisException
+
 from hirestar import schemas
 from hirestar.functions.time import month_id
+from hirestar.plans.parallel import run_all
 
 _COMMITS = T.StructType([
     T.StructField("version", T.LongType()),
@@ -41,6 +44,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._bases = None
 
     # ---- creation --------------------------------------------------------
     @classmethod
@@ -53,37 +57,30 @@ class Warehouse:
         ``dimension_paths`` name Parquet tables holding the dimension rows
         known before the first run (companies, cities, skills)."""
         wh = cls(spark, root)
-        wh._write_empty(schemas.STAGING, f"{wh.root}/staging/appended/initial")
         spark.createDataFrame([(p,) for p in staging_paths], _SOURCES).coalesce(1) \
             .write.mode("overwrite").parquet(f"{wh.root}/staging/_sources")
-        rows = []
-        for name, schema in schemas.CORE.items():
-            path = (dimension_paths or {}).get(name)
-            if path is None:
-                path = f"{wh.root}/core/empty/{name}"
-                wh._write_empty(schema, path)
-            rows.append((0, name, path))
+        rows = [(0, name, (dimension_paths or {}).get(name, "")) for name in schemas.CORE]
         spark.createDataFrame(rows, _COMMITS).coalesce(1).write.mode("append").parquet(
             f"{wh.root}/core/_commits")
-        for mart, schema in schemas.MARTS.items():
-            wh._write_empty(schema, f"{wh.root}/marts/{mart}", partition=["stat_date"])
-            serving = T.StructType(schemas.serving_schema(mart).fields
-                                   + [T.StructField("stat_month", T.IntegerType())])
-            wh._write_empty(serving, f"{wh.root}/serving/{mart}", partition=["stat_month", "stat_date"])
         return wh
 
-    def _write_empty(self, schema: T.StructType, path: str, partition=None) -> None:
-        writer = self.spark.createDataFrame([], schema).write.mode("overwrite")
-        if partition:
-            writer = writer.partitionBy(*partition)
-        writer.parquet(path)
+    def _read(self, schema: T.StructType, path: str, **options) -> DataFrame:
+        """A stored table, or an empty one of ``schema`` when nothing was written yet."""
+        if path:
+            try:
+                return self.spark.read.schema(schema).options(**options).parquet(path)
+            except AnalysisException:
+                pass
+        return self.spark.createDataFrame([], schema)
 
     # ---- staging ---------------------------------------------------------
     def staging(self) -> DataFrame:
         """Every staged row: registered base tables plus appended batches."""
-        bases = [r.path for r in self.spark.read.parquet(f"{self.root}/staging/_sources").collect()]
-        appended = (self.spark.read.schema(schemas.STAGING).option("recursiveFileLookup", "true")
-                    .parquet(f"{self.root}/staging/appended"))
+        if self._bases is None:
+            self._bases = [r.path for r in
+                           self.spark.read.parquet(f"{self.root}/staging/_sources").collect()]
+        bases = self._bases
+        appended = self.appended()
         frames = [self.spark.read.parquet(p).select(*schemas.STAGING.fieldNames()) for p in bases]
         out = appended.select(*schemas.STAGING.fieldNames())
         for f in frames:
@@ -92,8 +89,8 @@ class Warehouse:
 
     def appended(self) -> DataFrame:
         """Rows appended to staging since the warehouse was created."""
-        return (self.spark.read.schema(schemas.STAGING).option("recursiveFileLookup", "true")
-                .parquet(f"{self.root}/staging/appended"))
+        return self._read(schemas.STAGING, f"{self.root}/staging/appended",
+                          recursiveFileLookup="true")
 
     def append_staging(self, rows: DataFrame) -> DataFrame:
         """Append rows as a new batch folder; returns the batch as written."""
@@ -112,28 +109,37 @@ class Warehouse:
     def _commits(self) -> DataFrame:
         return self.spark.read.schema(_COMMITS).parquet(f"{self.root}/core/_commits")
 
+    def _latest_commit(self) -> tuple:
+        """(version, {table: path}) of the latest committed core (one small read)."""
+        rows = self._commits().collect()
+        version = max(r.version for r in rows)
+        return version, {r.tbl: r.path for r in rows if r.version == version}
+
     def core_version(self) -> int:
-        return self._commits().agg(F.max("version")).first()[0]
+        return self._latest_commit()[0]
 
     def core_paths(self) -> dict:
-        version = self.core_version()
-        rows = self._commits().where(F.col("version") == version).collect()
-        return {r.tbl: r.path for r in rows}
+        return self._latest_commit()[1]
 
     def core(self) -> dict:
         """The five tables of the latest committed version."""
-        return {name: self.spark.read.schema(schemas.CORE[name]).parquet(path)
+        return {name: self._read(schemas.CORE[name], path)
                 for name, path in self.core_paths().items()}
 
     def commit_core(self, tables: dict) -> int:
-        """Write all five tables to a new version folder, then commit them."""
+        """Write all five tables to a new version folder, then commit them.
+
+        The five writes are independent and run concurrently; the commit rows
+        are appended only after all of them succeeded."""
         version = self.core_version() + 1
         folder = f"{self.root}/core/v{version}-{uuid.uuid4().hex[:8]}"
-        rows = []
-        for name in schemas.CORE:
-            path = f"{folder}/{name}"
-            tables[name].select(*schemas.CORE[name].fieldNames()).write.parquet(path)
-            rows.append((version, name, path))
+        paths = {name: f"{folder}/{name}" for name in schemas.CORE}
+
+        def writer(name):
+            return lambda: tables[name].select(*schemas.CORE[name].fieldNames()).write.parquet(paths[name])
+
+        run_all([writer(name) for name in schemas.CORE])
+        rows = [(version, name, paths[name]) for name in schemas.CORE]
         self.spark.createDataFrame(rows, _COMMITS).coalesce(1).write.mode("append").parquet(
             f"{self.root}/core/_commits")
         return version
@@ -145,22 +151,20 @@ class Warehouse:
     # ---- marts -----------------------------------------------------------
     def mart(self, name: str) -> DataFrame:
         schema = schemas.MARTS[name]
-        return (self.spark.read.schema(schema).parquet(f"{self.root}/marts/{name}")
-                .select(*schema.fieldNames()))
+        return self._read(schema, f"{self.root}/marts/{name}").select(*schema.fieldNames())
 
     def replace_snapshot(self, name: str, rows: DataFrame, day: dt.date) -> None:
         """Replace one day of a mart with ``rows``; an empty input clears the day."""
         path = f"{self.root}/marts/{name}/stat_date={day.isoformat()}"
         cols = [c for c in schemas.MARTS[name].fieldNames() if c != "stat_date"]
-        rows.where(F.col("stat_date") == F.lit(day)).select(*cols).coalesce(1) \
+        rows.where(F.col("stat_date") == F.lit(day)).select(*cols) \
             .write.mode("overwrite").parquet(path)
 
     # ---- serving ---------------------------------------------------------
     def serving(self, name: str) -> DataFrame:
         schema = T.StructType(schemas.serving_schema(name).fields
                               + [T.StructField("stat_month", T.IntegerType())])
-        return (self.spark.read.schema(schema).parquet(f"{self.root}/serving/{name}")
-                .select(*schema.fieldNames()))
+        return self._read(schema, f"{self.root}/serving/{name}").select(*schema.fieldNames())
 
     def write_serving(self, name: str, rows: DataFrame, day: dt.date, scope: str = "day") -> None:
         """Store one day of serving rows, laid out by month and day and sorted
