@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Decimal type used to read salary amounts: wide enough for any amount the
 # warehouse can store, with room for exact division by 12.
 AMOUNT_TYPE = "decimal(28,8)"
+# Wider type to read amounts with, so an amount too large to store is seen
+# (and rejected) rather than read as missing.
+WIDE_AMOUNT_TYPE = "decimal(38,8)"
 
 # Characters that split a JSON text when they stand outside a string literal.
 _OUTSIDE_STRING = r'(?=(?:[^"]*"(?:[^"\\]|\\.)*")*[^"]*$)'
@@ -41,7 +44,7 @@ def text_at(doc: Column, path: str) -> Column:
 
 
 def amount_at(doc: Column, path: str) -> Column:
-    return F.try_variant_get(doc, path, AMOUNT_TYPE)
+    return F.try_variant_get(doc, path, WIDE_AMOUNT_TYPE)
 
 
 def flag_at(doc: Column, path: str) -> Column:

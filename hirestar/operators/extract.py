@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hirestar.config import DEFAULT_RULES, Rules
 from hirestar.functions.json import (
-    amount_at, element_text, first_text, flag_at, id_text, integer_id,
+    AMOUNT_TYPE, amount_at, element_text, first_text, flag_at, id_text, integer_id,
     parse_document, present, text_at, value_at,
 )
 
@@ -201,6 +201,20 @@ def document_fields(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     they are narrowed to money."""
     raw = raw_fields(parsed)
     c = F.col
+    wide = {k: c(k) for k in ("_min_a", "_min_u", "_min_m", "_max_a", "_max_u", "_max_m")}
+    wide_amounts = [
+        monthly_amount(wide["_min_a"], wide["_min_u"], wide["_min_m"]),
+        monthly_amount(wide["_max_a"], wide["_max_u"], wide["_max_m"]),
+        rub_amount(c("salary_currency"), wide["_min_a"], wide["_min_u"], wide["_min_m"], rules),
+        rub_amount(c("salary_currency"), wide["_max_a"], wide["_max_u"], wide["_max_m"], rules),
+    ]
+    overflow = None
+    for amount in wide_amounts:
+        cond = over_money_limit(amount, rules)
+        overflow = cond if overflow is None else (overflow | cond)
+    raw = raw.withColumn("amount_overflow", overflow)
+    for k in wide:
+        raw = raw.withColumn(k, c(k).try_cast(AMOUNT_TYPE))
     return raw.select(
         "vacancy_id", "source", "int_id", "has_id", "title", "company_name", "industry",
         "city_name", "region",
@@ -216,7 +230,7 @@ def document_fields(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         remote_possible(c("_remote"), c("_schedule_id")).alias("remote_possible"),
         published_at(c("_date_posted"), c("_published_at")).alias("published_at"),
         F.filter("_skills", lambda s: s.isNotNull() & (s != "")).alias("skills"),
-        "skills_not_array",
+        "skills_not_array", "amount_overflow",
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirestar.config import DEFAULT_RULES, Rules
-from hirestar.operators.extract import document_fields, over_money_limit, parse_staged
+from hirestar.operators.extract import document_fields, parse_staged
 
 REASONS = (
     "bad_id", "duplicate_key", "no_title", "long_company", "long_industry",
@@ -27,10 +27,7 @@ def _longer(col: str, limit: int) -> Column:
 
 def _row_reasons(rules: Rules, key_count: Column) -> Column:
     int_id = F.col("int_id")
-    amounts_over = (over_money_limit(F.col("salary_from_x"), rules)
-                    | over_money_limit(F.col("salary_to_x"), rules)
-                    | over_money_limit(F.col("salary_from_rub_x"), rules)
-                    | over_money_limit(F.col("salary_to_rub_x"), rules))
+    amounts_over = F.col("amount_overflow")
     checks = [
         ("bad_id", F.col("has_id") & int_id.isNull()),
         ("duplicate_key", int_id.isNotNull() & (key_count > 1)),
