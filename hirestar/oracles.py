@@ -16,4 +16,25 @@ def oracle_queries() -> dict:
         "skills_stats": reference_sql.SKILLS_STATS,
         "company_stats": reference_sql.COMPANY_STATS,
         "market_dynamics": reference_sql.MARKET_DYNAMICS,
+        "extract_company": reference_sql.EXTRACT_COMPANY,
+        "extract_city": reference_sql.EXTRACT_CITY,
+        "distinct_rows": reference_sql.DISTINCT_ROWS,
+        "conform_attributes": reference_sql.CONFORM_ATTRIBUTES,
+        "monthly_salary": reference_sql.MONTHLY_SALARY,
+        "salary_to_rub": reference_sql.SALARY_TO_RUB,
+        "classify_schedule": reference_sql.CLASSIFY_SCHEDULE,
+        "remote_flag": reference_sql.REMOTE_FLAG,
+        "parse_published_at": reference_sql.PARSE_PUBLISHED_AT,
+        "explode_skills": reference_sql.EXPLODE_SKILLS,
+        "bucket_counts": reference_sql.BUCKET_COUNTS,
+        "median_salary": reference_sql.MEDIAN_SALARY,
+        "average_salary": reference_sql.AVERAGE_SALARY,
+        "salary_range": reference_sql.SALARY_RANGE,
+        "distinct_counts": reference_sql.DISTINCT_COUNTS,
+        "with_grand_total": reference_sql.WITH_GRAND_TOTAL,
+        "active_recent": reference_sql.ACTIVE_RECENT,
+        "star_join": reference_sql.STAR_JOIN,
+        "rebuild_bridge": reference_sql.REBUILD_BRIDGE,
+        "load_report": reference_sql.LOAD_REPORT,
+        "table_count": reference_sql.TABLE_COUNT,
     }
