@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hirestar.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from hirestar.functions.time import timestamp_lit
+from hirestar.operators.joins import keys_present
 from hirestar.sources.landing import feed_objects, trim_document
 from hirestar.sources.workbook import nest_flat_rows, sheet_id_text
 
@@ -57,9 +58,13 @@ def pick_per_key(docs: DataFrame, order: Sequence[str], last: bool = False) -> D
 
 def stage_new(candidates: DataFrame, staged: DataFrame, order: Sequence[str],
               as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Rows to append: keys not staged yet, the first copy of each."""
+    """Rows to append: keys not staged yet, the first copy of each.
+
+    Staging is probed with the candidates' keys (see ``keys_present``), so a
+    day's staging never shuffles the whole staging table."""
     firsts = pick_per_key(candidates, order)
-    new = firsts.join(staged.select(*KEY), KEY, "left_anti")
+    known = keys_present(staged, firsts, KEY)
+    new = firsts.join(known, KEY, "left_anti")
     return new.select(*KEY, "raw_json", timestamp_lit(as_of).alias("loaded_at"))
 
 
@@ -72,7 +77,8 @@ def latest_version_restage(candidates: DataFrame, staged: DataFrame,
                            as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Rows to merge: new keys ('insert') and keys whose document changed ('update')."""
     latest = pick_per_key(candidates, FEED_ORDER, last=True)
-    current = staged.select(*KEY, F.col("raw_json").alias("_staged"))
+    known = keys_present(staged, latest, KEY)
+    current = staged.join(known, KEY, "left_semi").select(*KEY, F.col("raw_json").alias("_staged"))
     joined = latest.join(current, KEY, "left")
     action = (F.when(F.col("_staged").isNull(), F.lit("insert"))
               .when(~canonical_json(F.col("_staged")).eqNullSafe(canonical_json(F.col("raw_json"))),
@@ -99,8 +105,12 @@ def union_sources(feed: DataFrame, sheet: DataFrame) -> DataFrame:
 
 
 def batch_duplicate_keys(feed: DataFrame) -> DataFrame:
-    """Keys landed on two or more lines of one day, with their distinct versions."""
-    docs = feed_objects(feed).select("source", "ds", "vacancy_id", F.to_json("_v").alias("_doc"))
+    """Keys landed on two or more lines of one day, with their distinct versions.
+
+    Versions are told apart by a SHA-256 digest of the canonical JSON text, so
+    only 32 bytes per line cross the shuffle instead of the document."""
+    docs = feed_objects(feed).select("source", "ds", "vacancy_id",
+                                     F.sha2(F.to_json("_v"), 256).alias("_doc"))
     return (docs.groupBy("source", "ds", "vacancy_id")
             .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("_doc").alias("versions"))
             .where(F.col("copies") >= 2))

@@ -147,12 +147,27 @@ def core_counts(wh: Warehouse) -> DataFrame:
 
 # ---- marts and serving -------------------------------------------------------
 
+MART_FACT_COLUMNS = (
+    "vacancy_id", "source", "company_name", "city_name", "salary_from_rub", "salary_to_rub",
+    "experience_level", "remote_possible", "published_at", "is_active")
+
+
 def compute_marts(core: dict, as_of: dt.datetime, rules: Rules = DEFAULT_RULES,
-                  names=MART_NAMES) -> dict:
-    fact = fact_with_names(core)
+                  names=MART_NAMES, wh: Warehouse | None = None) -> dict:
+    """The mart rows of ``as_of`` from a committed core.
+
+    With a warehouse, the named fact (and the star-join rows of the skill
+    mart) are written once to the run's work folder, so the marts and the
+    two passes of the exact median read them instead of redoing the joins."""
+    fact = fact_with_names(core).select(*MART_FACT_COLUMNS)
+    if wh is not None:
+        fact = _materialize(wh, fact, "mart-fact")
     out = {}
     if "skills_stats" in names:
-        out["skills_stats"] = mart_ops.skills_stats(fact, skill_name_links(core), as_of, rules)
+        links = skill_name_links(core)
+        if wh is not None:
+            links = _materialize(wh, links, "mart-links")
+        out["skills_stats"] = mart_ops.skills_stats(fact, links, as_of, rules)
     if "company_stats" in names:
         out["company_stats"] = mart_ops.company_stats(fact, as_of, rules)
     if "market_dynamics" in names:
@@ -160,11 +175,17 @@ def compute_marts(core: dict, as_of: dt.datetime, rules: Rules = DEFAULT_RULES,
     return out
 
 
+def _materialize(wh: Warehouse, df: DataFrame, name: str) -> DataFrame:
+    path = wh.work_path(name)
+    df.write.parquet(path)
+    return wh.spark.read.parquet(path)
+
+
 def rebuild_marts(wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
                   names=MART_NAMES) -> None:
     """Replace the ``as_of`` day of each mart from the committed core."""
     core = wh.core()
-    built = compute_marts(core, as_of, rules, names)
+    built = compute_marts(core, as_of, rules, names, wh)
     run_all([(lambda n=n, rows=rows: wh.replace_snapshot(n, rows, as_of.date()))
              for n, rows in built.items()])
 
