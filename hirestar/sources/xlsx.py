@@ -1,0 +1,148 @@
+"""Reading the first sheet of ``.xlsx`` workbooks with Spark.
+
+Workbooks are read as binary files and parsed inside ``mapInPandas``, one
+workbook per task, so many workbooks load in parallel.  A workbook is a zip
+of XML parts; only the parts needed for cell values are read: the workbook
+(to find the first sheet), its relationships, the shared strings, the styles
+(to tell dates from numbers) and the sheet itself.  The first row is the
+header; every later row becomes one output row.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import re
+import zipfile
+import xml.etree.ElementTree as ET
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+# Built-in number formats that display dates or times.
+_DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+_EXCEL_EPOCH = dt.datetime(1899, 12, 30)
+
+CELLS_SCHEMA = T.StructType([
+    T.StructField("workbook", T.StringType()),
+    T.StructField("row_no", T.IntegerType()),
+    T.StructField("cells", T.MapType(T.StringType(), T.StringType())),
+])
+
+
+def _column_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+
+
+def _first_sheet_path(z: zipfile.ZipFile) -> str:
+    try:
+        wb = ET.fromstring(z.read("xl/workbook.xml"))
+        sheet = wb.find("m:sheets/m:sheet", _NS)
+        rid = sheet.get(f"{{{_NS['r']}}}id")
+        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        for rel in rels.findall("p:Relationship", _NS):
+            if rel.get("Id") == rid:
+                target = rel.get("Target").lstrip("/")
+                return target if target.startswith("xl/") else f"xl/{target}"
+    except KeyError:
+        pass
+    return "xl/worksheets/sheet1.xml"
+
+
+def _date_styles(z: zipfile.ZipFile) -> set:
+    """Indexes of cell styles whose number format shows a date."""
+    try:
+        styles = ET.fromstring(z.read("xl/styles.xml"))
+    except KeyError:
+        return set()
+    custom = {}
+    for fmt in styles.findall("m:numFmts/m:numFmt", _NS):
+        code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", fmt.get("formatCode", "")).lower()
+        custom[int(fmt.get("numFmtId"))] = bool(re.search(r"[dy]", code))
+    dates = set()
+    for i, xf in enumerate(styles.findall("m:cellXfs/m:xf", _NS)):
+        fid = int(xf.get("numFmtId", "0"))
+        if fid in _DATE_FORMAT_IDS or custom.get(fid, False):
+            dates.add(i)
+    return dates
+
+
+def _number_text(raw: str, is_date: bool) -> str:
+    value = float(raw)
+    if is_date:
+        stamp = _EXCEL_EPOCH + dt.timedelta(days=value)
+        return stamp.isoformat(sep=" ")
+    return str(int(value)) if value.is_integer() and "e" not in raw.lower() and "." not in raw else raw
+
+
+def sheet_rows(content: bytes) -> list:
+    """[(row_no, {header: text})] of the first sheet; the first row is the header."""
+    z = zipfile.ZipFile(io.BytesIO(content))
+    try:
+        shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
+    except KeyError:
+        shared = []
+    dates = _date_styles(z)
+    sheet = ET.fromstring(z.read(_first_sheet_path(z)))
+    rows = []
+    for row in sheet.findall("m:sheetData/m:row", _NS):
+        values = {}
+        for c in row.findall("m:c", _NS):
+            kind, v = c.get("t", "n"), c.find("m:v", _NS)
+            if kind == "s" and v is not None:
+                text = shared[int(v.text)]
+            elif kind == "inlineStr":
+                text = _text(c.find("m:is", _NS))
+            elif kind == "b" and v is not None:
+                text = "TRUE" if v.text == "1" else "FALSE"
+            elif v is None or v.text is None:
+                continue
+            elif kind in ("str", "d", "e"):
+                text = v.text
+            else:
+                text = _number_text(v.text, int(c.get("s", "0")) in dates)
+            values[_column_index(c.get("r"))] = text
+        rows.append((int(row.get("r")), values))
+    if not rows:
+        return []
+    header = rows[0][1]
+    names = {i: header[i] for i in header}
+    return [(no, {names[i]: t for i, t in vals.items() if i in names}) for no, vals in rows[1:]]
+
+
+def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        out = []
+        for path, content in zip(batch["path"], batch["content"]):
+            name = path.rsplit("/", 1)[-1]
+            out += [(name, no, cells) for no, cells in sheet_rows(bytes(content))]
+        yield pd.DataFrame(out, columns=["workbook", "row_no", "cells"])
+
+
+def read_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Rows of the first sheet of every workbook under ``path``: workbook (file
+    name), row_no (sheet row, the header being row 1) and the cells by header."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
+    return files.select("path", "content").mapInPandas(_parse, CELLS_SCHEMA)
+
+
+def as_sheet_rows(cells: DataFrame, text_columns, number_columns) -> DataFrame:
+    """Named columns from the cell map: text as string, numbers as double."""
+    cols = [F.col("workbook"), F.col("row_no")]
+    cols += [F.col("cells")[c].alias(c) for c in text_columns]
+    cols += [F.col("cells")[c].try_cast("double").alias(c) for c in number_columns]
+    return cells.select(*cols)

@@ -1,0 +1,68 @@
+"""Workbooks read with binaryFile + mapInPandas (a workbook written by the test)."""
+
+import os
+import zipfile
+
+from hirestar.sources.workbook import nest_flat_rows
+from hirestar.sources.xlsx import as_sheet_rows, read_workbooks
+from hirestar.session import new_run_dir
+
+TEXT = ("id", "name", "published_at", "employer_id", "employer_name", "employer_industry",
+        "area_id", "area_name", "area_parent_id", "area_parent_name", "key_skills",
+        "salary_currency", "salary_gross", "experience_id", "experience_name", "employment_id",
+        "employment_name", "schedule_id", "schedule_name")
+NUMBERS = ("salary_from", "salary_to")
+
+
+def _cell(ref, value):
+    if isinstance(value, bool):
+        return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
+    if isinstance(value, (int, float)):
+        return f'<c r="{ref}"><v>{value}</v></c>'
+    if value is None:
+        return ""
+    return f'<c r="{ref}" t="inlineStr"><is><t>{value}</t></is></c>'
+
+
+def _letters(i):
+    s = ""
+    i += 1
+    while i:
+        i, r = divmod(i - 1, 26)
+        s = chr(65 + r) + s
+    return s
+
+
+def _write_workbook(path, rows):
+    """A minimal made-up workbook: shared strings for the header, inline strings below."""
+    header = list(TEXT) + list(NUMBERS)
+    shared = "".join(f"<si><t>{h}</t></si>" for h in header)
+    cells = "".join(f'<c r="{_letters(i)}1" t="s"><v>{i}</v></c>' for i in range(len(header)))
+    body = [f'<row r="1">{cells}</row>']
+    for n, row in enumerate(rows, start=2):
+        body.append(f'<row r="{n}">' + "".join(_cell(f"{_letters(i)}{n}", row.get(h))
+                                                  for i, h in enumerate(header)) + "</row>")
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/sharedStrings.xml", f"<sst {ns}>{shared}</sst>")
+        z.writestr("xl/worksheets/sheet1.xml",
+                   f"<worksheet {ns}><sheetData>{''.join(body)}</sheetData></worksheet>")
+
+
+def test_read_workbook_and_nest(spark):
+    folder = new_run_dir(spark, "books")
+    os.makedirs(folder)
+    row = {c: "x" for c in TEXT}
+    row.update(id=123, key_skills="SQL, Python", salary_gross=True, salary_from=1000.5,
+               salary_to=None, employer_industry=None)
+    _write_workbook(f"{folder}/book_2026-05-25.xlsx", [row, dict(row, id=124, name=None)])
+    cells = read_workbooks(spark, folder)
+    flat = as_sheet_rows(cells, TEXT, NUMBERS)
+    got = {r.row_no: r for r in flat.collect()}
+    assert set(got) == {2, 3}
+    assert got[2].id == "123" and got[2].salary_gross == "TRUE"
+    assert got[2].salary_from == 1000.5 and got[2].salary_to is None
+    assert got[2].employer_industry is None
+    nested = {r.row_no: r for r in nest_flat_rows(flat).collect()}
+    assert nested[3].error == "blank_required"
+    assert '"from":1000' in nested[2].doc and '"industry":"nan"' in nested[2].doc
