@@ -98,23 +98,41 @@ def skill_name_links(core: dict) -> DataFrame:
 
 
 def build_core(wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
-               strict: bool = False) -> int:
-    """Conform all of staging into a new committed version of the core.
+               strict: bool = False, incremental: bool = False) -> int:
+    """Conform staging into a new committed version of the core.
+
+    By default all of staging is conformed again.  With ``incremental`` only
+    the staging batches no committed version has absorbed are read: their
+    documents are checked, dimensions grow by their new names, their fact
+    rows replace those of the same key and the bridge is rebuilt for their
+    ids.  A new document whose integer key was staged before is a repeated
+    key, as in a full build: it is rejected and the earlier fact row dropped.
+    Unchanged fact rows keep their audit timestamps.
 
     Staging is parsed and checked once into a written table of the run, so
     dimensions, fact and bridge all read typed columns.  Rejected documents
     go to quarantine with their reasons; ``strict`` fails the run instead."""
     spark = wh.spark
+    batches = wh.staging_batches()
+    current = wh.core()
+    if incremental:
+        done = wh.processed_batches()
+        batches = [b for b in batches if b not in done]
+        if not batches:
+            return wh.core_version()
+    checked = checked_documents(wh.staging(batches), rules)
+    if incremental:
+        checked = _reject_known_keys(wh, checked, current["vacancies"])
     checked_path = wh.work_path("checked")
-    checked_documents(wh.staging(), rules).write.parquet(checked_path)
+    checked.write.parquet(checked_path)
     checked = spark.read.parquet(checked_path)
     if strict:
         assert_none_rejected(checked)
 
-    current = wh.core()
     _, companies, cities, skills = run_all([
-        lambda: wh.quarantine("staging", check_constraints(checked).withColumn(
-            "as_of", timestamp_lit(as_of))),
+        lambda: wh.quarantine("staging", check_constraints(checked).join(
+            checked.select("vacancy_id", "source", "int_id"), ["vacancy_id", "source"])
+            .withColumn("as_of", timestamp_lit(as_of))),
         lambda: grow_companies(checked, current["companies"], as_of),
         lambda: grow_cities(checked, current["cities"]),
         lambda: grow_skills(checked, current["skills"]),
@@ -132,7 +150,21 @@ def build_core(wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules =
     return wh.commit_core({
         "companies": companies, "cities": cities, "skills": skills,
         "vacancies": vacancies, "vacancy_skills": bridge,
-    })
+    }, processed=batches)
+
+
+def _reject_known_keys(wh: Warehouse, checked: DataFrame, fact: DataFrame) -> DataFrame:
+    """Mark new documents whose integer key an earlier batch already staged
+    (kept in the fact, or rejected into quarantine) as repeated keys."""
+    earlier = fact.select(F.col("vacancy_id").alias("int_id"), "source")
+    quarantined = wh.quarantined_keys()
+    if quarantined is not None:
+        earlier = earlier.unionByName(quarantined)
+    seen = earlier.where(F.col("int_id").isNotNull()).distinct().withColumn("_seen", F.lit(True))
+    marked = checked.join(seen, ["int_id", "source"], "left")
+    reasons = F.when(F.col("_seen"), F.array_sort(F.array_union(
+        "reasons", F.array(F.lit("duplicate_key"))))).otherwise(F.col("reasons"))
+    return marked.withColumn("reasons", reasons).drop("_seen").select(*checked.columns)
 
 
 def core_counts(wh: Warehouse) -> DataFrame:
@@ -247,7 +279,7 @@ def run_daily(wh: Warehouse, feed: DataFrame, sheet: DataFrame, as_of: dt.dateti
     day = as_of.date()
     ingest_feed(wh, feed, as_of, rules)
     ingest_sheet(wh, sheet, as_of)
-    build_core(wh, as_of, rules)
+    build_core(wh, as_of, rules, incremental=True)
     rebuild_marts(wh, as_of, rules)
     publish_marts(wh, as_of, day)
     return layer_counts(wh, day)

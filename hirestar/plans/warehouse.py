@@ -1,9 +1,11 @@
 """The warehouse's storage layout on any Hadoop-compatible file system.
 
 ``<root>/staging``     the staging table: registered base folders plus
-                       appended batches (append only, never rewritten)
-``<root>/core``        five core tables per committed version, and an
-                       append-only commit log naming each version's folders
+                       appended batches (append only, never rewritten),
+                       each batch registered once written
+``<root>/core``        five core tables per committed version, an
+                       append-only commit log naming each version's folders,
+                       and the staging batches each version absorbed
 ``<root>/marts/<m>``   one folder per ``stat_date``; a day is replaced whole
 ``<root>/serving/<m>`` serving copies by ``stat_month`` and ``stat_date``,
                        rows sorted by date and names within each file
@@ -36,6 +38,10 @@ _COMMITS = T.StructType([
     T.StructField("path", T.StringType()),
 ])
 _SOURCES = T.StructType([T.StructField("path", T.StringType())])
+_PROCESSED = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("batch", T.StringType()),
+])
 
 
 class Warehouse:
@@ -74,34 +80,50 @@ class Warehouse:
         return self.spark.createDataFrame([], schema)
 
     # ---- staging ---------------------------------------------------------
-    def staging(self) -> DataFrame:
-        """Every staged row: registered base tables plus appended batches."""
+    def _paths(self, table: str) -> list:
+        rows = self._read(_SOURCES, f"{self.root}/staging/{table}").collect()
+        return [r.path for r in rows]
+
+    def staging_batches(self) -> list:
+        """Folders making up staging: registered base tables, then appended
+        batches in the order they were appended."""
         if self._bases is None:
-            self._bases = [r.path for r in
-                           self.spark.read.parquet(f"{self.root}/staging/_sources").collect()]
-        bases = self._bases
-        appended = self.appended()
-        frames = [self.spark.read.parquet(p).select(*schemas.STAGING.fieldNames()) for p in bases]
-        out = appended.select(*schemas.STAGING.fieldNames())
-        for f in frames:
-            out = f.unionByName(out)
-        return out
+            self._bases = self._paths("_sources")
+        return self._bases + self._paths("_batches")
+
+    def staging(self, batches: list | None = None) -> DataFrame:
+        """Staged rows of the given batch folders (all of staging by default)."""
+        batches = self.staging_batches() if batches is None else batches
+        cols = schemas.STAGING.fieldNames()
+        if not batches:
+            return self.spark.createDataFrame([], schemas.STAGING)
+        return self.spark.read.parquet(*batches).select(*cols)
 
     def appended(self) -> DataFrame:
         """Rows appended to staging since the warehouse was created."""
-        return self._read(schemas.STAGING, f"{self.root}/staging/appended",
-                          recursiveFileLookup="true")
+        return self.staging(self._paths("_batches"))
 
     def append_staging(self, rows: DataFrame) -> DataFrame:
-        """Append rows as a new batch folder; returns the batch as written."""
+        """Append rows as a new batch folder and register it; returns the batch
+        as written.  A batch is visible once registered."""
         batch = f"{self.root}/staging/appended/{uuid.uuid4().hex}"
         rows.select(*schemas.STAGING.fieldNames()).write.mode("errorifexists").parquet(batch)
+        self.spark.createDataFrame([(batch,)], _SOURCES).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/staging/_batches")
         return self.spark.read.schema(schemas.STAGING).parquet(batch)
 
     # ---- quarantine and reports -------------------------------------------
     def quarantine(self, kind: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(f"{self.root}/quarantine/{kind}")
 
+    def quarantined_keys(self) -> DataFrame | None:
+        """(int_id, source) of every staged document ever rejected, or None."""
+        try:
+            rows = self.spark.read.parquet(f"{self.root}/quarantine/staging")
+        except AnalysisException:
+            return None
+        return rows.select("int_id", "source")
+
     def report(self, kind: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(f"{self.root}/reports/{kind}")
 
@@ -126,8 +148,16 @@ class Warehouse:
         return {name: self._read(schemas.CORE[name], path)
                 for name, path in self.core_paths().items()}
 
-    def commit_core(self, tables: dict) -> int:
-        """Write all five tables to a new version folder, then commit them.
+    def processed_batches(self) -> set:
+        """Staging batches absorbed by the committed core versions."""
+        version = self.core_version()
+        rows = self._read(_PROCESSED, f"{self.root}/core/_processed").where(
+            F.col("version") <= version).collect()
+        return {r.batch for r in rows}
+
+    def commit_core(self, tables: dict, processed: list = ()) -> int:
+        """Write all five tables to a new version folder, then commit them,
+        recording the staging batches this version absorbed.
 
         The five writes are independent and run concurrently; the commit rows
         are appended only after all of them succeeded."""
@@ -139,6 +169,9 @@ class Warehouse:
             return lambda: tables[name].select(*schemas.CORE[name].fieldNames()).write.parquet(paths[name])
 
         run_all([writer(name) for name in schemas.CORE])
+        if processed:
+            self.spark.createDataFrame([(version, b) for b in processed], _PROCESSED).coalesce(1) \
+                .write.mode("append").parquet(f"{self.root}/core/_processed")
         rows = [(version, name, paths[name]) for name in schemas.CORE]
         self.spark.createDataFrame(rows, _COMMITS).coalesce(1).write.mode("append").parquet(
             f"{self.root}/core/_commits")

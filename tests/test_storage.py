@@ -70,3 +70,30 @@ def test_publish_day_and_month_scope(spark, warehouse):
     days = {r.stat_date for r in warehouse.serving("company_stats").collect()}
     assert days == {d2.date()}
     assert pipeline.publish_mart(warehouse, "company_stats", dt.date(2026, 1, 1), d2) == 0
+
+
+def test_incremental_build_equals_full_build(spark):
+    from tests.fixtures import LOADED
+    first = [("1", "theirstack", '{"id":1,"job_title":"a","company":"A","technology_slugs":["x"]}'),
+             ("2", "theirstack", '{"id":2,"job_title":"b","company":"B","technology_slugs":["y"]}')]
+    later = [("3", "theirstack", '{"id":3,"job_title":"c","company":"C","technology_slugs":["z"]}'),
+             ("02", "theirstack", '{"id":"02","job_title":"dup","company":"D"}')]
+    base = new_run_dir(spark, "base")
+    staged_frame(spark, first).write.parquet(base)
+    inc = Warehouse.create(spark, new_run_dir(spark, "inc"), [base])
+    full = Warehouse.create(spark, new_run_dir(spark, "full"), [base])
+    for wh in (inc, full):
+        pipeline.build_core(wh, AS_OF, incremental=wh is inc)
+        wh.append_staging(staged_frame(spark, later, LOADED))
+    v = pipeline.build_core(inc, AS_OF, incremental=True)
+    assert pipeline.build_core(inc, AS_OF, incremental=True) == v
+    pipeline.build_core(full, AS_OF)
+
+    def tables(wh):
+        out = {}
+        for name, df in wh.core().items():
+            cols = [c for c in df.columns if c not in ("company_id", "city_id", "skill_id", "created_at", "updated_at")]
+            out[name] = sorted(map(tuple, df.select(*cols).collect()))
+        return out
+    assert tables(inc) == tables(full)
+    assert sorted(r.vacancy_id for r in inc.core()["vacancies"].collect()) == [1, 3]
