@@ -37,4 +37,6 @@ def oracle_queries() -> dict:
         "rebuild_bridge": reference_sql.REBUILD_BRIDGE,
         "load_report": reference_sql.LOAD_REPORT,
         "table_count": reference_sql.TABLE_COUNT,
+        "salary_bands": reference_sql.SALARY_BANDS,
+        "hiring_velocity": reference_sql.HIRING_VELOCITY,
     }

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestar.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from hirestar.operators import aggregates, extract
+from hirestar.operators import aggregates, extract, trends
 from hirestar.operators.conform import active_recent as _active_recent
 from hirestar.operators.conform import conform_vacancies as _conform_vacancies
 from hirestar.operators.quality import check_constraints as _check_constraints
@@ -127,3 +127,13 @@ def approx_median_salary_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median base rouble salary per city from a quantile sketch."""
     fact = conform_vacancies(spark, root)
     return aggregates.approx_median(fact, ["city_name"], aggregates.base_salary(fact))
+
+
+def salary_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Postings and companies per city and monthly rouble pay band."""
+    return trends.salary_bands(conform_vacancies(spark, root))
+
+
+def hiring_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Postings per company and publication day, with a trailing 7-day total."""
+    return trends.hiring_velocity(conform_vacancies(spark, root))
