@@ -22,11 +22,12 @@ from hirestar.operators.conform import conform_vacancies
 from hirestar.operators.dimensions import grow_cities, grow_companies, grow_skills, id_by_name
 from hirestar.operators.quality import assert_none_rejected, check_constraints, checked_documents
 from hirestar.operators.staging import (
-    FEED_ORDER, SHEET_ORDER, feed_candidates, sheet_candidates, stage_new,
+    FEED_ORDER, SHEET_ORDER, sheet_candidates, stage_new,
 )
 from hirestar.plans.parallel import run_all
 from hirestar.plans.warehouse import Warehouse
-from hirestar.sources.landing import parse_lines
+from hirestar.functions.json import id_text
+from hirestar.sources.landing import parse_lines, trim_document
 from hirestar.sources.workbook import nest_flat_rows
 
 MART_NAMES = ("skills_stats", "company_stats", "market_dynamics")
@@ -38,29 +39,45 @@ def ingest_feed(wh: Warehouse, feed: DataFrame, as_of: dt.datetime = DEFAULT_AS_
                 rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Stage the landed feed; returns the appended rows.
 
-    Rejected lines go to quarantine with file, line and reason; a per
-    source, day and search report counts lines read, skipped, rejected and
-    staged.  Replaying the same files stages nothing."""
-    lines = parse_lines(feed)
-    wh.quarantine("landing", lines.where(F.col("error").isNotNull()).select(
-        "file_path", "line_no", "source", "ds", "search", F.col("error").alias("reason"),
-        timestamp_lit(as_of).alias("as_of")))
-    candidates = feed_candidates(feed, trim=True, rules=rules)
-    new = stage_new(candidates, wh.staging(), FEED_ORDER, as_of)
-    written = wh.append_staging(new)
-    _report_feed(wh, feed, candidates, written, as_of)
+    Lines are parsed once into a written table of the run.  Rejected lines go
+    to quarantine with file, line and reason; a per source, day and search
+    report counts lines read, skipped, rejected and staged.  Replaying the
+    same files stages nothing."""
+    prepared_path = wh.work_path("feed")
+    prepare_feed(feed, rules).write.parquet(prepared_path)
+    prepared = wh.spark.read.parquet(prepared_path)
+    candidates = prepared.where(F.col("error").isNull())
+    written = wh.append_staging(stage_new(candidates, wh.staging(), FEED_ORDER, as_of))
+    run_all([
+        lambda: wh.quarantine("landing", prepared.where(F.col("error").isNotNull()).select(
+            "file_path", "line_no", "source", "ds", "search", F.col("error").alias("reason"),
+            timestamp_lit(as_of).alias("as_of"))),
+        lambda: _report_feed(wh, feed, prepared, written, as_of),
+    ])
     return written
 
 
-def _report_feed(wh: Warehouse, feed: DataFrame, candidates: DataFrame, written: DataFrame,
+def prepare_feed(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every non-blank landed line with its error, or its staging key and
+    document (shape A trimmed)."""
+    lines = parse_lines(feed)
+    doc = F.when(F.col("source") == "theirstack", trim_document(F.col("_v"), rules)).otherwise(
+        F.col("_v"))
+    ok = F.col("error").isNull()
+    return lines.select(
+        "file_path", "line_no", "source", "ds", "search", "error",
+        F.when(ok, id_text(F.col("_v"))).alias("vacancy_id"),
+        F.when(ok, F.to_json(doc)).alias("raw_json"))
+
+
+def _report_feed(wh: Warehouse, feed: DataFrame, prepared: DataFrame, written: DataFrame,
                  as_of: dt.datetime) -> None:
     keys = ["source", "ds", "search"]
-    parsed = parse_lines(feed)
     read = feed.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines_read"))
-    kept = parsed.groupBy(*keys).agg(
+    kept = prepared.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_nonblank"),
         F.count("error").alias("lines_rejected"))
-    origin = candidates.groupBy("vacancy_id", "source").agg(
+    origin = prepared.where(F.col("error").isNull()).groupBy("vacancy_id", "source").agg(
         F.min(F.struct(*FEED_ORDER, "search")).alias("_o"))
     staged = (written.select("vacancy_id", "source").join(origin, ["vacancy_id", "source"])
               .groupBy("source", F.col("_o.ds").alias("ds"), F.col("_o.search").alias("search"))
