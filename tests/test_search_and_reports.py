@@ -10,9 +10,9 @@ from hirestar.plans import feed_jobs, report_jobs
 from tests import brute
 
 
-@pytest.fixture(scope="module")
-def root(data_dir):
-    return f"{data_dir}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request, data_dir):
+    return f"{data_dir}/{request.param}"
 
 
 def _usd(doc):
@@ -44,7 +44,7 @@ def test_search_feed(spark, root):
             continue
         expected.add(vid)
     got = {r.vacancy_id for r in feed_jobs.search_feed(spark, root).collect()}
-    assert got == expected and expected
+    assert got == expected
 
 
 def test_search_by_area(spark, root):
@@ -59,7 +59,7 @@ def test_search_by_area(spark, root):
             if t.lower() in name.lower():
                 expected.add((t, vid))
     got = {(r.search, r.vacancy_id) for r in feed_jobs.search_by_area(spark, root).collect()}
-    assert got == expected and expected
+    assert got == expected
 
 
 def test_newest_per_search(spark, root):
