@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hirestar.config import DEFAULT_RULES, Rules
 from hirestar.functions.json import (
-    AMOUNT_TYPE, amount_at, element_text, first_text, flag_at, id_text, integer_id,
+    AMOUNT_TYPE, amount_at, element_text, first_text, flag_at, integer_id,
     parse_document, present, text_at, value_at,
 )
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestar.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from hirestar.functions.json import integer_id, text_at
 from hirestar.operators import search, staging
 from hirestar.plans import pipeline
 from hirestar.plans.common import inputs, open_warehouse
