@@ -18,7 +18,11 @@ from hirestar.operators import search, staging
 from hirestar.plans import pipeline
 from hirestar.plans.common import inputs, open_warehouse
 from hirestar.session import new_run_dir
+from hirestar.functions.time import date_lit
 from hirestar.sources import landing
+from hirestar.sources.documents import read_json_documents
+from hirestar.sources.documents import write_json_documents as _write_json_documents
+from hirestar.sources.sink import append_rows
 from hirestar.sources.workbook import nest_flat_rows as _nest_flat_rows
 
 log = logging.getLogger(__name__)
@@ -111,7 +115,6 @@ def latest_version_restage(spark: SparkSession, root: str,
 
 def write_table(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Append the new feed rows to a copy of staging; the copy read back."""
-    from hirestar.sources.sink import append_rows
     target = new_run_dir(spark, "staging-copy")
     inputs(spark, root, "staged_docs").write.parquet(target)
     wh = open_warehouse(spark, root, "write-table")
@@ -174,7 +177,6 @@ def land_hh_search(spark: SparkSession, root: str, ds: dt.date = dt.date(2026, 5
 
 def _write_search_landing(spark: SparkSession, picked: DataFrame, source: str, ds: dt.date) -> DataFrame:
     """Write one NDJSON file per search and record its metadata beside it."""
-    from hirestar.functions.time import date_lit
     out_dir = new_run_dir(spark, "landing")
     root = f"{out_dir}/files"
     staged_path = new_run_dir(spark, "landing-picked")
@@ -215,10 +217,9 @@ def write_landing(spark: SparkSession, root: str) -> DataFrame:
 def write_json_documents(spark: SparkSession, root: str) -> DataFrame:
     """Write each (source, ds) group of valid documents as one JSON array file;
     the files read back: element count and first element."""
-    from hirestar.sources.documents import read_json_documents, write_json_documents as _write
     out = new_run_dir(spark, "json-documents")
     docs = landing.parse_lines(_feed(spark, root)).where(F.col("error").isNull())
-    _write(docs.select("source", "ds", "file_path", "line_no", "_v"), ["source", "ds"],
+    _write_json_documents(docs.select("source", "ds", "file_path", "line_no", "_v"), ["source", "ds"],
            ["file_path", "line_no"], out)
     back = read_json_documents(spark, out)
     per_file = back.groupBy("file_path").agg(

@@ -20,9 +20,10 @@ from hirestar.operators.conform import conform_vacancies
 from hirestar.operators.quality import checked_documents
 from hirestar.operators.staging import FEED_ORDER, feed_candidates, pick_per_key
 from hirestar.plans import pipeline
-from hirestar.plans.common import inputs, open_warehouse
+from hirestar.plans.common import DIMENSION_TABLES, inputs, open_warehouse
 from hirestar.plans.warehouse import Warehouse
 from hirestar.session import new_run_dir
+from hirestar.sources.tables import table_path
 
 NOON = dt.time(12, 0)
 
@@ -116,8 +117,6 @@ def replace_snapshot(spark: SparkSession, root: str, cutoff: dt.datetime = dt.da
 
 
 def _known_paths(root: str) -> dict:
-    from hirestar.plans.common import DIMENSION_TABLES
-    from hirestar.sources.tables import table_path
     return {k: table_path(root, v) for k, v in DIMENSION_TABLES.items()}
 
 
