@@ -67,3 +67,36 @@ def posted_day(doc):
             except ValueError:
                 pass
     return None
+
+
+SHAPE_A_KEYS = ("id", "job_title", "date_posted", "seniority", "remote", "hybrid",
+                "min_annual_salary", "max_annual_salary", "min_annual_salary_usd",
+                "max_annual_salary_usd", "salary_currency", "company", "company_object",
+                "locations", "technology_slugs", "employment_statuses")
+
+
+def trim(doc):
+    out = {k: v for k, v in doc.items() if k in SHAPE_A_KEYS}
+    if isinstance(out.get("company_object"), dict):
+        out["company_object"] = {k: v for k, v in out["company_object"].items()
+                                 if k in ("name", "industry")}
+    if isinstance(out.get("locations"), list):
+        out["locations"] = [{k: v for k, v in loc.items() if k in ("city", "country_code", "country_name")}
+                            if isinstance(loc, dict) else loc for loc in out["locations"]]
+    return out
+
+
+def stage(folder, trimmed=True):
+    """{(vacancy_id, source): doc} of feed keys not yet staged, first copy wins."""
+    staged = {(r["vacancy_id"], r["source"])
+              for r in pq.read_table(f"{folder}/staged_docs.parquet").to_pylist()}
+    best = {}
+    for row, doc in feed_objects(folder):
+        key = (id_text(doc), row["source"])
+        if key in staged:
+            continue
+        order = (row["ds"], row["file_path"], row["line_no"])
+        if key not in best or order < best[key][0]:
+            d = trim(doc) if trimmed and row["source"] == "theirstack" else doc
+            best[key] = (order, d)
+    return {k: v[1] for k, v in best.items()}
