@@ -100,3 +100,16 @@ def stage(folder, trimmed=True):
             d = trim(doc) if trimmed and row["source"] == "theirstack" else doc
             best[key] = (order, d)
     return {k: v[1] for k, v in best.items()}
+
+
+def canon(value):
+    """JSON value in a canonical text form: sorted keys, whole floats as ints."""
+    def norm(v):
+        if isinstance(v, float) and v.is_integer():
+            return int(v)
+        if isinstance(v, dict):
+            return {k: norm(x) for k, x in v.items()}
+        if isinstance(v, list):
+            return [norm(x) for x in v]
+        return v
+    return json.dumps(norm(value), sort_keys=True)

@@ -49,3 +49,53 @@ def test_lookup_details(spark, root):
     got = {r.vacancy_id: (json.loads(r.document) if r.document else None)
            for r in feed_jobs.lookup_details(spark, root).collect()}
     assert got == {i: cat.get(i) for i in ids}
+
+
+def test_latest_version_restage(spark, root):
+    staged = {(r["vacancy_id"], r["source"]): json.loads(r["raw_json"])
+              for r in pq.read_table(f"{root}/staged_docs.parquet").to_pylist()}
+    last = {}
+    for row, doc in brute.feed_objects(root):
+        key = (brute.id_text(doc), row["source"])
+        order = (row["ds"], row["file_path"], row["line_no"])
+        if key not in last or order > last[key][0]:
+            last[key] = (order, brute.trim(doc) if row["source"] == "theirstack" else doc)
+    expected = {}
+    for key, (_, doc) in last.items():
+        if key not in staged:
+            expected[key] = ("insert", doc)
+        elif staged[key] != doc:
+            expected[key] = ("update", doc)
+    got = {(r.vacancy_id, r.source): (r.action, json.loads(r.raw_json))
+           for r in feed_jobs.latest_version_restage(spark, root).collect()}
+    assert got == expected
+
+
+def test_land_theirstack_search(spark, root):
+    import datetime as dt
+    from hirestar.config import SEARCH_TITLES
+    cat = brute.catalogue(root, "theirstack")
+    ds = dt.date(2026, 5, 31)
+    expected = set()
+    for t in SEARCH_TITLES:
+        rows = []
+        for vid, doc in cat.items():
+            title = doc.get("job_title")
+            day = brute.posted_day(doc)
+            usd = next((doc[k] for k in ("max_annual_salary_usd", "min_annual_salary_usd")
+                        if doc.get(k) is not None), None)
+            if (isinstance(title, str) and t.lower() in title.lower() and day is not None
+                    and day >= ds - dt.timedelta(days=10) and usd is not None and usd >= 1):
+                rows.append((vid, doc))
+
+        def key(item):
+            vid, doc = item
+            disc = doc.get("discovered_at")
+            day = brute.posted_day(doc)
+            return (disc is None, "".join(chr(0x10FFFF - ord(c)) for c in (disc or "")),
+                    day is None, -(day.toordinal() if day else 0), vid)
+        for rank, (vid, doc) in enumerate(sorted(rows, key=key)[:10], start=1):
+            expected.add((t, rank, vid, brute.canon(brute.trim(doc))))
+    got = {(r.search, r.rank, r.vacancy_id, brute.canon(json.loads(r.document)))
+           for r in feed_jobs.land_theirstack_search(spark, root).collect()}
+    assert got == expected
