@@ -91,10 +91,12 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: Column,
     Groups without values are absent.  Every step is a partial aggregate or
     a window over a bounded number of rows per group."""
     keys = list(keys)
+    if not keys:
+        raise ValueError("exact_median needs at least one group key")
     vals = df.select(*keys, cents(value).alias("_c")).where(F.col("_c").isNotNull())
     vals = vals.withColumn("_b", F.shiftright("_c", bucket_bits))
 
-    by_key = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    by_key = Window.partitionBy(*keys)
     coarse = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_bn"))
     coarse = (coarse
               .withColumn("_hi", F.sum("_bn").over(
