@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirestar.config import DEFAULT_RULES, Rules
+from hirestar.operators.joins import BROADCAST_ROW_LIMIT
 from hirestar.operators.extract import document_fields, parse_staged
 
 REASONS = (
@@ -54,12 +55,37 @@ def with_reasons(fields: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     Repeated integer keys are counted with a window on (id, source); documents
     without an integer id are spread by their staging key so they never pile
-    into one partition."""
+    into one partition.  This is one shuffle of the fields; for fields already
+    written to storage, ``with_reasons_stored`` avoids moving them at all."""
     spread = F.when(F.col("int_id").isNull(), F.xxhash64("vacancy_id", "source"))
     key_count = F.count(F.lit(1)).over(Window.partitionBy("int_id", "source", spread))
     return fields.withColumn("reasons", _row_reasons(rules, key_count))
 
 
+def repeated_keys(fields: DataFrame) -> DataFrame:
+    """(int_id, source) pairs given by two or more documents (partial aggregate
+    over the two key columns only)."""
+    return (fields.where(F.col("int_id").isNotNull()).groupBy("int_id", "source")
+            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("int_id", "source"))
+
+
+def with_reasons_stored(fields: DataFrame, rules: Rules = DEFAULT_RULES,
+                        row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``with_reasons`` for fields read from storage.
+
+    The repeated keys are found from the key columns alone and counted; when
+    there are at most ``row_limit`` of them (the usual case: a handful) they
+    are broadcast, so the documents are checked where they are read, with no
+    shuffle.  Otherwise the join shuffles on the key."""
+    dups = repeated_keys(fields).withColumn("_dup", F.lit(True))
+    if dups.count() <= row_limit:
+        dups = F.broadcast(dups)
+    flagged = fields.join(dups, ["int_id", "source"], "left")
+    key_count = F.when(F.col("_dup"), F.lit(2)).otherwise(F.lit(1))
+    return (flagged.withColumn("reasons", _row_reasons(rules, key_count))
+            .drop("_dup").select(*fields.columns, "reasons"))
+
+
 def checked_documents(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Parse, read every field and check every rule, in one pass over staging."""
     return with_reasons(document_fields(parse_staged(staged), rules), rules)

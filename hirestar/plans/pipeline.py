@@ -20,7 +20,9 @@ from hirestar.operators import marts as mart_ops
 from hirestar.operators.bridge import name_links, rebuild_bridge
 from hirestar.operators.conform import conform_vacancies
 from hirestar.operators.dimensions import grow_cities, grow_companies, grow_skills, id_by_name
-from hirestar.operators.quality import assert_none_rejected, check_constraints, checked_documents
+from hirestar.operators.extract import document_fields, parse_staged
+from hirestar.operators.joins import keys_present
+from hirestar.operators.quality import assert_none_rejected, check_constraints, with_reasons_stored
 from hirestar.operators.staging import (
     FEED_ORDER, SHEET_ORDER, sheet_candidates, stage_new,
 )
@@ -137,12 +139,11 @@ def build_core(wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules =
         batches = [b for b in batches if b not in done]
         if not batches:
             return wh.core_version()
-    checked = checked_documents(wh.staging(batches), rules)
+    fields_path = wh.work_path("fields")
+    document_fields(parse_staged(wh.staging(batches)), rules).write.parquet(fields_path)
+    checked = with_reasons_stored(spark.read.parquet(fields_path), rules)
     if incremental:
         checked = _reject_known_keys(wh, checked, current["vacancies"])
-    checked_path = wh.work_path("checked")
-    checked.write.parquet(checked_path)
-    checked = spark.read.parquet(checked_path)
     if strict:
         assert_none_rejected(checked)
 
@@ -172,12 +173,16 @@ def build_core(wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules =
 
 def _reject_known_keys(wh: Warehouse, checked: DataFrame, fact: DataFrame) -> DataFrame:
     """Mark new documents whose integer key an earlier batch already staged
-    (kept in the fact, or rejected into quarantine) as repeated keys."""
+    (kept in the fact, or rejected into quarantine) as repeated keys.
+
+    The earlier keys are probed with the new documents' keys, so the fact's
+    keys are read but not shuffled when the new batches are small."""
     earlier = fact.select(F.col("vacancy_id").alias("int_id"), "source")
     quarantined = wh.quarantined_keys()
     if quarantined is not None:
         earlier = earlier.unionByName(quarantined)
-    seen = earlier.where(F.col("int_id").isNotNull()).distinct().withColumn("_seen", F.lit(True))
+    new_keys = checked.where(F.col("int_id").isNotNull()).select("int_id", "source")
+    seen = keys_present(earlier, new_keys, ["int_id", "source"]).withColumn("_seen", F.lit(True))
     marked = checked.join(seen, ["int_id", "source"], "left")
     reasons = F.when(F.col("_seen"), F.array_sort(F.array_union(
         "reasons", F.array(F.lit("duplicate_key"))))).otherwise(F.col("reasons"))
