@@ -38,10 +38,10 @@ _COMMITS = T.StructType([
     T.StructField("path", T.StringType()),
 ])
 _SOURCES = T.StructType([T.StructField("path", T.StringType())])
-_PROCESSED = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("batch", T.StringType()),
-])
+# Commit-log rows that are not core tables: staging base folders (version 0)
+# and the staging batches a version absorbed.
+_BASE = "_staging_base"
+_ABSORBED = "_absorbed_batch"
 
 
 class Warehouse:
@@ -63,9 +63,8 @@ class Warehouse:
         ``dimension_paths`` name Parquet tables holding the dimension rows
         known before the first run (companies, cities, skills)."""
         wh = cls(spark, root)
-        spark.createDataFrame([(p,) for p in staging_paths], _SOURCES).coalesce(1) \
-            .write.mode("overwrite").parquet(f"{wh.root}/staging/_sources")
         rows = [(0, name, (dimension_paths or {}).get(name, "")) for name in schemas.CORE]
+        rows += [(0, _BASE, p) for p in staging_paths]
         spark.createDataFrame(rows, _COMMITS).coalesce(1).write.mode("append").parquet(
             f"{wh.root}/core/_commits")
         return wh
@@ -88,7 +87,7 @@ class Warehouse:
         """Folders making up staging: registered base tables, then appended
         batches in the order they were appended."""
         if self._bases is None:
-            self._bases = self._paths("_sources")
+            self._bases = [r.path for r in self._commits().where(F.col("tbl") == _BASE).collect()]
         return self._bases + self._paths("_batches")
 
     def staging(self, batches: list | None = None) -> DataFrame:
@@ -133,7 +132,7 @@ class Warehouse:
 
     def _latest_commit(self) -> tuple:
         """(version, {table: path}) of the latest committed core (one small read)."""
-        rows = self._commits().collect()
+        rows = self._commits().where(F.col("tbl").isin(*schemas.CORE)).collect()
         version = max(r.version for r in rows)
         return version, {r.tbl: r.path for r in rows if r.version == version}
 
@@ -150,10 +149,8 @@ class Warehouse:
 
     def processed_batches(self) -> set:
         """Staging batches absorbed by the committed core versions."""
-        version = self.core_version()
-        rows = self._read(_PROCESSED, f"{self.root}/core/_processed").where(
-            F.col("version") <= version).collect()
-        return {r.batch for r in rows}
+        rows = self._commits().where(F.col("tbl") == _ABSORBED).collect()
+        return {r.path for r in rows}
 
     def commit_core(self, tables: dict, processed: list = ()) -> int:
         """Write all five tables to a new version folder, then commit them,
@@ -169,10 +166,8 @@ class Warehouse:
             return lambda: tables[name].select(*schemas.CORE[name].fieldNames()).write.parquet(paths[name])
 
         run_all([writer(name) for name in schemas.CORE])
-        if processed:
-            self.spark.createDataFrame([(version, b) for b in processed], _PROCESSED).coalesce(1) \
-                .write.mode("append").parquet(f"{self.root}/core/_processed")
         rows = [(version, name, paths[name]) for name in schemas.CORE]
+        rows += [(version, _ABSORBED, b) for b in processed]
         self.spark.createDataFrame(rows, _COMMITS).coalesce(1).write.mode("append").parquet(
             f"{self.root}/core/_commits")
         return version
