@@ -27,17 +27,24 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster it must be set to storage every executor can reach.  Only in
     local mode, when it is unset, does the library make its own folder.
     """
-    sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if not configured and sc is not None:
+        configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    key = id(sc)
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    key = id(spark)
     if key not in _scratch_by_session:
-        if not sc.master.startswith("local"):
+        if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
         folder = tempfile.mkdtemp(prefix="hirestar-")
-        sc.setCheckpointDir(folder)
+        if sc is not None:
+            sc.setCheckpointDir(folder)
         _scratch_by_session[key] = folder
     return _scratch_by_session[key].rstrip("/")
 
