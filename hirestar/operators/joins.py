@@ -28,3 +28,12 @@ def keys_present(large: DataFrame, small_keys: DataFrame, keys: Sequence[str],
     if small.count() <= row_limit:
         small = F.broadcast(small)
     return large.select(*keys).join(small, keys, "left_semi").distinct()
+
+
+def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it small.
+
+    The frame is cached first so the count and the join that follows share
+    one computation; a lost cached block is simply recomputed."""
+    df = df.persist()
+    return F.broadcast(df) if df.count() <= row_limit else df
