@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, stating independently what some queries return.
+"""DuckDB SQL, stating independently what some queries return.
 
 Each statement reads the input tables as views named like them and computes
 the same rows as the Spark query of the same name.
@@ -6,37 +6,37 @@ the same rows as the Spark query of the same name.
 
 from __future__ import annotations
 
-from hirestar.operators import reference_sql
+from hirestar.operators import duckdb_sql
 
 
 def oracle_queries() -> dict:
     return {
-        "check_constraints": reference_sql.CHECK_CONSTRAINTS,
-        "conform_vacancies": reference_sql.CONFORM_VACANCIES,
-        "skills_stats": reference_sql.SKILLS_STATS,
-        "company_stats": reference_sql.COMPANY_STATS,
-        "market_dynamics": reference_sql.MARKET_DYNAMICS,
-        "extract_company": reference_sql.EXTRACT_COMPANY,
-        "extract_city": reference_sql.EXTRACT_CITY,
-        "distinct_rows": reference_sql.DISTINCT_ROWS,
-        "conform_attributes": reference_sql.CONFORM_ATTRIBUTES,
-        "monthly_salary": reference_sql.MONTHLY_SALARY,
-        "salary_to_rub": reference_sql.SALARY_TO_RUB,
-        "classify_schedule": reference_sql.CLASSIFY_SCHEDULE,
-        "remote_flag": reference_sql.REMOTE_FLAG,
-        "parse_published_at": reference_sql.PARSE_PUBLISHED_AT,
-        "explode_skills": reference_sql.EXPLODE_SKILLS,
-        "bucket_counts": reference_sql.BUCKET_COUNTS,
-        "median_salary": reference_sql.MEDIAN_SALARY,
-        "average_salary": reference_sql.AVERAGE_SALARY,
-        "salary_range": reference_sql.SALARY_RANGE,
-        "distinct_counts": reference_sql.DISTINCT_COUNTS,
-        "with_grand_total": reference_sql.WITH_GRAND_TOTAL,
-        "active_recent": reference_sql.ACTIVE_RECENT,
-        "star_join": reference_sql.STAR_JOIN,
-        "rebuild_bridge": reference_sql.REBUILD_BRIDGE,
-        "load_report": reference_sql.LOAD_REPORT,
-        "table_count": reference_sql.TABLE_COUNT,
-        "salary_bands": reference_sql.SALARY_BANDS,
-        "hiring_velocity": reference_sql.HIRING_VELOCITY,
+        "check_constraints": duckdb_sql.CHECK_CONSTRAINTS,
+        "conform_vacancies": duckdb_sql.CONFORM_VACANCIES,
+        "skills_stats": duckdb_sql.SKILLS_STATS,
+        "company_stats": duckdb_sql.COMPANY_STATS,
+        "market_dynamics": duckdb_sql.MARKET_DYNAMICS,
+        "extract_company": duckdb_sql.EXTRACT_COMPANY,
+        "extract_city": duckdb_sql.EXTRACT_CITY,
+        "distinct_rows": duckdb_sql.DISTINCT_ROWS,
+        "conform_attributes": duckdb_sql.CONFORM_ATTRIBUTES,
+        "monthly_salary": duckdb_sql.MONTHLY_SALARY,
+        "salary_to_rub": duckdb_sql.SALARY_TO_RUB,
+        "classify_schedule": duckdb_sql.CLASSIFY_SCHEDULE,
+        "remote_flag": duckdb_sql.REMOTE_FLAG,
+        "parse_published_at": duckdb_sql.PARSE_PUBLISHED_AT,
+        "explode_skills": duckdb_sql.EXPLODE_SKILLS,
+        "bucket_counts": duckdb_sql.BUCKET_COUNTS,
+        "median_salary": duckdb_sql.MEDIAN_SALARY,
+        "average_salary": duckdb_sql.AVERAGE_SALARY,
+        "salary_range": duckdb_sql.SALARY_RANGE,
+        "distinct_counts": duckdb_sql.DISTINCT_COUNTS,
+        "with_grand_total": duckdb_sql.WITH_GRAND_TOTAL,
+        "active_recent": duckdb_sql.ACTIVE_RECENT,
+        "star_join": duckdb_sql.STAR_JOIN,
+        "rebuild_bridge": duckdb_sql.REBUILD_BRIDGE,
+        "load_report": duckdb_sql.LOAD_REPORT,
+        "table_count": duckdb_sql.TABLE_COUNT,
+        "salary_bands": duckdb_sql.SALARY_BANDS,
+        "hiring_velocity": duckdb_sql.HIRING_VELOCITY,
     }

@@ -38,4 +38,4 @@ def assert_same_rows(spark_df, duck_rows, columns=None):
     right = as_bag(duck_rows, columns)
     missing, extra = right - left, left - right
     assert not missing and not extra, (
-        f"only in reference: {list(missing.items())[:5]}\nonly in spark: {list(extra.items())[:5]}")
+        f"only in duckdb: {list(missing.items())[:5]}\nonly in spark: {list(extra.items())[:5]}")
