@@ -214,7 +214,9 @@ def compute_marts(core: dict, as_of: dt.datetime, rules: Rules = DEFAULT_RULES,
     mart) are written once to the run's work folder, so the marts and the
     two passes of the exact median read them instead of redoing the joins."""
     fact = fact_with_names(core).select(*MART_FACT_COLUMNS)
-    if wh is not None:
+    # The fact is read more than once unless only the company mart is built
+    # (the other marts read it twice: aggregates and exact median).
+    if wh is not None and tuple(names) != ("company_stats",):
         fact = _materialize(wh, fact, "mart-fact")
     out = {}
     if "skills_stats" in names:
