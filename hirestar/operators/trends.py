@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirestar.operators.aggregates import base_salary
+from hirestar.operators.aggregates import base_salary, exact_median, null_safe_join
 
 # Upper edges (exclusive) of the monthly rouble pay bands, with their labels;
 # the last label is open-ended.
@@ -41,3 +41,16 @@ def hiring_velocity(fact: DataFrame, window_days: int = 7) -> DataFrame:
     trailing = (Window.partitionBy("company_name").orderBy(F.unix_date("day"))
                 .rangeBetween(-(window_days - 1), 0))
     return daily.withColumn("postings_7d", F.sum("postings").over(trailing))
+
+
+def weekly_skill_demand(rows: DataFrame) -> DataFrame:
+    """Per skill and publication week (weeks start on Monday): postings and the
+    exact median base rouble salary.  ``rows`` are star-join rows (fact rows
+    with their skill links); rows without a publication time are left out."""
+    dated = (rows.where(F.col("published_at").isNotNull())
+             .withColumn("week", F.to_date(F.date_trunc("week", F.col("published_at")))))
+    keys = ["skill_name", "week"]
+    counts = dated.groupBy(*keys).agg(F.count(F.lit(1)).alias("postings"))
+    med = exact_median(dated, keys, base_salary(dated)).drop("n")
+    out = null_safe_join(counts, med, keys, "left")
+    return out.select("skill_name", "week", "postings", F.col("median").alias("median_salary"))

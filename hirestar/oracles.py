@@ -39,4 +39,5 @@ def oracle_queries() -> dict:
         "table_count": duckdb_sql.TABLE_COUNT,
         "salary_bands": duckdb_sql.SALARY_BANDS,
         "hiring_velocity": duckdb_sql.HIRING_VELOCITY,
+        "weekly_skill_demand": duckdb_sql.WEEKLY_SKILL_DEMAND,
     }

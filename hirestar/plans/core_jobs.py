@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestar.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from hirestar.operators import dimensions
+from hirestar.operators import dimensions, trends
 from hirestar.operators.bridge import name_links, rebuild_bridge as _rebuild_bridge
 from hirestar.operators.bridge import star_join as _star_join
 from hirestar.operators.conform import conform_vacancies
@@ -158,3 +158,9 @@ def run_daily(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF
     wh = open_warehouse(spark, root, "daily")
     return pipeline.run_daily(wh, inputs(spark, root, "feed_lines"),
                               inputs(spark, root, "sheet_rows"), as_of)
+
+
+def weekly_skill_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Postings and exact median rouble pay per skill and publication week."""
+    docs = checked(spark, root)
+    return trends.weekly_skill_demand(_star_join(conform_vacancies(docs), _links(spark, root, docs)))
