@@ -222,5 +222,7 @@ def sorted_layout(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Serving rows grouped by (stat_month, stat_date), each file sorted by
     stat_date and then the table's names."""
     laid = rows.withColumn("stat_month", month_id(F.col("stat_date")))
+    # Leading with the partition columns makes this ordering satisfy the
+    # partitioned writer, which would otherwise re-sort by them alone.
     return (laid.repartition("stat_month", "stat_date")
-            .sortWithinPartitions("stat_date", *names))
+            .sortWithinPartitions("stat_month", "stat_date", *names))
