@@ -51,6 +51,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._bases = None
+        self._commit_rows = None
 
     # ---- creation --------------------------------------------------------
     @classmethod
@@ -87,7 +88,7 @@ class Warehouse:
         """Folders making up staging: registered base tables, then appended
         batches in the order they were appended."""
         if self._bases is None:
-            self._bases = [r.path for r in self._commits().where(F.col("tbl") == _BASE).collect()]
+            self._bases = [r.path for r in self._log() if r.tbl == _BASE]
         return self._bases + self._paths("_batches")
 
     def staging(self, batches: list | None = None) -> DataFrame:
@@ -139,9 +140,16 @@ class Warehouse:
     def _commits(self) -> DataFrame:
         return self.spark.read.schema(_COMMITS).parquet(f"{self.root}/core/_commits")
 
+    def _log(self) -> list:
+        """Rows of the commit log, read once per handle and refreshed by its
+        own commits (one writer per warehouse, as the runs assume)."""
+        if self._commit_rows is None:
+            self._commit_rows = self._commits().collect()
+        return self._commit_rows
+
     def _latest_commit(self) -> tuple:
-        """(version, {table: path}) of the latest committed core (one small read)."""
-        rows = self._commits().where(F.col("tbl").isin(*schemas.CORE)).collect()
+        """(version, {table: path}) of the latest committed core."""
+        rows = [r for r in self._log() if r.tbl in schemas.CORE]
         version = max(r.version for r in rows)
         return version, {r.tbl: r.path for r in rows if r.version == version}
 
@@ -158,8 +166,7 @@ class Warehouse:
 
     def processed_batches(self) -> set:
         """Staging batches absorbed by the committed core versions."""
-        rows = self._commits().where(F.col("tbl") == _ABSORBED).collect()
-        return {r.path for r in rows}
+        return {r.path for r in self._log() if r.tbl == _ABSORBED}
 
     def commit_core(self, tables: dict, processed: list = ()) -> int:
         """Write all five tables to a new version folder, then commit them,
@@ -179,6 +186,7 @@ class Warehouse:
         rows += [(version, _ABSORBED, b) for b in processed]
         self.spark.createDataFrame(rows, _COMMITS).coalesce(1).write.mode("append").parquet(
             f"{self.root}/core/_commits")
+        self._commit_rows = None
         return version
 
     def work_path(self, name: str) -> str:
