@@ -22,7 +22,7 @@ import datetime as dt
 import uuid
 from typing import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,19 +107,17 @@ class Warehouse:
         """Append rows as a new batch folder and register it; returns the batch
         as written.  A batch is visible once registered.
 
-        The rows written are counted by an observation during the write itself
-        and logged with the batch under ``reports/loads``."""
+        Each batch is logged with its row count (read from the written files'
+        footers) under ``reports/loads``."""
         batch = f"{self.root}/staging/appended/{uuid.uuid4().hex}"
-        seen = Observation("staged")
-        (rows.select(*schemas.STAGING.fieldNames())
-         .observe(seen, F.count(F.lit(1)).alias("rows"))
-         .write.mode("errorifexists").parquet(batch))
+        rows.select(*schemas.STAGING.fieldNames()).write.mode("errorifexists").parquet(batch)
+        written = self.spark.read.schema(schemas.STAGING).parquet(batch)
         self.spark.createDataFrame([(batch,)], _SOURCES).coalesce(1).write.mode("append").parquet(
             f"{self.root}/staging/_batches")
         self.report("loads", self.spark.createDataFrame(
-            [(batch, int(seen.get.get("rows", 0)))], "batch string, rows bigint")
+            [(batch, written.count())], "batch string, rows bigint")
             .withColumn("logged_at", F.current_timestamp()))
-        return self.spark.read.schema(schemas.STAGING).parquet(batch)
+        return written
 
     # ---- quarantine and reports -------------------------------------------
     def quarantine(self, kind: str, rows: DataFrame) -> None:

@@ -99,7 +99,7 @@ def test_incremental_build_equals_full_build(spark):
     assert sorted(r.vacancy_id for r in inc.core()["vacancies"].collect()) == [1, 3]
 
 
-def test_appends_are_logged_with_observed_counts(spark, warehouse):
+def test_appends_are_logged_with_counts(spark, warehouse):
     warehouse.append_staging(staged_frame(spark, [("9", "hh.ru", '{"id":"9"}'), ("8", "hh.ru", '{"id":"8"}')]))
     warehouse.append_staging(staged_frame(spark, []))
     logged = sorted(r.rows for r in spark.read.parquet(f"{warehouse.root}/reports/loads").collect())
