@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hirestar.config import DEFAULT_AS_OF
 from hirestar.functions.time import timestamp_lit
+from hirestar.operators.joins import checkpointed
 from hirestar.operators.quality import accepted
 
 # Ids of new rows carry bit 62, which keeps them clear of small hand-made ids.
@@ -45,8 +46,8 @@ def assign_keys(new_rows: DataFrame, name: str, id_col: str, taken_ids: DataFram
     The id depends only on the name, unless it collides with a known id or
     another new name; colliding names (all but the smallest, for a shared
     id) are rehashed with the next attempt number until none collide.  The
-    new rows are cached so the collision check does not recompute them."""
-    rows = new_rows.withColumn(id_col, surrogate_id(F.col(name), kind)).persist()
+    new rows are checkpointed so the check and the caller read the same rows."""
+    rows = checkpointed(new_rows.withColumn(id_col, surrogate_id(F.col(name), kind)))
     for attempt in range(1, MAX_KEY_ATTEMPTS + 1):
         clashes = _clashing_names(rows, name, id_col, taken_ids)
         if clashes.isEmpty():
@@ -55,7 +56,8 @@ def assign_keys(new_rows: DataFrame, name: str, id_col: str, taken_ids: DataFram
         rows = (rows.join(moved, name, "left")
                 .withColumn(id_col, F.when(F.col("_moved"), surrogate_id(F.col(name), kind, attempt))
                             .otherwise(F.col(id_col)))
-                .drop("_moved").persist())
+                .drop("_moved"))
+        rows = checkpointed(rows)
     raise RuntimeError(f"could not give distinct ids to new {kind} names")
 
 
