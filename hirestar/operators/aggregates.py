@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirestar.config import DEFAULT_RULES, Rules
-from hirestar.operators.joins import broadcast_if_small
 
 # Width of a coarse median bucket, as a power of two in cents.  Amounts stay
 # below 10^12 cents, so a group has at most 2^21 coarse buckets and a bucket
@@ -112,9 +111,9 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: Column,
 
     targets = coarse.where(inside(r1, "_lo", "_hi") | inside(r2, "_lo", "_hi")).select(
         *keys, "_b", "_lo", "_n")
-    # At most two target buckets per group: usually small enough to broadcast,
-    # so the values are filtered where they are instead of shuffled.
-    in_target = null_safe_join(vals, broadcast_if_small(targets), keys + ["_b"], "inner")
+    # At most two target buckets per group: adaptive execution broadcasts them
+    # when their measured size allows, without an extra pass to count them.
+    in_target = null_safe_join(vals, targets, keys + ["_b"], "inner")
     fine = in_target.groupBy(*keys, "_b", "_lo", "_n", "_c").agg(F.count(F.lit(1)).alias("_cn"))
     by_bucket = Window.partitionBy(*(keys + ["_b"])).orderBy("_c").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -12,7 +12,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirestar.session import shared_dir
+from hirestar.session import new_run_dir
 
 # Largest number of key rows shipped to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -35,14 +35,18 @@ def keys_present(large: DataFrame, small_keys: DataFrame, keys: Sequence[str],
 def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when a count proves it small.
 
-    The frame is checkpointed first (written to the shared checkpoint folder,
-    lineage cut), so the count and the join that follows share one
-    computation without holding executor memory."""
+    The frame is written to the shared folder first (lineage cut), so the
+    count and the join that follows share one computation without holding
+    executor memory."""
     df = checkpointed(df)
     return F.broadcast(df) if df.count() <= row_limit else df
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read from there."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written as a Parquet table under the shared folder and read back.
+
+    One computation, stored columnar; unlike a cached frame it survives the
+    loss of an executor and holds no executor memory."""
+    path = new_run_dir(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
