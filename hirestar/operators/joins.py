@@ -32,16 +32,6 @@ def keys_present(large: DataFrame, small_keys: DataFrame, keys: Sequence[str],
     return large.select(*keys).join(small, keys, "left_semi").distinct()
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when a count proves it small.
-
-    The frame is written to the shared folder first (lineage cut), so the
-    count and the join that follows share one computation without holding
-    executor memory."""
-    df = checkpointed(df)
-    return F.broadcast(df) if df.count() <= row_limit else df
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written as a Parquet table under the shared folder and read back.
 
