@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestar.llm.tables import documents
-from hirestar.llm.tokens import WordEncoder, tokenizer_path, vocabulary_file
+from hirestar.llm.tokens import tokenizer_path, vocabulary_file, word_encoder
 
 CAPACITY = 2048
 PIECE = 384
@@ -104,14 +104,12 @@ def pack_texts(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: i
     last = end.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = word_encoder(shared.value)
 
         def rows() -> Iterator[tuple[int, bytes]]:
             for batch in batches:
-                for at in range(0, batch.num_rows, 1000):
-                    part = batch.slice(at, 1000)
-                    ids = encoder.encode([t or "" for t in part.column("text").to_pylist()])
-                    yield from zip(part.column("doc_id").to_pylist(), (i + last for i in ids), strict=True)
+                for doc, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
+                    yield doc.as_py(), encoder.encode(text.as_py() or "") + last
 
         yield from _packed(rows(), capacity)
 

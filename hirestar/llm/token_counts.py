@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -158,16 +159,20 @@ class TokenCounter:
         return sum(known[c] if c in known else self._chunk(c) for c in CHUNKS.findall(text))
 
 
+@lru_cache(maxsize=1)
+def token_counter(vocabulary: str) -> TokenCounter:
+    """The counter of this worker process, kept with what it has compiled."""
+    return TokenCounter(vocabulary)
+
+
 def counted(spark: SparkSession, text: Column, tokenizer: str) -> Column:
     """Number of tokens of a text column under the vocabulary file ``tokenizer``."""
     shared = vocabulary_file(spark, tokenizer)
-    made: list[TokenCounter] = []
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        if not made:
-            made.append(TokenCounter(shared.value))
-        return pa.array([made[0].count(t) if t else 0 for t in texts.to_pylist()], pa.int64())
+        counter = token_counter(shared.value)
+        return pa.array([counter.count(t) if t else 0 for t in texts.to_pylist()], pa.int64())
 
     return count.asNondeterministic()(text)
 

@@ -1,16 +1,15 @@
 """Token sequences in training order, as binary shards with a fixed stride.
 
 Documents are tokenised, each ended by the end-of-text token, joined and cut into
-sequences of equal length.  A keyed Feistel permutation gives the i-th of N
-sequences its global slot: a block cipher on the next even number of bits,
-applied again whenever it leaves the range (cycle-walking), so every slot from 0 to
-N - 1 is taken exactly once and nothing has to be sorted or remembered.  Slots are
-cut into equal ranges, one per shard file.  Slot s lies in shard s // R at byte
-(s mod R) * stride: a reader continues anywhere with one seek.
+sequences of equal length.  Every partition owns a range of numbers, wide enough for
+its text whatever the tokenizer makes of it, and numbers its sequences from the start
+of that range.  A keyed Feistel permutation of all these numbers gives each sequence
+its place in the training order: a block cipher on the next even number of bits,
+applied again whenever it leaves the range (cycle-walking).  Equal ranges of places
+are the shards, and a sequence's global slot is its rank: 0 to N - 1 without a gap.
 
-Texts are read twice: once to count the sequences of each partition, and once to
-write them.  That costs less than storing all ids in between.  A partition that
-doesn't yield what was counted stops the run.
+A shard holds its sequences in order, each with the same number of bytes.  The
+manifest names every shard's first slot, so a reader continues anywhere with one seek.
 
 Nulls and odd rows: a null or empty text is the end-of-text token alone.  Repeated
 rows are written as often as they occur.  The last sequence of a partition is
@@ -26,16 +25,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirestar.llm.storage import committed, located
 from hirestar.llm.tables import documents
-from hirestar.llm.tokens import WordEncoder, tokenizer_path, vocabulary_file
+from hirestar.llm.tokens import WordEncoder, tokenizer_path, vocabulary_file, word_encoder
 from hirestar.session import new_run_dir
 
 LENGTH = 1024
-PER_SHARD = 16_384
+SHARD_TEXT_BYTES = 32 << 20
 END_OF_TEXT = 49_407
 KEY = 20_240_229
 ROUNDS = 6
@@ -69,25 +68,24 @@ def sequences(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, length: i
     size, last = 2 * length, end.to_bytes(2, "little")
     held, owners = bytearray(), []
     for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            part = batch.slice(at, 1000)
-            texts = [t or "" for t in part.column("text").to_pylist()]
-            for doc, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
-                own = memoryview(np.frombuffer(ids, "<u4").astype("<u2").tobytes() + last)
-                while len(own):
-                    take = size - len(held)
-                    held += own[:take]
-                    own = own[take:]
-                    owners.append(doc)
-                    if len(held) == size:
-                        yield owners, bytes(held)
-                        held, owners = bytearray(), []
+        for doc, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
+            ids = np.frombuffer(encoder.encode(text.as_py() or ""), "<u4")
+            own = memoryview(ids.astype("<u2").tobytes() + last)
+            while len(own):
+                take = size - len(held)
+                held += own[:take]
+                own = own[take:]
+                owners.append(doc.as_py())
+                if len(held) == size:
+                    yield owners, bytes(held)
+                    held, owners = bytearray(), []
     if held:
         yield owners, bytes(held) + last * ((size - len(held)) // 2)
 
 
-def write_shards(docs: DataFrame, folder: str, tokenizer: str, length: int = LENGTH, per_shard: int = PER_SHARD,
-                 end: int = END_OF_TEXT, key: int = KEY) -> tuple[DataFrame, DataFrame]:
+def write_shards(docs: DataFrame, folder: str, tokenizer: str, length: int = LENGTH,
+                 shard_text_bytes: int = SHARD_TEXT_BYTES, end: int = END_OF_TEXT,
+                 key: int = KEY) -> tuple[DataFrame, DataFrame]:
     """Write ``doc_id`` and ``text`` as shards under ``folder``.
 
     The vocabulary must have at most 65,536 ids.  Returns the index, with a row
@@ -96,31 +94,30 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, length: int = LEN
     spark = docs.sparkSession
     shared = vocabulary_file(spark, tokenizer)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = sum(1 for _ in sequences(batches, WordEncoder(shared.value), length, end))
-        yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int64()),
-                                          "n": pa.array([n], pa.int64())})
-
-    counts = {r["part"]: r["n"] for r in rows.mapInArrow(count, "part long, n long").collect()}
-    firsts, total = {}, 0
-    for part in sorted(counts):
-        firsts[part] = total
-        total += counts[part]
+    sizes = (rows.groupBy(F.spark_partition_id().alias("part")).agg(
+        F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")).alias("bytes"), F.count("*").alias("n"))
+        .orderBy("part").collect())
+    ranges, total = {}, 0
+    for part, size, n in sizes:
+        # Lower-casing and normal forms at most triple a text's bytes, and a token has one or more.
+        room = -(-(3 * size + n) // length)
+        ranges[part] = (total, room)
+        total += room
+    shards = max(1, -(-sum(r["bytes"] for r in sizes) // shard_text_bytes))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
+        first, room = ranges.get(TaskContext.get().partitionId(), (0, 0))
         done, owners, payloads = 0, [], []
 
         def batch() -> pa.RecordBatch:
-            if done > counts[part]:
-                raise RuntimeError(f"partition {part} has more sequences than were counted")
-            index = firsts[part] + np.arange(done - len(owners), done)
+            if done > room:
+                raise RuntimeError("a partition has more text than was measured")
+            places = slots(first + np.arange(done - len(owners), done), total, key)
             return pa.RecordBatch.from_arrays(
-                [pa.array(slots(index, total, key)), pa.array(owners, pa.list_(pa.int64())),
-                 pa.array(payloads, pa.binary())], names=["slot", "doc_ids", "ids"])
+                [pa.array(places * shards // total, pa.int32()), pa.array(places), pa.array(owners, pa.list_(pa.int64())),
+                 pa.array(payloads, pa.binary())], names=["shard", "place", "doc_ids", "ids"])
 
-        for own, ids in sequences(batches, WordEncoder(shared.value), length, end):
+        for own, ids in sequences(batches, word_encoder(shared.value), length, end):
             owners.append(own)
             payloads.append(ids)
             done += 1
@@ -129,43 +126,40 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, length: int = LEN
                 owners, payloads = [], []
         if owners:
             yield batch()
-        if done != counts.get(part, 0):
-            raise RuntimeError(f"partition {part} has {done} sequences, but {counts.get(part, 0)} were counted")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, out, path, temporary = None, None, "", ""
+        shard, out, path, temporary, position = None, None, "", "", 0
         for batch in batches:
-            slot = batch.column("slot").to_pylist()
-            payloads = batch.column("ids").to_pylist()
-            names = []
-            for s, ids in zip(slot, payloads, strict=True):
-                if s // per_shard != shard:
+            written = []
+            for own, ids in zip(batch.column("shard").to_pylist(), batch.column("ids").to_pylist(), strict=True):
+                if own != shard:
                     if out:
                         out.close()
-                    shard = s // per_shard
+                    shard, position = own, 0
                     path = f"{folder}/shard-{shard:07d}.bin"
                     temporary = f"{folder}/.shard-{shard:07d}.{uuid.uuid4().hex}"
-                    system, own = located(temporary)
-                    out = system.open_output_stream(own, compression=None)
+                    system, name = located(temporary)
+                    out = system.open_output_stream(name, compression=None)
                 out.write(ids)
-                names.append((temporary, path))
+                written.append((position, zlib.crc32(ids), temporary, path))
+                position += 1
             yield pa.RecordBatch.from_arrays(
-                [batch.column("slot"), batch.column("doc_ids"), pa.array([zlib.crc32(p) for p in payloads], pa.int64()),
-                 *(pa.array(c) for c in zip(*names, strict=True))],
-                names=["slot", "doc_ids", "ids_crc32", "temporary", "path"])
+                [batch.column("shard"), batch.column("doc_ids"), *(pa.array(c) for c in zip(*written, strict=True))],
+                names=["shard", "doc_ids", "position", "ids_crc32", "temporary", "path"])
         if out:
             out.close()
 
     located(folder)[0].create_dir(located(folder)[1])
-    shards = max(1, -(-total // per_shard))
-    placed = (rows.mapInArrow(place, "slot long, doc_ids array<long>, ids binary")
-              .repartitionById(shards, F.floor(F.col("slot") / per_shard).cast("int")).sortWithinPartitions("slot"))
-    schema = "slot long, doc_ids array<long>, ids_crc32 long, temporary string, path string"
+    placed = (rows.mapInArrow(place, "shard int, place long, doc_ids array<long>, ids binary")
+              .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "place"))
+    schema = "shard int, doc_ids array<long>, position long, ids_crc32 long, temporary string, path string"
     placed.mapInArrow(write, schema).write.parquet(f"{folder}/_index")
     index = spark.read.schema(schema).parquet(f"{folder}/_index")
-    manifest = committed(index.groupBy("temporary", "path").agg(
-        F.min("slot").alias("first_slot"), F.count("*").alias("sequences")), folder)
-    return index.drop("temporary"), manifest
+    # One row per shard file.
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    manifest = committed(index.groupBy("shard", "temporary", "path").agg(F.count("*").alias("sequences")).withColumn(
+        "first_slot", F.coalesce(F.sum("sequences").over(before), F.lit(0))), folder)
+    return index.drop("temporary", "path"), manifest
 
 
 def read_shard(path: str, length: int = LENGTH, start: int = 0) -> Iterator[bytes]:
@@ -207,6 +201,6 @@ def shard_report(spark: SparkSession, folder: str) -> DataFrame:
     index, manifest = write_shards(documents(spark, folder), new_run_dir(spark, "token-shards"),
                                    tokenizer_path("word_bpe_49k.json"))
     found = read_shards(manifest).select("slot", F.crc32("ids").alias("ids_crc32"))
-    return found.join(index.select("slot", "doc_ids"), "slot").select(
-        "slot", F.floor(F.col("slot") / PER_SHARD).cast("int").alias("shard"),
-        (F.col("slot") % PER_SHARD).alias("position"), "doc_ids", "ids_crc32")
+    known = index.join(manifest.select("shard", "first_slot"), "shard").select(
+        (F.col("first_slot") + F.col("position")).alias("slot"), "shard", "position", "doc_ids")
+    return found.join(known, "slot").select("slot", "shard", "position", "doc_ids", "ids_crc32")

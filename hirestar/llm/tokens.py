@@ -8,7 +8,8 @@ repeats its pieces constantly, so most of a text is looked up, not encoded.
 from __future__ import annotations
 
 import os
-import re
+import struct
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -26,32 +27,27 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Ids, as little-endian 32-bit bytes, under a tokenizer that drops white space."""
 
     def __init__(self, vocabulary: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        import numpy as np
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._array = np.array
-        self._known: dict[str, bytes] = {"": b""}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [re.split("[ \n]", t) for t in texts]
-        known = self._known
-        new = list({piece for own in split for piece in own if piece not in known})
-        found = dict(zip(new, self._encoded(new), strict=True))
-        if len(known) < CACHED_PIECES:
-            known.update((k, v) for k, v in found.items() if len(k) <= LONGEST_CACHED)
-        if not found:
-            return [b"".join(map(known.__getitem__, own)) for own in split]
-        return [b"".join([known[p] if p in known else found[p] for p in own]) for own in split]
-
-    def _encoded(self, pieces: list[str]) -> list[bytes]:
-        out = []
-        for at in range(0, len(pieces), 10_000):
-            out += [self._array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(
-                pieces[at:at + 10_000], add_special_tokens=False)]
-        return out
+        super().__init__({"": b""})
+        self._encode = Tokenizer.from_str(vocabulary).encode
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._encode(piece, add_special_tokens=False).ids
+        found = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) < CACHED_PIECES and len(piece) <= LONGEST_CACHED:
+            self[piece] = found
+        return found
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """The encoder of this worker process, kept with its known pieces from task to task."""
+    return WordEncoder(vocabulary)

@@ -158,6 +158,16 @@ class Scorer:
         return max(found, NO_EVIDENCE)
 
 
+_latest: list = [None, None]
+
+
+def scorer(learned: tuple[dict[str, int], dict[str, float]]) -> Scorer:
+    """The scorer of this worker process, kept with what it has restored."""
+    if _latest[0] is not learned:
+        _latest[:] = learned, Scorer(*learned)
+    return _latest[1]
+
+
 def feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Toxic and clean documents with each feature."""
     toxic: Counter = Counter()
@@ -248,13 +258,11 @@ def toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, text: Colu
     counts = {r["gram"]: r["n"] for r in docs.select("text").mapInArrow(trigrams, "gram string, n long")
               .groupBy("gram").agg(F.sum("n").alias("n")).collect()}
     shared = docs.sparkSession.sparkContext.broadcast((counts, learn_evidence(labelled, labels)))
-    made: list[Scorer] = []
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        if not made:
-            made.append(Scorer(*shared.value))
-        return pa.array([made[0].score(t or "") for t in texts.to_pylist()], pa.float64())
+        own = scorer(shared.value)
+        return pa.array([own.score(t or "") for t in texts.to_pylist()], pa.float64())
 
     return score.asNondeterministic()(text)
 
