@@ -142,8 +142,9 @@ def fit(measures: DataFrame) -> Accuracies:
     names = [r.name for r in rules()]
     patterns = (measures.where(~base_failed()).select(*(r.vote().alias(r.name) for r in rules()))
                 .groupBy(*names).agg(F.count("*").alias("n")))
-    step0 = F.struct(F.lit(0.8).alias("prior"),
-                     *(F.lit(0.8).alias(f"{side}{j}") for side in ("good", "bad") for j in range(len(names))))
+    # A bad document shows in some measures only, while good ones seldom alarm any rule.
+    step0 = F.struct(F.lit(0.8).alias("prior"), *(
+        F.lit(x).alias(f"{side}{j}") for side, x in (("good", 0.98), ("bad", 0.3)) for j in range(len(names))))
 
     def step(a: Column, _: Column) -> Column:
         good, bad = ([a[f"{side}{j}"] for j in range(len(names))] for side in ("good", "bad"))
