@@ -19,8 +19,14 @@ AMOUNT_TYPE = "decimal(28,8)"
 # (and rejected) rather than read as missing.
 WIDE_AMOUNT_TYPE = "decimal(38,8)"
 
-# Characters that split a JSON text when they stand outside a string literal.
-_OUTSIDE_STRING = r'(?=(?:[^"]*"(?:[^"\\]|\\.)*")*[^"]*$)'
+# An amount beyond the wide type, as a number that every salary limit rejects.
+_TOO_LARGE = "99999999999999999999999999999"
+
+# A separator outside string literals, with all that stands before it since the last one.
+_SEPARATED = r'\G((?:[^",:]|"(?:[^"\\]++|\\.)*+")*+)([:,])'
+
+# Closes the array that a landed line is parsed in; see ``parse_line``.
+_LINE_END = "#end#"
 
 
 def parse_document(text: Column) -> Column:
@@ -28,6 +34,16 @@ def parse_document(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def parse_line(text: Column) -> Column:
+    """Parse text that must hold one JSON value and nothing else.
+
+    The parser stops after the first value.  Inside an array that a marker
+    closes, text left over makes the array invalid or longer than two."""
+    parts = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_LINE_END}"]'))), "$", "array<variant>")
+    return F.when(F.size(parts) == 2, parts[0])
+
+
 def value_at(doc: Column, path: str) -> Column:
     """The variant at ``path``: SQL NULL if absent, variant null if JSON null."""
     return F.try_variant_get(doc, path, "variant")
@@ -44,7 +60,11 @@ def text_at(doc: Column, path: str) -> Column:
 
 
 def amount_at(doc: Column, path: str) -> Column:
-    return F.try_variant_get(doc, path, WIDE_AMOUNT_TYPE)
+    """A number, also when it is too large for the wide type: then a value
+    beyond every limit, so that it never reads as missing."""
+    rough = F.try_variant_get(doc, path, "double")
+    return F.coalesce(F.try_variant_get(doc, path, WIDE_AMOUNT_TYPE),
+                      F.when(F.abs(rough) >= 1e29, F.lit(_TOO_LARGE).cast(WIDE_AMOUNT_TYPE)))
 
 
 def flag_at(doc: Column, path: str) -> Column:
@@ -62,7 +82,7 @@ def spaced_json(compact: Column) -> Column:
     This renders a JSON object or array the way a JSONB column prints it, so
     ``{"name":"SQL"}`` becomes ``{"name": "SQL"}``.
     """
-    return F.regexp_replace(compact, "([:,])" + _OUTSIDE_STRING, "$1 ")
+    return F.regexp_replace(compact, _SEPARATED, "$1$2 ")
 
 
 def element_text(elem: Column) -> Column:
@@ -84,7 +104,7 @@ def id_text(doc: Column) -> Column:
 
 def integer_id(id_txt: Column) -> Column:
     """The id as bigint when its text is an integer (digits, optional sign)."""
-    return F.when(id_txt.rlike(r"^[+-]?[0-9]+$"), id_txt.try_cast("bigint"))
+    return F.when(id_txt.rlike(r"^[+-]?[0-9]+\z"), id_txt.try_cast("bigint"))
 
 
 def strip_bom(line: Column) -> Column:

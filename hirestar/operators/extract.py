@@ -214,7 +214,9 @@ def document_fields(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         overflow = cond if overflow is None else (overflow | cond)
     raw = raw.withColumn("amount_overflow", overflow)
     for k in wide:
-        raw = raw.withColumn(k, c(k).try_cast(AMOUNT_TYPE))
+        # A present amount stays present: beyond the narrow type it is still over every limit.
+        raw = raw.withColumn(k, F.when(c(k).isNotNull(), F.coalesce(
+            c(k).try_cast(AMOUNT_TYPE), F.lit("9" * 20).cast(AMOUNT_TYPE))))
     return raw.select(
         "vacancy_id", "source", "int_id", "has_id", "title", "company_name", "industry",
         "city_name", "region",

@@ -1,34 +1,20 @@
-"""Joins whose strategy depends on a measured size.
-
-A side is broadcast only after counting it: below the limit every executor
-gets a copy and the large side is never shuffled; above it the join falls
-back to a shuffle join on the keys.
-"""
+"""Key probes and stored intermediate tables."""
 
 from __future__ import annotations
 
 from typing import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hirestar.session import new_run_dir
 
-# Largest number of key rows shipped to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def keys_present(large: DataFrame, small_keys: DataFrame, keys: Sequence[str],
-                 row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def keys_present(large: DataFrame, small_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct ``keys`` of ``large`` that also occur in ``small_keys``.
 
-    ``small_keys`` is counted first; when it is within ``row_limit`` rows the
-    probe of ``large`` is a broadcast semi-join that reads only the key
-    columns of ``large`` and moves none of its rows."""
+    Only the key columns of ``large`` are read.  Adaptive execution picks the
+    join by the measured size of ``small_keys``."""
     keys = list(keys)
     small = small_keys.select(*keys).distinct()
-    if small.count() <= row_limit:
-        small = F.broadcast(small)
     return large.select(*keys).join(small, keys, "left_semi").distinct()
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirestar.config import DEFAULT_RULES, Rules
-from hirestar.operators.joins import BROADCAST_ROW_LIMIT
 from hirestar.operators.extract import document_fields, parse_staged
 
 REASONS = (
@@ -69,17 +68,13 @@ def repeated_keys(fields: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("int_id", "source"))
 
 
-def with_reasons_stored(fields: DataFrame, rules: Rules = DEFAULT_RULES,
-                        row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def with_reasons_stored(fields: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``with_reasons`` for fields read from storage.
 
-    The repeated keys are found from the key columns alone and counted; when
-    there are at most ``row_limit`` of them (the usual case: a handful) they
-    are broadcast, so the documents are checked where they are read, with no
-    shuffle.  Otherwise the join shuffles on the key."""
+    The repeated keys are found from the key columns alone.  There are usually
+    a handful, which adaptive execution sends to the documents where they are
+    read."""
     dups = repeated_keys(fields).withColumn("_dup", F.lit(True))
-    if dups.count() <= row_limit:
-        dups = F.broadcast(dups)
     flagged = fields.join(dups, ["int_id", "source"], "left")
     key_count = F.when(F.col("_dup"), F.lit(2)).otherwise(F.lit(1))
     return (flagged.withColumn("reasons", _row_reasons(rules, key_count))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirestar.config import DEFAULT_AS_OF, DEFAULT_RULES
-from hirestar.functions.json import integer_id, text_at
+from hirestar.functions.json import integer_id, present, text_at, value_at
 from hirestar.functions.text import slug
 from hirestar.functions.time import date_lit
 from hirestar.sources.landing import feed_objects
@@ -31,8 +31,7 @@ def catalogue(feed: DataFrame, source: str) -> DataFrame:
     if source == "theirstack":
         docs = docs.withColumn("_key", integer_id(text_at(F.col("_v"), "$.id")).cast("string"))
     else:
-        docs = docs.withColumn("_key", F.when(F.col("vacancy_id") != "None", F.col("vacancy_id")))
-        docs = docs.where(F.col("vacancy_id") != "")
+        docs = docs.withColumn("_key", F.when(present(value_at(F.col("_v"), "$.id")), F.col("vacancy_id")))
     docs = docs.where(F.col("_key").isNotNull())
     order = F.struct((-F.unix_date("ds")).alias("d"), "file_path", "line_no")
     picked = docs.groupBy("_key").agg(F.min_by(F.to_json("_v"), order).alias("document"))
@@ -43,11 +42,18 @@ def catalogue(feed: DataFrame, source: str) -> DataFrame:
     return out
 
 
+def date_posted(v: Column) -> Column:
+    """The date a shape A posting gives, if it is one and nothing else."""
+    text = text_at(v, "$.date_posted")
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), text.try_cast("date"))
+
+
 def posted_date(v: Column) -> Column:
-    """The posting's date: date_posted, else the date part of published_at."""
-    def day(text: Column) -> Column:
-        return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}"), F.substring(text, 1, 10).try_cast("date"))
-    return F.coalesce(day(text_at(v, "$.date_posted")), day(text_at(v, "$.published_at")))
+    """The posting's date in either shape: date_posted, else the date part of
+    the time in published_at."""
+    published = text_at(v, "$.published_at")
+    return F.coalesce(date_posted(v), F.when(
+        published.rlike(r"^\d{4}-\d{2}-\d{2}"), F.substring(published, 1, 10).try_cast("date")))
 
 
 def _contains_any(text: Column, needles: Iterable[str]) -> Column:
@@ -81,7 +87,7 @@ def search_feed(cat: DataFrame, titles: Sequence[str] = DEFAULT_RULES.search_tit
                      F.try_variant_get(v, "$.min_annual_salary_usd", "double"))
     cond = cond & F.coalesce(usd >= F.lit(float(min_salary_usd)), F.lit(False))
     since = posted_since if posted_since is not None else as_of.date() - dt.timedelta(days=max_age_days)
-    day = posted_date(v)
+    day = date_posted(v)
     cond = cond & F.coalesce(day >= date_lit(since), F.lit(False))
     if extra is not None:
         cond = cond & extra
@@ -111,7 +117,7 @@ def top_k_per_group(df: DataFrame, group: str, order: Sequence[Column], k: int,
 def _newest_order():
     v = F.col("_v")
     return [text_at(v, "$.discovered_at").try_cast("timestamp_ntz").desc_nulls_last(),
-            posted_date(v).desc_nulls_last(), F.col("vacancy_id").asc()]
+            date_posted(v).desc_nulls_last(), F.col("vacancy_id").asc()]
 
 
 def newest_per_search(cat: DataFrame, titles: Sequence[str] = DEFAULT_RULES.search_titles,
@@ -129,7 +135,7 @@ def theirstack_landing(cat: DataFrame, ds: dt.date, titles: Sequence[str] = DEFA
     usd = F.coalesce(F.try_variant_get(v, "$.max_annual_salary_usd", "double"),
                      F.try_variant_get(v, "$.min_annual_salary_usd", "double"))
     since = date_lit(ds - dt.timedelta(days=lookback_days))
-    fresh = cat.where(F.coalesce(posted_date(v) >= since, F.lit(False))
+    fresh = cat.where(F.coalesce(date_posted(v) >= since, F.lit(False))
                       & F.coalesce(usd >= F.lit(float(min_salary_usd)), F.lit(False)))
     ranked = newest_per_search(fresh, titles, limit)
     return ranked.withColumn("slug", slug(F.col("search")))

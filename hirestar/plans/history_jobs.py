@@ -91,6 +91,69 @@ def two_day_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+# ---- changes between stored days -------------------------------------------------
+
+def mart_history(spark: SparkSession, root: str, mart: str, days: Iterable[dt.date]) -> DataFrame:
+    """A mart as it stood on each day: stored day by day, each over the core of
+    what was staged by noon of that day."""
+    history = Warehouse.create(spark, new_run_dir(spark, "history"))
+    staged = inputs(spark, root, "staged_docs")
+    for day in sorted(set(days)):
+        path = new_run_dir(spark, "staged-by")
+        staged.where(F.col("loaded_at") <= timestamp_lit(_at_noon(day))).write.parquet(path)
+        past = Warehouse.create(spark, new_run_dir(spark, "past"), [path], _known_paths(root))
+        pipeline.build_core(past, _at_noon(day))
+        rows = pipeline.compute_marts(past.core(), _at_noon(day), names=(mart,))[mart]
+        history.replace_snapshot(mart, rows, day)
+    return history.mart(mart)
+
+
+def company_changes(history: DataFrame, from_date: dt.date, to_date: dt.date) -> DataFrame:
+    """Companies that ``company_stats`` holds on exactly one of two days."""
+    change = F.when(F.max("stat_date") == date_lit(to_date), "appeared").otherwise("disappeared")
+    return (history.where(F.col("stat_date").isin(from_date, to_date)).groupBy("company_name")
+            .agg(F.countDistinct("stat_date").alias("days"), change.alias("change"),
+                 F.max("active_vacancies").alias("active_vacancies"))
+            .where((F.col("days") == 1) & F.lit(from_date != to_date)).drop("days"))
+
+
+def company_churn(spark: SparkSession, root: str, from_date: dt.date = dt.date(2026, 3, 31),
+                  to_date: dt.date = dt.date(2026, 5, 31)) -> DataFrame:
+    """Companies that began or stopped hiring between two days."""
+    return company_changes(mart_history(spark, root, "company_stats", (from_date, to_date)), from_date, to_date)
+
+
+def weekly_changes(history: DataFrame) -> DataFrame:
+    """Each ``skills_stats`` day against the day a week before.
+
+    Every row is counted once for its own day and once, as the earlier side,
+    for the day a week later, so one aggregate sees both."""
+    last = F.lit(history.agg(F.max("stat_date")).first()[0])
+    first = F.lit(history.agg(F.min("stat_date")).first()[0])
+    cols = ["skill_name", "city_name"]
+    now = history.select("stat_date", *cols, "vacancy_count", "median_salary",
+                         F.lit(0).cast("long").alias("old_count"), F.lit(None).cast("decimal(12,2)").alias("old_median"))
+    before = history.select(F.date_add("stat_date", 7).alias("stat_date"), *cols, F.lit(0).cast("long"),
+                            F.lit(None).cast("decimal(12,2)"), "vacancy_count", "median_salary")
+    pairs = now.union(before).where((F.col("stat_date") > first) & (F.col("stat_date") <= last))
+    by_city = pairs.groupBy("stat_date", *cols).agg(
+        F.sum("vacancy_count").alias("vacancy_count"), F.sum("old_count").alias("old_count"),
+        F.max("median_salary").alias("median_salary"), F.max("old_median").alias("old_median"))
+    by_skill = pairs.groupBy("stat_date", "skill_name").agg(
+        F.sum("vacancy_count").alias("skill_count"),
+        (F.sum("vacancy_count") - F.sum("old_count")).alias("skill_change"))
+    return by_city.join(by_skill, ["stat_date", "skill_name"]).select(
+        "stat_date", *cols, "vacancy_count", (F.col("vacancy_count") - F.col("old_count")).alias("count_change"),
+        "median_salary", (F.col("median_salary") - F.col("old_median")).alias("median_change"),
+        "skill_count", "skill_change")
+
+
+def skills_trend(spark: SparkSession, root: str, last: dt.date = dt.date(2026, 5, 24), weeks: int = 5) -> DataFrame:
+    """How demand and pay per skill and city moved from week to week."""
+    sundays = [last - dt.timedelta(weeks=i) for i in range(weeks)]
+    return weekly_changes(mart_history(spark, root, "skills_stats", sundays))
+
+
 # ---- snapshots ------------------------------------------------------------------
 
 def _core_warehouse(spark: SparkSession, root: str, name: str) -> Warehouse:

@@ -22,13 +22,13 @@ from hirestar.operators.conform import conform_vacancies
 from hirestar.operators.dimensions import grow_cities, grow_companies, grow_skills, id_by_name
 from hirestar.operators.extract import document_fields, parse_staged
 from hirestar.operators.joins import keys_present
-from hirestar.operators.quality import assert_none_rejected, check_constraints, with_reasons_stored
+from hirestar.operators.quality import assert_none_rejected, check_constraints, with_reasons, with_reasons_stored
 from hirestar.operators.staging import (
     FEED_ORDER, SHEET_ORDER, sheet_candidates, stage_new,
 )
 from hirestar.plans.parallel import run_all
 from hirestar.plans.warehouse import Warehouse
-from hirestar.functions.json import id_text
+from hirestar.functions.json import id_text, integer_id
 from hirestar.sources.landing import parse_lines, trim_document
 from hirestar.sources.workbook import nest_flat_rows
 
@@ -51,7 +51,7 @@ def ingest_feed(wh: Warehouse, feed: DataFrame, as_of: dt.datetime = DEFAULT_AS_
     candidates = prepared.where(F.col("error").isNull())
     written = wh.append_staging(stage_new(candidates, wh.staging(), FEED_ORDER, as_of))
     run_all([
-        lambda: wh.quarantine("landing", prepared.where(F.col("error").isNotNull()).select(
+        lambda: wh.quarantine("landing", keys=("file_path", "line_no"), rows=prepared.where(F.col("error").isNotNull()).select(
             "file_path", "line_no", "source", "ds", "search", F.col("error").alias("reason"),
             timestamp_lit(as_of).alias("as_of"))),
         lambda: _report_feed(wh, feed, prepared, written, as_of),
@@ -96,7 +96,7 @@ def _report_feed(wh: Warehouse, feed: DataFrame, prepared: DataFrame, written: D
 def ingest_sheet(wh: Warehouse, sheet: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Stage spreadsheet rows under ``synthetic_hh``; returns the appended rows."""
     nested = nest_flat_rows(sheet)
-    wh.quarantine("workbook", nested.where(F.col("error").isNotNull()).select(
+    wh.quarantine("workbook", keys=("workbook", "row_no"), rows=nested.where(F.col("error").isNotNull()).select(
         "workbook", "row_no", F.col("error").alias("reason"), timestamp_lit(as_of).alias("as_of")))
     new = stage_new(sheet_candidates(sheet), wh.staging(), SHEET_ORDER, as_of)
     return wh.append_staging(new)
@@ -164,13 +164,30 @@ def build_core(wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules =
         F.col("int_id").alias("vacancy_id"), "source")
     kept = current["vacancies"].join(staged_keys, ["vacancy_id", "source"], "left_anti")
     vacancies = kept.unionByName(incoming.select(*schemas.VACANCIES.fieldNames()))
-    bridge = rebuild_bridge(current["vacancy_skills"], checked, skills)
+    pooled = _with_earlier(wh, checked, fields_path, rules) if incremental else checked
+    bridge = rebuild_bridge(current["vacancy_skills"], pooled, skills)
     return wh.commit_core({
         "companies": companies, "cities": cities, "skills": skills,
         "vacancies": vacancies, "vacancy_skills": bridge,
     }, processed=batches)
 
 
+def _with_earlier(wh: Warehouse, checked: DataFrame, fields_path: str, rules: Rules) -> DataFrame:
+    """The new documents together with all staged earlier under the same numbers.
+
+    A number pools its skills over every source it was ever staged from, so its
+    links are drawn from all of them.  Earlier rows are found by their staging
+    key; only those are parsed."""
+    done = sorted(wh.processed_batches())
+    if not done:
+        return checked
+    numbers = checked.where(F.col("int_id").isNotNull()).select(F.col("int_id").alias("_number")).distinct()
+    earlier = (wh.staging(done).withColumn("_number", integer_id(F.col("vacancy_id")))
+               .join(numbers, "_number", "left_semi").drop("_number"))
+    fields = wh.spark.read.parquet(fields_path)
+    return with_reasons(document_fields(parse_staged(earlier), rules).unionByName(fields), rules)
+
+
 def _reject_known_keys(wh: Warehouse, checked: DataFrame, fact: DataFrame) -> DataFrame:
     """Mark new documents whose integer key an earlier batch already staged
     (kept in the fact, or rejected into quarantine) as repeated keys.

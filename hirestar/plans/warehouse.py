@@ -75,8 +75,9 @@ class Warehouse:
         if path:
             try:
                 return self.spark.read.schema(schema).options(**options).parquet(path)
-            except AnalysisException:
-                pass
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
         return self.spark.createDataFrame([], schema)
 
     # ---- staging ---------------------------------------------------------
@@ -105,22 +106,31 @@ class Warehouse:
 
     def append_staging(self, rows: DataFrame) -> DataFrame:
         """Append rows as a new batch folder and register it; returns the batch
-        as written.  A batch is visible once registered.
+        as written.  A batch is visible once registered; one without rows never is.
 
         Each batch is logged with its row count (read from the written files'
         footers) under ``reports/loads``."""
         batch = f"{self.root}/staging/appended/{uuid.uuid4().hex}"
         rows.select(*schemas.STAGING.fieldNames()).write.mode("errorifexists").parquet(batch)
         written = self.spark.read.schema(schemas.STAGING).parquet(batch)
+        count = written.count()
+        if not count:
+            return written
         self.spark.createDataFrame([(batch,)], _SOURCES).coalesce(1).write.mode("append").parquet(
             f"{self.root}/staging/_batches")
         self.report("loads", self.spark.createDataFrame(
-            [(batch, written.count())], "batch string, rows bigint")
+            [(batch, count)], "batch string, rows bigint")
             .withColumn("logged_at", F.current_timestamp()))
         return written
 
     # ---- quarantine and reports -------------------------------------------
-    def quarantine(self, kind: str, rows: DataFrame) -> None:
+    def quarantine(self, kind: str, rows: DataFrame, keys: tuple = ()) -> None:
+        """Keep rejected rows; those whose ``keys`` are kept already are not repeated."""
+        if keys:
+            known = self._read(rows.schema, f"{self.root}/quarantine/{kind}").select(*keys)
+            rows = rows.join(known, list(keys), "left_anti").select(*rows.columns)
+            if rows.isEmpty():
+                return
         rows.write.mode("append").parquet(f"{self.root}/quarantine/{kind}")
 
     def quarantined_keys(self) -> DataFrame | None:
@@ -159,7 +169,9 @@ class Warehouse:
 
     def core(self) -> dict:
         """The five tables of the latest committed version."""
-        return {name: self._read(schemas.CORE[name], path)
+        # A table that the log names must be there; only one without a path is empty.
+        return {name: self.spark.read.schema(schemas.CORE[name]).parquet(path) if path
+                else self.spark.createDataFrame([], schemas.CORE[name])
                 for name, path in self.core_paths().items()}
 
     def processed_batches(self) -> set:

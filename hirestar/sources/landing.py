@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirestar.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from hirestar.functions.json import id_text, is_blank, parse_document, strip_bom
+from hirestar.functions.json import id_text, is_blank, parse_line, strip_bom
 from hirestar.functions.text import slug
 from hirestar.functions.time import timestamp_lit
 
@@ -28,7 +28,7 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     is 'not_object'."""
     text = strip_bom(F.col("line"))
     lines = feed.select(*LINE_COLUMNS, text.alias("_text")).where(~is_blank(F.col("_text")))
-    v = parse_document(F.col("_text"))
+    v = parse_line(F.col("_text"))
     error = (F.when(v.isNull(), F.lit("malformed"))
              .when(~F.col("_text").rlike(r"^\s*\{"), F.lit("not_object")))
     return lines.select(*LINE_COLUMNS, v.alias("_v"), error.alias("error"))

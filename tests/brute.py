@@ -50,7 +50,7 @@ def catalogue(folder, source):
             if not re.fullmatch(r"[+-]?[0-9]+", key or ""):
                 continue
             key = int(key)
-        elif key in ("", "None"):
+        elif doc.get("id") is None:
             continue
         order = (-row["ds"].toordinal(), row["file_path"], row["line_no"])
         if key not in best or order < best[key][0]:
@@ -58,6 +58,16 @@ def catalogue(folder, source):
     return {k: v[1] for k, v in best.items()}
 
 
+def date_posted(doc):
+    v = doc.get("date_posted")
+    if isinstance(v, str) and re.fullmatch(r"\d{4}-\d{2}-\d{2}", v):
+        try:
+            return dt.date.fromisoformat(v)
+        except ValueError:
+            pass
+    return None
+
+
 def posted_day(doc):
     for key in ("date_posted", "published_at"):
         v = doc.get(key)

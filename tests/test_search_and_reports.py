@@ -39,7 +39,7 @@ def test_search_feed(spark, root):
         usd = _usd(doc)
         if usd is None or usd < 1:
             continue
-        day = brute.posted_day(doc)
+        day = brute.date_posted(doc)
         if day is None or day < since:
             continue
         expected.add(vid)
@@ -72,7 +72,7 @@ def test_newest_per_search(spark, root):
         def key(item):
             vid, doc = item
             disc = doc.get("discovered_at")
-            day = brute.posted_day(doc)
+            day = brute.date_posted(doc)
             return (disc is None, "" if disc is None else _neg(disc),
                     day is None, -(day.toordinal() if day else 0), vid)
         for rank, (vid, _) in enumerate(sorted(rows, key=key)[:10], start=1):

@@ -81,7 +81,7 @@ def test_land_theirstack_search(spark, root):
         rows = []
         for vid, doc in cat.items():
             title = doc.get("job_title")
-            day = brute.posted_day(doc)
+            day = brute.date_posted(doc)
             usd = next((doc[k] for k in ("max_annual_salary_usd", "min_annual_salary_usd")
                         if doc.get(k) is not None), None)
             if (isinstance(title, str) and t.lower() in title.lower() and day is not None
@@ -91,7 +91,7 @@ def test_land_theirstack_search(spark, root):
         def key(item):
             vid, doc = item
             disc = doc.get("discovered_at")
-            day = brute.posted_day(doc)
+            day = brute.date_posted(doc)
             return (disc is None, "".join(chr(0x10FFFF - ord(c)) for c in (disc or "")),
                     day is None, -(day.toordinal() if day else 0), vid)
         for rank, (vid, doc) in enumerate(sorted(rows, key=key)[:10], start=1):

@@ -103,4 +103,5 @@ def test_appends_are_logged_with_counts(spark, warehouse):
     warehouse.append_staging(staged_frame(spark, [("9", "hh.ru", '{"id":"9"}'), ("8", "hh.ru", '{"id":"8"}')]))
     warehouse.append_staging(staged_frame(spark, []))
     logged = sorted(r.rows for r in spark.read.parquet(f"{warehouse.root}/reports/loads").collect())
-    assert logged == [0, 2]
+    assert logged == [2]
+    assert len(warehouse.staging_batches()) == 2
