@@ -203,8 +203,8 @@ def in_blocks(members: DataFrame, key: str, payload: str, linked: Callable[[list
             .mapInArrow(compare, "a binary, b binary, links long"))
 
 
-def joined(rows: DataFrame) -> DataFrame:
-    """Classes and links of stored ``rows`` (``uid``, ``doc_id``, ``text``, ``sketch``).
+def joined(rows: DataFrame, text: str) -> DataFrame:
+    """Classes and links of stored ``rows`` from ``sketched``, with their text column.
 
     Returns per node with a link: ``node``, ``component`` and ``links``, the
     number of documents with a different text it is linked with.
@@ -221,41 +221,41 @@ def joined(rows: DataFrame) -> DataFrame:
 
     sizes = likely.groupBy("component").agg(F.count("*").alias("size"))
     texts = (nodes.select("node", "uid", "copies").join(likely, "node").join(sizes, "component")
-             .join(rows.select("uid", F.col("text").cast("binary").alias("text")), "uid"))
+             .join(rows.select("uid", F.col(text).cast("binary").alias("text")), "uid"))
     verified = saved(in_blocks(texts, "component", "text", exact_links), "verified")
     classes = components(verified.select("a", "b"))
     links = verified.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     return classes.join(links, "node")
 
 
-def sketched(docs: DataFrame, **columns) -> DataFrame:
+def sketched(docs: DataFrame, text: str) -> DataFrame:
+    """Store rows with a number of their own (``uid``) and their text's ``sketch``."""
     sketches = F.arrow_udf(sketch, "node binary, bands array<long>, signature binary").asNondeterministic()
-    return saved(docs.select(*(c.alias(k) for k, c in columns.items()))
-                 .withColumn("uid", F.monotonically_increasing_id())
-                 .withColumn("sketch", sketches("text")), "sketches")
+    return saved(docs.withColumn("uid", F.monotonically_increasing_id())
+                 .withColumn("sketch", sketches(text)), "sketches")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document left of each class of near-duplicates: the
     one with the smallest id."""
-    rows = sketched(docs, row=F.struct(*docs.columns), doc_id=F.col("doc_id"), text=F.col("text"))
-    classes = joined(rows).select("node", "component")
-    own = (rows.where("sketch.node is not null").select("uid", "doc_id", F.col("sketch.node").alias("node"))
+    rows = sketched(docs.select(F.struct(*docs.columns).alias("row")), "row.text")
+    classes = joined(rows, "row.text").select("node", "component")
+    own = (rows.where("sketch.node is not null").select("uid", "row.doc_id", F.col("sketch.node").alias("node"))
            .join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")))
     first = own.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "uid")).alias("first")).select("first.uid")
     others = own.select("uid").join(first, "uid", "left_anti")
-    return rows.join(others, "uid", "left_anti").select("row.*")
+    return rows.select("uid", "row").join(others, "uid", "left_anti").select("row.*")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: its class, named by the smallest id in it, how
     many documents the class has, and how many the document is linked with."""
-    rows = sketched(documents(spark, folder), doc_id=F.col("doc_id"), text=F.col("text"))
+    rows = sketched(documents(spark, folder).select("doc_id", "text"), "text")
     own = rows.select("doc_id", F.col("sketch.node").alias("node"))
     nodes = own.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("least"), F.count("*").alias("copies"))
-    linked = saved(nodes.join(joined(rows), "node", "left").withColumn(
+    linked = saved(nodes.join(joined(rows, "text"), "node", "left").withColumn(
         "component", F.coalesce("component", "node")), "linked")
     classes = linked.groupBy("component").agg(F.min("least").alias("class_id"), F.sum("copies").alias("class_size"))
     found = linked.join(classes, "component").select(
