@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirestar.config import DEFAULT_RULES, Rules
+from hirestar.operators.joins import checkpointed
 
 # Width of a coarse median bucket, as a power of two in cents.  Amounts stay
 # below 10^12 cents, so a group has at most 2^21 coarse buckets and a bucket
@@ -82,9 +83,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def value_counts(df: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Rows per group of ``keys`` and amount in cents (``_c``, NULL included),
+    written once.  Medians read it twice, so ``df`` itself is read only once."""
+    return checkpointed(df.groupBy(*keys, cents(value).alias("_c")).agg(F.count(F.lit(1)).alias("_rows")))
+
+
 def exact_median(df: DataFrame, keys: Sequence[str], value: Column,
                  bucket_bits: int = MEDIAN_BUCKET_BITS) -> DataFrame:
-    """Exact interpolated median of ``value`` per group of ``keys``.
+    """Exact interpolated median of ``value`` per group of ``keys``."""
+    return median_of_counts(value_counts(df, keys, value), keys, bucket_bits)
+
+
+def median_of_counts(counts: DataFrame, keys: Sequence[str],
+                     bucket_bits: int = MEDIAN_BUCKET_BITS) -> DataFrame:
+    """Exact interpolated median per group from ``_rows`` rows of ``_c`` cents each.
 
     Returns keys, ``n`` (non-null values) and ``median`` (decimal(12,2),
     the mean of the two middle values rounded once, halves away from zero).
@@ -92,12 +105,12 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: Column,
     a window over a bounded number of rows per group."""
     keys = list(keys)
     if not keys:
-        raise ValueError("exact_median needs at least one group key")
-    vals = df.select(*keys, cents(value).alias("_c")).where(F.col("_c").isNotNull())
+        raise ValueError("a median needs at least one group key")
+    vals = counts.select(*keys, "_c", "_rows").where(F.col("_c").isNotNull())
     vals = vals.withColumn("_b", F.shiftright("_c", bucket_bits))
 
     by_key = Window.partitionBy(*keys)
-    coarse = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_bn"))
+    coarse = vals.groupBy(*keys, "_b").agg(F.sum("_rows").alias("_bn"))
     coarse = (coarse
               .withColumn("_hi", F.sum("_bn").over(
                   by_key.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
@@ -114,7 +127,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: Column,
     # At most two target buckets per group: adaptive execution broadcasts them
     # when their measured size allows, without an extra pass to count them.
     in_target = null_safe_join(vals, targets, keys + ["_b"], "inner")
-    fine = in_target.groupBy(*keys, "_b", "_lo", "_n", "_c").agg(F.count(F.lit(1)).alias("_cn"))
+    fine = in_target.groupBy(*keys, "_b", "_lo", "_n", "_c").agg(F.sum("_rows").alias("_cn"))
     by_bucket = Window.partitionBy(*(keys + ["_b"])).orderBy("_c").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     fine = (fine.withColumn("_chi", F.col("_lo") + F.sum("_cn").over(by_bucket))
@@ -146,8 +159,9 @@ def bucket_counts(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def median_salary(fact: DataFrame) -> DataFrame:
-    cities = fact.select("city_name").distinct()
-    med = exact_median(fact, ["city_name"], base_salary(fact))
+    counts = value_counts(fact, ["city_name"], base_salary(fact))
+    cities = counts.select("city_name").distinct()
+    med = median_of_counts(counts, ["city_name"])
     out = null_safe_join(cities, med, ["city_name"], "left")
     return out.select("city_name", F.coalesce("n", F.lit(0)).alias("n"),
                       F.col("median").alias("median_salary"))
@@ -167,33 +181,61 @@ def salary_range(fact: DataFrame) -> DataFrame:
 
 
 def distinct_counts(fact: DataFrame) -> DataFrame:
-    """Distinct companies per city and distinct cities per company."""
-    per_city = fact.groupBy("city_name").agg(F.count_distinct("company_name").alias("n"))
-    per_company = (fact.where(F.col("company_name").isNotNull()).groupBy("company_name")
-                   .agg(F.count_distinct("city_name").alias("n")))
-    return (per_city.select(F.lit("city").alias("kind"), F.col("city_name").alias("name"), "n")
-            .unionByName(per_company.select(F.lit("company").alias("kind"),
-                                            F.col("company_name").alias("name"), "n")))
+    """Distinct companies per city and distinct cities per company.
+
+    The fact is reduced to its distinct pairs first; each pair then counts
+    once for its city and once for its company."""
+    pairs = fact.select("city_name", "company_name").distinct()
+    sides = F.array(
+        F.struct(F.lit("city").alias("kind"), F.col("city_name").alias("name"), F.col("company_name").alias("other")),
+        F.struct(F.lit("company").alias("kind"), F.col("company_name").alias("name"), F.col("city_name").alias("other")))
+    return (pairs.select(F.inline(sides)).where((F.col("kind") == "city") | F.col("name").isNotNull())
+            .groupBy("kind", "name").agg(F.count("other").alias("n")))
+
+
+def with_total(groups: DataFrame, key: str) -> DataFrame:
+    """Let every row of already summed-up ``groups`` feed its own group and a
+    total (``is_total``, with a NULL key).
+
+    One more row, NULL in all numbers, keeps the total alive when there are no
+    groups at all."""
+    kind = groups.schema[key].dataType
+    others = [c for c in groups.columns if c != key]
+    both = F.array(F.struct(F.col(key).alias(key), F.lit(False).alias("is_total")),
+                   F.struct(F.lit(None).cast(kind).alias(key), F.lit(True).alias("is_total")))
+    seed = groups.sparkSession.range(1).select(F.lit(True).alias("is_total"))
+    return groups.select(F.inline(both), *others).unionByName(seed, allowMissingColumns=True)
+
+
+def total_of(count: str) -> Column:
+    """Sum of a count column, 0 when there is nothing to sum (aggregate)."""
+    return F.coalesce(F.sum(count), F.lit(0)).alias(count)
 
 
 def with_grand_total(fact: DataFrame, key: str = "city_name") -> DataFrame:
     """Per-key counts plus a total row that exists even for empty input."""
-    grouped = (fact.groupingSets([[key], []], key)
-               .agg(F.grouping(key).cast("boolean").alias("is_total"),
-                    F.count(F.lit(1)).alias("vacancies"),
-                    F.count("salary_from_rub").alias("with_salary")))
-    return ensure_total_row(grouped, {"vacancies": 0, "with_salary": 0})
-
-
-def ensure_total_row(grouped: DataFrame, zeros: dict) -> DataFrame:
-    """Keep the group rows and add a zero total row when none was produced.
-
-    Grouping sets over an empty input return no rows at all; a one-row seed
-    left-joined to the total restores it."""
-    spark = grouped.sparkSession
-    seed = spark.range(1).select(F.lit(True).alias("is_total"))
-    totals = grouped.where(F.col("is_total"))
-    filled = seed.join(totals, "is_total", "left")
-    for col, zero in zeros.items():
-        filled = filled.withColumn(col, F.coalesce(F.col(col), F.lit(zero)))
-    return grouped.where(~F.col("is_total")).unionByName(filled.select(*grouped.columns))
+    groups = fact.groupBy(key).agg(F.count(F.lit(1)).alias("vacancies"),
+                                   F.count("salary_from_rub").alias("with_salary"))
+    return with_total(groups, key).groupBy(key, "is_total").agg(total_of("vacancies"), total_of("with_salary"))
+
+
+# ---- pay profiles: one pass over the fact for counts, means and medians -----
+
+def pay_profile(rows: DataFrame, keys: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Rows summed up per group of ``keys`` and base salary in cents, written once.
+
+    Every number of a mart but distinct counts can be drawn from this small
+    table, the exact median included."""
+    low, high = F.col("salary_from_rub"), F.col("salary_to_rub")
+    both = low.isNotNull() & high.isNotNull()
+    return checkpointed(rows.groupBy(*keys, cents(base_salary(rows)).alias("_c")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(low).alias("low_sum"), F.count(low).alias("low_n"),
+        F.sum(high).alias("high_sum"), F.count(high).alias("high_n"),
+        F.sum(F.when(both, low + high)).alias("both_sum"), (F.count_if(both) * 2).alias("both_n"),
+        F.min(low).alias("lowest"), F.max(high).alias("highest"), *bucket_counts_columns(rules)))
+
+
+def profile_mean(side: str) -> Column:
+    """Mean of one side of a pay profile, rounded once to cents (aggregate)."""
+    return from_cents(rounded_quotient(F.sum(f"{side}_sum") * 100, F.sum(f"{side}_n")))

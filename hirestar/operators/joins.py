@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from hirestar.session import new_run_dir
 
+
 def keys_present(large: DataFrame, small_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct ``keys`` of ``large`` that also occur in ``small_keys``.
 

@@ -1,8 +1,9 @@
 """The three daily marts: pay and demand per skill, per company and per city.
 
-Each mart is one lazy plan over the conformed fact (names in place of
-dimension ids) and the skill links; ``stat_date`` is the date of the run's
-``as_of``.
+The marts are drawn from the conformed fact (names in place of dimension ids)
+and the skill links.  Those with medians first write a pay profile, a small
+table of counts and sums per group and amount, and take everything from it.
+``stat_date`` is the date of the run's ``as_of``.
 """
 
 from __future__ import annotations
@@ -15,8 +16,7 @@ from pyspark.sql import functions as F
 from hirestar.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from hirestar.functions.time import date_lit
 from hirestar.operators.aggregates import (
-    base_salary, bucket_counts_columns, ensure_total_row, exact_mean, exact_median,
-    midpoint_mean, null_safe_join,
+    median_of_counts, midpoint_mean, null_safe_join, pay_profile, profile_mean, total_of, with_total,
 )
 from hirestar.operators.bridge import star_join
 from hirestar.operators.conform import active_recent
@@ -31,21 +31,22 @@ MARKET_DYNAMICS_COLUMNS = (
     "stat_date", "city_name", "is_total", "total_vacancies", "active_companies", "avg_salary",
     "median_salary", "remote_vacancies", "office_vacancies", "junior_vacancies",
     "middle_vacancies", "senior_vacancies")
+BUCKETS = ("junior", "middle", "senior", "remote", "office")
 
 
 def skills_stats(fact: DataFrame, links: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                  rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per skill and city: counts, mean, median and range of rouble salaries."""
-    rows = star_join(fact, links)
     keys = ["skill_name", "city_name"]
-    agg = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("vacancy_count"),
-        exact_mean(F.col("salary_from_rub")).alias("avg_salary_from"),
-        exact_mean(F.col("salary_to_rub")).alias("avg_salary_to"),
-        F.min("salary_from_rub").alias("min_salary"),
-        F.max("salary_to_rub").alias("max_salary"),
-        *bucket_counts_columns(rules, "_count"))
-    med = exact_median(rows, keys, base_salary(rows)).drop("n")
+    profile = pay_profile(star_join(fact, links), keys, rules)
+    agg = profile.groupBy(*keys).agg(
+        F.sum("_rows").alias("vacancy_count"),
+        profile_mean("low").alias("avg_salary_from"),
+        profile_mean("high").alias("avg_salary_to"),
+        F.min("lowest").alias("min_salary"),
+        F.max("highest").alias("max_salary"),
+        *(F.sum(c).alias(f"{c}_count") for c in BUCKETS))
+    med = median_of_counts(profile, keys).drop("n")
     out = null_safe_join(agg, med, keys, "left")
     return out.select(
         date_lit(as_of.date()).alias("stat_date"), "skill_name",
@@ -69,29 +70,23 @@ def company_stats(fact: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
 
 def market_dynamics(fact: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                     rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per city and overall.  Each row feeds its city group and the total group,
-    the way grouping sets expand input; the total exists even with no facts."""
+    """Per city and overall; the total exists even with no facts.
+
+    Cities are summed up first, and the total is drawn from their sums.  Only the
+    distinct companies need a second look at the fact, at two of its columns."""
     active = fact.where(F.col("is_active"))
-    rows = active.withColumn("_g", F.explode(F.array(
-        F.struct(F.col("city_name").alias("city_key"), F.lit(False).alias("is_total")),
-        F.struct(F.lit(None).cast("string").alias("city_key"), F.lit(True).alias("is_total")))))
-    rows = rows.select("*", "_g.city_key", "_g.is_total").drop("_g")
-    keys = ["city_key", "is_total"]
-    senior = bucket_counts_columns(rules, "_vacancies")
-    agg = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_vacancies"),
-        F.count_distinct("company_name").alias("active_companies"),
-        midpoint_mean(F.col("salary_from_rub"), F.col("salary_to_rub")).alias("avg_salary"),
-        *senior)
-    med = exact_median(rows, keys, base_salary(rows)).drop("n")
-    out = null_safe_join(agg, med, keys, "left").withColumnRenamed("median", "median_salary")
-    out = ensure_total_row(out, {
-        "total_vacancies": 0, "active_companies": 0, "remote_vacancies": 0,
-        "office_vacancies": 0, "junior_vacancies": 0, "middle_vacancies": 0,
-        "senior_vacancies": 0, "city_key": None})
+    keys = ["city_name", "is_total"]
+    profile = with_total(pay_profile(active, ["city_name"], rules), "city_name")
+    agg = profile.groupBy(*keys).agg(
+        total_of("_rows").alias("total_vacancies"),
+        profile_mean("both").alias("avg_salary"),
+        *(total_of(c).alias(f"{c}_vacancies") for c in BUCKETS))
+    companies = (with_total(active.select("city_name", "company_name").distinct(), "city_name")
+                 .groupBy(*keys).agg(F.count_distinct("company_name").alias("active_companies")))
+    out = null_safe_join(null_safe_join(agg, companies, keys), median_of_counts(profile, keys).drop("n"), keys)
     return out.select(
         date_lit(as_of.date()).alias("stat_date"),
-        F.coalesce("city_key", F.lit(rules.all_cities_label)).alias("city_name"),
-        "is_total", "total_vacancies", "active_companies", "avg_salary", "median_salary",
-        F.col("remote_vacancies"), F.col("office_vacancies"), F.col("junior_vacancies"),
-        F.col("middle_vacancies"), F.col("senior_vacancies"))
+        F.coalesce("city_name", F.lit(rules.all_cities_label)).alias("city_name"),
+        "is_total", "total_vacancies", "active_companies", "avg_salary",
+        F.col("median").alias("median_salary"), "remote_vacancies", "office_vacancies",
+        "junior_vacancies", "middle_vacancies", "senior_vacancies")

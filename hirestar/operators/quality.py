@@ -25,12 +25,12 @@ def _longer(col: str, limit: int) -> Column:
     return F.coalesce(F.length(col) > limit, F.lit(False))
 
 
-def _row_reasons(rules: Rules, key_count: Column) -> Column:
+def _row_reasons(rules: Rules) -> Column:
+    """The rules a document breaks by itself, sorted by name."""
     int_id = F.col("int_id")
     amounts_over = F.col("amount_overflow")
     checks = [
         ("bad_id", F.col("has_id") & int_id.isNull()),
-        ("duplicate_key", int_id.isNotNull() & (key_count > 1)),
         ("no_title", int_id.isNotNull() & F.col("title").isNull()),
         ("long_company", _longer("company_name", rules.max_company_len)),
         ("long_industry", _longer("industry", rules.max_industry_len)),
@@ -49,16 +49,23 @@ def _row_reasons(rules: Rules, key_count: Column) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
 
 
+def _or_repeated(repeated: Column) -> Column:
+    """``reasons``, with the repeated key among them where there is one."""
+    return F.when(repeated, F.array_sort(F.array_append("reasons", F.lit("duplicate_key")))).otherwise(F.col("reasons"))
+
+
 def with_reasons(fields: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``reasons``: the sorted rule names each document breaks.
 
     Repeated integer keys are counted with a window on (id, source); documents
     without an integer id are spread by their staging key so they never pile
-    into one partition.  This is one shuffle of the fields; for fields already
-    written to storage, ``with_reasons_stored`` avoids moving them at all."""
+    into one partition.  All other rules are tested before that shuffle, so
+    texts only cross it when the result needs them; for fields already written
+    to storage, ``with_reasons_stored`` avoids moving them at all."""
     spread = F.when(F.col("int_id").isNull(), F.xxhash64("vacancy_id", "source"))
     key_count = F.count(F.lit(1)).over(Window.partitionBy("int_id", "source", spread))
-    return fields.withColumn("reasons", _row_reasons(rules, key_count))
+    return (fields.withColumn("reasons", _row_reasons(rules)).withColumn("_keys", key_count)
+            .withColumn("reasons", _or_repeated(F.col("int_id").isNotNull() & (F.col("_keys") > 1))).drop("_keys"))
 
 
 def repeated_keys(fields: DataFrame) -> DataFrame:
@@ -75,10 +82,8 @@ def with_reasons_stored(fields: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     a handful, which adaptive execution sends to the documents where they are
     read."""
     dups = repeated_keys(fields).withColumn("_dup", F.lit(True))
-    flagged = fields.join(dups, ["int_id", "source"], "left")
-    key_count = F.when(F.col("_dup"), F.lit(2)).otherwise(F.lit(1))
-    return (flagged.withColumn("reasons", _row_reasons(rules, key_count))
-            .drop("_dup").select(*fields.columns, "reasons"))
+    flagged = fields.withColumn("reasons", _row_reasons(rules)).join(dups, ["int_id", "source"], "left")
+    return flagged.withColumn("reasons", _or_repeated(F.col("_dup"))).select(*fields.columns, "reasons")
 
 
 def checked_documents(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirestar.operators.aggregates import base_salary, exact_median, null_safe_join
+from hirestar.operators.aggregates import base_salary, median_of_counts, null_safe_join, value_counts
 
 # Upper edges (exclusive) of the monthly rouble pay bands, with their labels;
 # the last label is open-ended.
@@ -50,7 +50,8 @@ def weekly_skill_demand(rows: DataFrame) -> DataFrame:
     dated = (rows.where(F.col("published_at").isNotNull())
              .withColumn("week", F.to_date(F.date_trunc("week", F.col("published_at")))))
     keys = ["skill_name", "week"]
-    counts = dated.groupBy(*keys).agg(F.count(F.lit(1)).alias("postings"))
-    med = exact_median(dated, keys, base_salary(dated)).drop("n")
+    amounts = value_counts(dated, keys, base_salary(dated))
+    counts = amounts.groupBy(*keys).agg(F.sum("_rows").alias("postings"))
+    med = median_of_counts(amounts, keys).drop("n")
     out = null_safe_join(counts, med, keys, "left")
     return out.select("skill_name", "week", "postings", F.col("median").alias("median_salary"))

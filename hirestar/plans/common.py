@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirestar.operators.joins import checkpointed
 from hirestar.operators.quality import checked_documents
 from hirestar.plans.warehouse import Warehouse
 from hirestar.session import new_run_dir, prepare
@@ -27,6 +28,11 @@ def checked(spark: SparkSession, root: str, rules=None) -> DataFrame:
     return checked_documents(staged) if rules is None else checked_documents(staged, rules)
 
 
+def checked_once(spark: SparkSession, root: str) -> DataFrame:
+    """``checked``, written once for jobs that read it several times."""
+    return checkpointed(checked(spark, root))
+
+
 def open_warehouse(spark: SparkSession, root: str, name: str, with_known: bool = True,
                    staged: bool = True) -> Warehouse:
     """A fresh warehouse under the shared folder, seeded from the input tables

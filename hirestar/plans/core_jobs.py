@@ -19,7 +19,7 @@ from hirestar.operators.bridge import name_links, rebuild_bridge as _rebuild_bri
 from hirestar.operators.bridge import star_join as _star_join
 from hirestar.operators.conform import conform_vacancies
 from hirestar.plans import pipeline
-from hirestar.plans.common import checked, inputs, open_warehouse
+from hirestar.plans.common import checked, checked_once, inputs, open_warehouse
 from hirestar.schemas import VACANCY_SKILLS
 
 
@@ -49,7 +49,7 @@ def assign_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Company and city ids of every fact row, by exact name."""
-    docs = checked(spark, root)
+    docs = checked_once(spark, root)
     companies = dimensions.grow_companies(docs, inputs(spark, root, "known_companies"))
     cities = dimensions.grow_cities(docs, inputs(spark, root, "known_cities"))
     return dimensions.lookup_dimensions(conform_vacancies(docs), companies, cities)
@@ -63,19 +63,19 @@ def _links(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
 
 def rebuild_bridge(spark: SparkSession, root: str) -> DataFrame:
     """Vacancy-skill links rebuilt from all of staging, shown by skill name."""
-    return _links(spark, root, checked(spark, root))
+    return _links(spark, root, checked_once(spark, root))
 
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
     """Active facts joined to their skill links, with their city."""
-    docs = checked(spark, root)
+    docs = checked_once(spark, root)
     rows = _star_join(conform_vacancies(docs), _links(spark, root, docs))
     return rows.select("vacancy_id", "source", "skill_name", "city_name")
 
 
 def approx_distinct_companies_by_skill(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct hiring companies per skill (HyperLogLog++)."""
-    docs = checked(spark, root)
+    docs = checked_once(spark, root)
     rows = _star_join(conform_vacancies(docs), _links(spark, root, docs))
     return rows.groupBy("skill_name").agg(
         F.approx_count_distinct("company_name", 0.01).alias("approx_companies"))
@@ -162,5 +162,5 @@ def run_daily(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF
 
 def weekly_skill_demand(spark: SparkSession, root: str) -> DataFrame:
     """Postings and exact median rouble pay per skill and publication week."""
-    docs = checked(spark, root)
+    docs = checked_once(spark, root)
     return trends.weekly_skill_demand(_star_join(conform_vacancies(docs), _links(spark, root, docs)))

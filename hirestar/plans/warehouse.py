@@ -237,10 +237,10 @@ class Warehouse:
 
 
 def sorted_layout(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Serving rows grouped by (stat_month, stat_date), each file sorted by
-    stat_date and then the table's names."""
+    """Serving rows in ranges of stat_month, stat_date and the table's names,
+    each file sorted by them.  A large day is written by several tasks."""
     laid = rows.withColumn("stat_month", month_id(F.col("stat_date")))
     # Leading with the partition columns makes this ordering satisfy the
     # partitioned writer, which would otherwise re-sort by them alone.
-    return (laid.repartition("stat_month", "stat_date")
-            .sortWithinPartitions("stat_month", "stat_date", *names))
+    order = ["stat_month", "stat_date", *(n for n in names if n != "stat_date")]
+    return laid.repartitionByRange(*order).sortWithinPartitions(*order)
