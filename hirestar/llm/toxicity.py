@@ -19,7 +19,6 @@ an empty result.
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -29,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirestar.llm.near_duplicates import shingles
 from hirestar.llm.tables import documents, learning_fold, saved
 
 LABELLED_ROWS = 30_000
@@ -191,40 +191,47 @@ def likelihood_ratio(bad: int, n: int, rate: float) -> float:
     return bad * log(bad / n / rate) + (clean * log(clean / n / (1 - rate)) if clean else 0.0)
 
 
-def covering(counts: dict[str, tuple[int, int]], toxic: list[list[str]], rate: float) -> dict[str, float]:
-    """Pick features that explain the toxic documents, strongest first.
+def origins(batches: Iterator[pa.RecordBatch], wanted: frozenset[str]) -> Iterator[pa.RecordBatch]:
+    """Each wanted feature of a text with the least hash of the text's shingles,
+    which near copies mostly share."""
+    for batch in batches:
+        found: list[str] = []
+        origin: list[int] = []
+        for text in batch.column("text").to_pylist():
+            own = wanted.intersection(f for w in set(_WORD.findall((text or "").lower())) for f in features(w))
+            if own:
+                found += own
+                origin += [int(shingles(text.encode()).view("int64")[0])] * len(own)
+        yield pa.RecordBatch.from_pydict({"feature": pa.array(found, pa.string()), "origin": pa.array(origin, pa.int64())})
+
+
+def telling(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
+    """Share of toxic documents among those with each feature.
 
-    A document counts for the first feature picked that it has, and no longer
-    for others.  Words that merely stand beside toxic ones, as in the copies of a
-    toxic document, are left without support.  The value of a feature is the share
-    of toxic documents among those that have it.
+    A beginning is left out if it owes its support to a longer one, as ``pros*``
+    does to an insult among many plain words: what it has besides is mostly clean.
     """
-    holders: dict[str, set[int]] = {}
-    for i, own in enumerate(toxic):
-        for f in own:
-            holders.setdefault(f, set()).add(i)
-    waiting = [(-likelihood_ratio(len(docs), len(docs) + counts[f][0] - counts[f][1], rate), f)
-               for f, docs in holders.items()]
-    heapq.heapify(waiting)
-    explained: set[int] = set()
+    longer: dict[str, tuple[int, int]] = {}
     out = {}
-    while waiting:
-        old, f = heapq.heappop(waiting)
-        left = len(holders[f] - explained)
-        now = likelihood_ratio(left, left + counts[f][0] - counts[f][1], rate)
-        if now < LEAST_EVIDENCE:
-            continue
-        if now < -old:
-            heapq.heappush(waiting, (-now, f))
-            continue
+    for f in sorted(counts, key=lambda f: (-len(f.rstrip("*")), f.endswith("*"))):
         n, bad = counts[f]
-        out[f] = (bad + 0.5) / (n + 1)
-        explained |= holders[f]
+        other_bad, other_n = longer.get(f, (0, 0))
+        if n == other_n or 2 * (bad - other_bad) >= n - other_n:
+            out[f] = (bad + 0.5) / (n + 1)
+            for shorter in features(f.rstrip("*"))[1:]:
+                if shorter != f:
+                    longer[shorter] = max(longer.get(shorter, (0, 0)), (bad, n))
     return out
 
 
 def learn_evidence(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
-    """The features that tell toxic documents, and how surely."""
+    """The features that tell toxic documents, and how surely: the share of toxic
+    documents among those that have the feature.
+
+    Copies of a toxic document repeat all its words, which says nothing about them.
+    So a feature's support is scaled from documents down to independent ones: the
+    number of equally common origins that would have the entropy of those it has.
+    """
     judged = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     total = judged.count()
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
@@ -241,16 +248,12 @@ def learn_evidence(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
               .groupBy("feature").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
               .where((F.col("bad") >= least) & (F.col("bad") > rate * F.col("n"))).collect()
               if likelihood_ratio(r["bad"], r["n"], rate) >= LEAST_EVIDENCE}
-    shared = docs.sparkSession.sparkContext.broadcast(frozenset(counts))
-
-    def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = [sorted({f for w in set(_WORD.findall((t or "").lower())) for f in features(w)} & shared.value)
-                   for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_pydict({"features": pa.array(own, pa.list_(pa.string()))})
-
-    toxic = rows.where("toxic = 1").mapInArrow(present, "features array<string>").collect()
-    return covering(counts, [r["features"] for r in toxic], rate)
+    wanted = frozenset(counts)
+    mixed = (rows.where("toxic = 1").mapInArrow(lambda b: origins(b, wanted), "feature string, origin long")
+             .groupBy("feature", "origin").agg(F.count("*").cast("double").alias("n"))
+             .groupBy("feature").agg(F.exp(-F.sum(F.col("n") * F.ln("n")) / F.sum("n")).alias("independent")))
+    return telling({f: counts[f] for f, independent in mixed.collect()
+                    if independent * likelihood_ratio(counts[f][1], counts[f][0], rate) >= LEAST_EVIDENCE})
 
 
 def toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, text: Column) -> Column:

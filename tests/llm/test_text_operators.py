@@ -235,6 +235,21 @@ def test_disguised_words_are_restored(spark, tmp_path):
     assert [r.s >= 0.5 for r in sorted(scores.collect())] == [True] * 5 + [False] * 4
 
 
+def test_beginnings_need_support_of_their_own():
+    # Invented: "grumbol" is an insult, "grumpa" and the like are plain words.
+    counts = {"grumbol": (40, 40), "grumbo*": (40, 40), "grumb*": (41, 40), "grum*": (80, 41), "snar*": (30, 28)}
+    assert set(toxicity.telling(counts)) == {"grumbol", "grumbo*", "snar*"}
+
+
+def test_copies_of_a_toxic_text_teach_only_once(spark):
+    rng = random.Random(12)
+    copied = prose(rng, 60, ("zu", "xi", "qo")) + " grumbol"
+    texts = [copied + f" {prose(rng, 1)}" for _ in range(60)]
+    texts += [f"{prose(rng, 30)} grumbol {prose(rng, 5)}" for _ in range(40)] + [prose(rng, 35) for _ in range(400)]
+    known = spark.createDataFrame([(i, int(i < 100)) for i in range(500)], "doc_id long, toxic int")
+    assert {f for f in toxicity.learn_evidence(docs(spark, texts), known) if not f.endswith("*")} == {"grumbol"}
+
+
 def test_empty_tables(spark, tmp_path):
     folder = stored(tmp_path, spark, documents=docs(spark, []),
                     benchmark=spark.createDataFrame([], "item_id string, text string"),
