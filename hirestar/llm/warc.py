@@ -11,7 +11,7 @@ Files are written under temporary names and renamed once the manifest of the
 whole run is stored, so archives with final names are always complete.
 
 Nulls and odd rows: a null page has an empty payload, a null address an empty
-target.  Pages without an id come first and are told apart by their position.
+target.  Pages without an id come first and are told apart by their payload.
 Rows that repeat an id and a payload are revisits of the first of them.  An empty
 table gives no archives and an empty result.
 """
@@ -45,23 +45,25 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def name(page: int | None, position: int) -> str:
-    return f"<urn:page:{'' if page is None else page}:{position}>"
+def name(page: int | None, payload_digest: str, repeat: int) -> str:
+    """Record id of the ``repeat``-th row, from 0, of a page with this payload."""
+    return f"<urn:page:{'' if page is None else page}:{payload_digest}:{repeat}>"
 
 
-def record(page: int | None, position: int, url: str, payload: bytes, refers_to: int | None, revisit: bool,
+def record(page: int | None, repeat: int, url: str, payload: bytes, refers_to: int | None, revisit: bool,
            date: str) -> bytes:
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http if revisit else http + payload
+    own = digest(payload)
     headers = {
-        "WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": name(page, position),
+        "WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": name(page, own, repeat),
         "WARC-Date": date, "WARC-Target-URI": "".join(url.split()),
         "Content-Type": "application/http; msgtype=response",
-        "WARC-Payload-Digest": f"sha1:{digest(payload)}", "WARC-Block-Digest": f"sha1:{digest(block)}",
+        "WARC-Payload-Digest": f"sha1:{own}", "WARC-Block-Digest": f"sha1:{digest(block)}",
     }
     if revisit:
-        headers |= {"WARC-Profile": PROFILE, "WARC-Refers-To": name(refers_to, 0)}
+        headers |= {"WARC-Profile": PROFILE, "WARC-Refers-To": name(refers_to, own, 0)}
     headers["Content-Length"] = str(len(block))
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers.items()) + "\r\n"
     return head.encode() + block + b"\r\n\r\n"
@@ -116,31 +118,24 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
         F.col("first.page_id").alias("refers_to")).distinct()
     sorted_rows = (rows.withColumns({"sha1": F.lit(None).cast("string"), "refers_to": F.lit(None).cast("long")})
                    .unionByName(notes).repartitionByRange("page_id")
-                   .sortWithinPartitions("page_id", F.col("sha1").desc_nulls_last(), "url", "payload"))
+                   .sortWithinPartitions("page_id", F.col("sha1").desc_nulls_last(), "payload", "url"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = RollingFile(folder, TaskContext.get().partitionId(), file_bytes)
-        current, position, first = object(), 0, {}
+        current, latest, repeat, first = object(), None, 0, {}
         for batch in batches:
             for page, url, payload, sha1, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if page != current:
-                    current, position, first = page, 0, {}
+                    current, latest, first = page, None, {}
                 if sha1 is not None:
                     first[sha1] = refers_to
                     continue
-                revisit, target = False, None
-                if first:
-                    own = hashlib.sha1(payload).hexdigest()
-                    if own in first:
-                        target = first[own]
-                        revisit = target != page
-                        if not revisit:
-                            # Further rows of this id with this payload revisit the first.
-                            first[own] = page
-                            revisit = (own, "written") in first
-                            first[own, "written"] = page
-                files.add(record(page, position, url, payload, target, revisit, date))
-                position += 1
+                # Rows of a page with equal payloads follow each other.
+                repeat = repeat + 1 if payload == latest else 0
+                latest = payload
+                own = hashlib.sha1(payload).hexdigest() if first else None
+                revisit = own in first and (first[own] != page or repeat > 0)
+                files.add(record(page, repeat, url, payload, first.get(own), revisit, date))
         files.close()
         if files.done:
             yield pa.RecordBatch.from_arrays(

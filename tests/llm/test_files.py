@@ -2,10 +2,12 @@
 
 import base64
 import hashlib
+import io
 
 import numpy as np
 
 from hirestar.llm import token_shards, warc
+from hirestar.llm.storage import located
 from hirestar.llm.tokens import tokenizer_path
 from hirestar.session import new_run_dir
 
@@ -33,6 +35,26 @@ def test_archives_round_trip(spark):
         spark.createDataFrame([], "page_id long, url string, html string"), new_run_dir(spark, "archives"))).count() == 0
 
 
+def test_revisits_name_an_existing_response(spark):
+    # Page 1 has two payloads, and other pages share the one that sorts last.
+    pages = [(1, "u", "a"), (1, "u", "z"), (2, "u", "z"), (3, "u", "z"), (1, "v", "z")]
+    manifest = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"),
+                                   new_run_dir(spark, "archives"))
+    found = []
+    for row in manifest.collect():
+        system, path = located(row.path)
+        with system.open_input_stream(path, compression="gzip") as f:
+            found += [h for h, _ in warc.records(io.BytesIO(f.read()))]
+    names = {h["warc-record-id"]: h for h in found}
+    assert len(names) == len(pages)
+    revisits = [h for h in found if h["warc-type"] == "revisit"]
+    assert len(revisits) == 3
+    for h in revisits:
+        response = names[h["warc-refers-to"]]
+        assert response["warc-type"] == "response"
+        assert response["warc-payload-digest"] == h["warc-payload-digest"]
+
+
 def test_slots_are_a_permutation():
     for n in (1, 2, 3, 17, 1000, 4097):
         own = token_shards.slots(np.arange(n), n, 5)
