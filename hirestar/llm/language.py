@@ -6,9 +6,9 @@ whose profile holds the n-gram: one lookup answers for all languages at once.
 The hits of a text are counted per language, what the filter's false positives
 add is taken off, and the language with the most left wins.
 
-The profiles are learned from a sample of at most about
-``ROWS_PER_LANGUAGE`` labelled rows per language; everything else sees whole
-tables and whole texts.
+The profiles are learned from a sample of about ``TEXTS_PER_LANGUAGE`` different
+labelled texts per language, or all where there are fewer; a text teaches once,
+however many copies it has.  Everything else sees whole tables and whole texts.
 
 Nulls and odd rows: a null text, or one without a letter, is ``und`` with score
 0; so is every text when there is nothing to learn from.  Rows without a label
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from hirestar.llm.tables import documents, learning_fold
 from hirestar.llm.words import utf8
 
-ROWS_PER_LANGUAGE = 2_000
+TEXTS_PER_LANGUAGE = 2_000
 GRAMS_PER_LANGUAGE = 60_000
 GRAM = 5
 HASHES = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
@@ -134,13 +134,17 @@ def profile_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def learn(labelled: DataFrame) -> LanguageFilter:
     """Learn from the columns text and lang of a labelled table."""
-    rows = labelled.where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
+    rows = labelled.where("lang is not null and text is not null").select(
+        "lang", "text", F.xxhash64("text").alias("digest"))
+    sizes = {r["lang"]: r["texts"] for r in (
+        rows.groupBy("lang", "digest").agg(F.count("*").alias("copies"))
+        .groupBy("lang").agg(F.count("*").alias("texts"), F.sum("copies").alias("rows"))
+        .orderBy(F.desc("rows"), "lang").collect())}
     if not sizes:
         return LanguageFilter([], np.zeros((1, 1), np.uint8), np.zeros(0))
-    share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, ROWS_PER_LANGUAGE / n))))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    sample = rows.where(draw < share[F.col("lang")]).select("lang", "text")
+    share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, TEXTS_PER_LANGUAGE / n))))
+    draw = F.pmod("digest", F.lit(1_000_003)) / 1_000_003
+    sample = rows.where(draw < share[F.col("lang")]).select("lang", "text").distinct()
     ranked = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = (sample.mapInArrow(profile_counts, "lang string, gram long, n long")
            .groupBy("lang", "gram").agg(F.sum("n").alias("n")).where("n > 1")

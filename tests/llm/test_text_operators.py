@@ -87,6 +87,18 @@ def test_language_on_held_out_texts(spark, odd_texts):
     assert language.keep_identified(docs(spark, odd_texts)).count() == 0
 
 
+def test_copies_do_not_crowd_out_a_language(spark, monkeypatch):
+    monkeypatch.setattr(language, "TEXTS_PER_LANGUAGE", 40)
+    rng = random.Random(4)
+    kinds = {"aa": ("ba", "do", "ke"), "bb": ("tri", "plo", "nes")}
+    texts = {k: [prose(rng, 30, own) for _ in range(40)] for k, own in kinds.items()}
+    rows = texts["aa"] + texts["bb"] + ["xu xu"] * 4_000
+    table = docs(spark, rows, {i: "aa" if i < 40 else "bb" for i in range(len(rows))})
+    model = language.learn(table)
+    found = table.where("doc_id < 80").select("lang", language.identified(spark, model, F.col("text")).alias("f"))
+    assert all(r.f.lang == r.lang and r.f.score > 0.9 for r in found.collect())
+
+
 def test_benchmark_windows_by_brute_force(spark, odd_texts, tmp_path, monkeypatch):
     monkeypatch.setattr(decontaminate, "WINDOWS_PER_BLOCK", 7)
     long = odd_texts[10].split()
