@@ -10,6 +10,10 @@ The profiles are learned from a sample of about ``TEXTS_PER_LANGUAGE`` different
 labelled texts per language, or all where there are fewer; a text teaches once,
 however many copies it has.  Everything else sees whole tables and whole texts.
 
+A language with under ``FEW_TEXTS`` different labelled texts has a thin profile that
+knows only part of its n-grams.  A low score then says little, so a text is taken
+for unknown only if such a language does not come near the best one either.
+
 Nulls and odd rows: a null text, or one without a letter, is ``und`` with score
 0; so is every text when there is nothing to learn from.  Rows without a label
 are not learned from.  Ties go to the language with more labelled rows.  Repeated
@@ -20,7 +24,7 @@ are carried along untouched.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,12 +37,17 @@ from hirestar.llm.words import utf8
 
 TEXTS_PER_LANGUAGE = 2_000
 GRAMS_PER_LANGUAGE = 60_000
+FEW_TEXTS = 10
 GRAM = 5
+#: The n-gram of blanks alone, which every text ends with and which tells nothing.
+BLANK = int.from_bytes(b" " * GRAM, "little")
 HASHES = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 SLOT_BITS = 20
 CHUNK = 1 << 20
 UNKNOWN = "und"
 MIN_SCORE = 0.3
+#: How near, as a part of the best score, a language with few texts has to come.
+NEAR = 0.5
 
 #: Letters in lower case; digits, marks and white space are all one blank.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
@@ -76,21 +85,24 @@ def pieces(texts: list[bytes]) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]
 @dataclass(frozen=True)
 class LanguageFilter:
     """``masks[w][slot]``: 64 languages a word; ``false``: a language's rate of
-    false positives, from how full its slice of the filter is."""
+    false positives, from how full its slice of the filter is; ``thin``: whether
+    it was learned from few texts."""
 
     languages: list[str]
     masks: np.ndarray
     false: np.ndarray
+    thin: np.ndarray
 
     @classmethod
-    def build(cls, profiles: dict[str, np.ndarray]) -> LanguageFilter:
+    def build(cls, profiles: dict[str, np.ndarray], few: Collection[str] = ()) -> LanguageFilter:
         masks = np.zeros((len(profiles) // 64 + 1, 1 << SLOT_BITS), np.uint64)
         for i, values in enumerate(profiles.values()):
             for slot in slots(values):
                 masks[i // 64][slot] |= np.uint64(1 << i % 64)
         full = [((masks[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean() for i in range(len(profiles))]
         small = len(profiles) <= 8
-        return cls(list(profiles), masks.astype(np.uint8) if small else masks, np.array(full) ** len(HASHES))
+        return cls(list(profiles), masks.astype(np.uint8) if small else masks, np.array(full) ** len(HASHES),
+                   np.array([k in few for k in profiles], bool))
 
     def shares(self, texts: list[bytes]) -> np.ndarray:
         """Per text and language, the share of n-grams that the language has."""
@@ -141,46 +153,52 @@ def learn(labelled: DataFrame) -> LanguageFilter:
         .groupBy("lang").agg(F.count("*").alias("texts"), F.sum("copies").alias("rows"))
         .orderBy(F.desc("rows"), "lang").collect())}
     if not sizes:
-        return LanguageFilter([], np.zeros((1, 1), np.uint8), np.zeros(0))
+        return LanguageFilter([], np.zeros((1, 1), np.uint8), np.zeros(0), np.zeros(0, bool))
     share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, TEXTS_PER_LANGUAGE / n))))
     draw = F.pmod("digest", F.lit(1_000_003)) / 1_000_003
     sample = rows.where(draw < share[F.col("lang")]).select("lang", "text").distinct()
+    few = [k for k, n in sizes.items() if n < FEW_TEXTS]
     ranked = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = (sample.mapInArrow(profile_counts, "lang string, gram long, n long")
-           .groupBy("lang", "gram").agg(F.sum("n").alias("n")).where("n > 1")
+           .groupBy("lang", "gram").agg(F.sum("n").alias("n")).where(F.when(F.col("lang").isin(few), F.col("gram") != BLANK).otherwise(F.col("n") > 1))
            .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= GRAMS_PER_LANGUAGE)
            .groupBy("lang").agg(F.collect_list("gram").alias("grams")).collect())
     found = {r["lang"]: np.array(r["grams"], np.uint64) for r in top}
-    return LanguageFilter.build({k: found[k] for k in sizes if k in found})
+    return LanguageFilter.build({k: found[k] for k in sizes if k in found}, few)
 
 
 def identified(spark: SparkSession, model: LanguageFilter, text: Column) -> Column:
-    """A struct of ``lang`` and ``score`` for a text column."""
+    """A struct of ``lang``, ``score`` and ``known`` for a text column; ``known`` is
+    false for texts without letters and those in none of the model's languages."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, known boolean")
     def identify(texts: pa.Array) -> pa.Array:
         own = shared.value
         shares = own.shares(utf8(texts))
         best = shares.argmax(axis=1)
+        score = shares[np.arange(len(best)), best]
+        near = (own.thin & (shares > 0) & (shares >= NEAR * score[:, None])).any(axis=1)
         return pa.StructArray.from_arrays(
-            [pa.array([own.languages[i] for i in best], pa.string()),
-             pa.array(shares[np.arange(len(best)), best], pa.float64())], ["lang", "score"])
+            [pa.array([own.languages[i] for i in best], pa.string()), pa.array(score, pa.float64()),
+             pa.array((score >= MIN_SCORE) | near)], ["lang", "score", "known"])
 
-    none = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    readable = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    none = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"),
+                    (F.lit(False) if model.languages else readable).alias("known"))
     if not model.languages:
         return none
-    readable = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     return F.when(readable, identify.asNondeterministic()(text)).otherwise(none)
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """Rows whose text is in a language that the table's labels teach: those
-    without letters and those with few known n-grams go."""
+    without letters and those with few known n-grams go.  Without any label to
+    learn from, all texts with letters stay."""
     model = learn(docs)
     judged = docs.select(F.struct(*docs.columns).alias("row")).withColumn(
         "found", identified(docs.sparkSession, model, F.col("row.text")))
-    return judged.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= MIN_SCORE)).select("row.*")
+    return judged.where("found.known").select("row.*")
 
 
 def language_report(spark: SparkSession, folder: str) -> DataFrame:

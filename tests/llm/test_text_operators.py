@@ -84,7 +84,8 @@ def test_language_on_held_out_texts(spark, odd_texts):
     odd = docs(spark, odd_texts).select("doc_id", language.identified(spark, model, F.col("text")).alias("f")).collect()
     assert {r.doc_id for r in odd if r.f.lang == "und"} == {0, 1, 2, 4}
     assert language.keep_identified(table).count() == len(texts)
-    assert language.keep_identified(docs(spark, odd_texts)).count() == 0
+    unlabelled = language.keep_identified(docs(spark, odd_texts)).collect()
+    assert sorted(r.doc_id for r in unlabelled) == sorted(set(range(len(odd_texts))) - {0, 1, 2, 4})
 
 
 def test_copies_do_not_crowd_out_a_language(spark, monkeypatch):
@@ -99,6 +100,14 @@ def test_copies_do_not_crowd_out_a_language(spark, monkeypatch):
     assert all(r.f.lang == r.lang and r.f.score > 0.9 for r in found.collect())
 
 
+def test_a_language_with_one_label_keeps_its_texts(spark):
+    rng = random.Random(6)
+    common = [prose(rng, 30, ("ba", "do", "ke")) for _ in range(40)]
+    rare = [prose(rng, 30, ("tri", "plo", "nes", "vag", "hum", "cif")) for _ in range(40)]
+    table = docs(spark, [*common, *rare, "漢字 " * 30], dict.fromkeys(range(40), "aa") | {40: "bb"})
+    assert sorted(r.doc_id for r in language.keep_identified(table).collect()) == list(range(80))
+
+
 def test_benchmark_windows_by_brute_force(spark, odd_texts, tmp_path, monkeypatch):
     monkeypatch.setattr(decontaminate, "WINDOWS_PER_BLOCK", 7)
     long = odd_texts[10].split()
