@@ -42,7 +42,7 @@ def ingest_feed(wh: Warehouse, feed: DataFrame, as_of: dt.datetime = DEFAULT_AS_
     """Stage the landed feed; returns the appended rows.
 
     Lines are parsed once into a written table of the run.  Rejected lines go
-    to quarantine with file, line and reason; a per source, day and search
+    to quarantine with file, line, digest and reason; a per source, day and search
     report counts lines read, skipped, rejected and staged.  Replaying the
     same files stages nothing."""
     prepared_path = wh.work_path("feed")
@@ -51,8 +51,8 @@ def ingest_feed(wh: Warehouse, feed: DataFrame, as_of: dt.datetime = DEFAULT_AS_
     candidates = prepared.where(F.col("error").isNull())
     written = wh.append_staging(stage_new(candidates, wh.staging(), FEED_ORDER, as_of))
     run_all([
-        lambda: wh.quarantine("landing", keys=("file_path", "line_no"), rows=prepared.where(F.col("error").isNotNull()).select(
-            "file_path", "line_no", "source", "ds", "search", F.col("error").alias("reason"),
+        lambda: wh.quarantine("landing", keys=("file_path", "line_no", "digest"), rows=prepared.where(F.col("error").isNotNull()).select(
+            "file_path", "line_no", "digest", "source", "ds", "search", F.col("error").alias("reason"),
             timestamp_lit(as_of).alias("as_of"))),
         lambda: _report_feed(wh, feed, prepared, written, as_of),
     ])
@@ -60,14 +60,15 @@ def ingest_feed(wh: Warehouse, feed: DataFrame, as_of: dt.datetime = DEFAULT_AS_
 
 
 def prepare_feed(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every non-blank landed line with its error, or its staging key and
-    document (shape A trimmed)."""
-    lines = parse_lines(feed)
+    """Every non-blank landed line with its error and digest, or its staging key
+    and document (shape A trimmed)."""
+    lines = parse_lines(feed, keep=["line"])
     doc = F.when(F.col("source") == "theirstack", trim_document(F.col("_v"), rules)).otherwise(
         F.col("_v"))
     ok = F.col("error").isNull()
     return lines.select(
         "file_path", "line_no", "source", "ds", "search", "error",
+        F.when(~ok, F.sha2("line", 256)).alias("digest"),
         F.when(ok, id_text(F.col("_v"))).alias("vacancy_id"),
         F.when(ok, F.to_json(doc)).alias("raw_json"))
 
@@ -95,9 +96,10 @@ def _report_feed(wh: Warehouse, feed: DataFrame, prepared: DataFrame, written: D
 
 def ingest_sheet(wh: Warehouse, sheet: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Stage spreadsheet rows under ``synthetic_hh``; returns the appended rows."""
-    nested = nest_flat_rows(sheet)
-    wh.quarantine("workbook", keys=("workbook", "row_no"), rows=nested.where(F.col("error").isNotNull()).select(
-        "workbook", "row_no", F.col("error").alias("reason"), timestamp_lit(as_of).alias("as_of")))
+    digest = F.sha2(F.to_json(F.struct(*sorted(sheet.columns))), 256)
+    nested = nest_flat_rows(sheet.withColumn("digest", digest), keep=["digest"])
+    wh.quarantine("workbook", keys=("workbook", "row_no", "digest"), rows=nested.where(F.col("error").isNotNull()).select(
+        "workbook", "row_no", "digest", F.col("error").alias("reason"), timestamp_lit(as_of).alias("as_of")))
     new = stage_new(sheet_candidates(sheet), wh.staging(), SHEET_ORDER, as_of)
     return wh.append_staging(new)
 

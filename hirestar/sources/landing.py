@@ -8,6 +8,7 @@ non-ASCII text, a repeated key keeping its last value) wherever they go.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,18 +21,18 @@ from hirestar.functions.time import timestamp_lit
 LINE_COLUMNS = ("file_path", "line_no", "source", "ds", "search")
 
 
-def parse_lines(feed: DataFrame) -> DataFrame:
+def parse_lines(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Landed lines with ``_v`` (the parsed document) and ``error``.
 
     One leading byte-order mark is dropped; empty and white-space lines give
     no row; invalid JSON is 'malformed' and a JSON value other than an object
-    is 'not_object'."""
+    is 'not_object'.  ``keep`` names extra input columns to carry along."""
     text = strip_bom(F.col("line"))
-    lines = feed.select(*LINE_COLUMNS, text.alias("_text")).where(~is_blank(F.col("_text")))
+    lines = feed.select(*LINE_COLUMNS, *keep, text.alias("_text")).where(~is_blank(F.col("_text")))
     v = parse_line(F.col("_text"))
     error = (F.when(v.isNull(), F.lit("malformed"))
              .when(~F.col("_text").rlike(r"^\s*\{"), F.lit("not_object")))
-    return lines.select(*LINE_COLUMNS, v.alias("_v"), error.alias("error"))
+    return lines.select(*LINE_COLUMNS, *keep, v.alias("_v"), error.alias("error"))
 
 
 def read_ndjson(feed: DataFrame) -> DataFrame:

@@ -97,6 +97,15 @@ def test_a_second_daily_run_changes_nothing(spark):
     assert state() == before == (1, 1, 1)
 
 
+def test_other_bad_rows_at_old_positions_are_kept_too(spark):
+    wh = Warehouse.create(spark, new_run_dir(spark, "replaced"))
+    for broken, title in (("{one", "a"), ("{two", "b"), ("{two", "b")):
+        pipeline.ingest_feed(wh, feed(spark, [broken]), AS_OF)
+        row = {"workbook": "w", "row_no": 1, "name": title}
+        pipeline.ingest_sheet(wh, spark.createDataFrame([row], sheet_schema()), AS_OF)
+    assert [spark.read.parquet(f"{wh.root}/quarantine/{kind}").count() for kind in ("landing", "workbook")] == [2, 2]
+
+
 def sheet_schema():
     texts = ", ".join(f"{c} string" for c in CELLS)
     return f"workbook string, row_no int, {texts}, salary_from double, salary_to double"
