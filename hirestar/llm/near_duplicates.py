@@ -12,8 +12,8 @@ or more.  The steps:
 
 Groups of any size are compared in blocks of two parts of at most ``PART``
 nodes.  A task holds one block and returns a row per node, never the pairs.
-Bands miss a pair at exactly the threshold with probability 7e-5, more similar
-ones far more rarely.
+A pair at exactly the threshold is missed with probability 7.7e-5 (7.3e-5 by the
+bands, 0.4e-5 by the comparison in step 2), more similar ones far more rarely.
 
 Nulls and odd rows: a text without words is never linked and is a class of its
 own; texts of under five words have one shingle, all their words.  Repeated rows
@@ -41,7 +41,7 @@ THRESHOLD = 0.8
 SHINGLE = 5
 BANDS, ROWS = 24, 5
 STEP = 24
-TOLERANCE = 1e-4
+TOLERANCE = 1e-6
 PART = 256
 CACHED_WORDS = 500_000
 

@@ -161,6 +161,16 @@ def test_near_duplicates_by_brute_force(spark, tmp_path, monkeypatch):
     assert sorted(r.doc_id for r in left.collect()) == sorted(set(label) | {0, 1})
 
 
+def test_early_comparison_drops_fewer_pairs_than_the_bands():
+    at, values = near_duplicates.THRESHOLD, near_duplicates.BANDS * near_duplicates.ROWS
+    chance = np.array([1.0])  # by number of equal values, of the pairs still compared
+    for seen in range(1, values + 1):
+        chance = np.append(chance * (1 - at), 0) + np.append(0, chance * at)
+        if seen % near_duplicates.STEP == 0:
+            chance[:near_duplicates.fewest_matches(seen)] = 0
+    assert 1 - chance.sum() < (1 - at**near_duplicates.ROWS) ** near_duplicates.BANDS
+
+
 def test_token_counts_equal_the_library():
     from tokenizers import Tokenizer
     path = tokenizer_path("byte_bpe_50k.json")
