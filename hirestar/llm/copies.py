@@ -127,15 +127,16 @@ def linked(sizes: np.ndarray, differing: np.ndarray) -> np.ndarray:
 def compared(groups: DataFrame) -> DataFrame:
     """Compare members with their pivots on whole texts.
 
-    ``groups`` has pivot, part, node and text, where the pivot's own text stands in
-    every part.  Returns pivot, node, whether they are linked, and ``difference``:
-    the size of the node's set and the elements that only one of both sets has."""
+    ``groups`` has pivot, part, node, size (the number of other members) and text,
+    where the pivot's own text stands in every part.  Returns pivot, node, whether they
+    are linked, and ``difference``: the size of the node's set and the elements that only
+    one of both sets has.  A single member needs no further comparison and has none."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, own = None, np.empty(0, np.uint64)
         for batch in batches:
             rows: tuple[list, list, list, list] = ([], [], [], [])
-            for pivot, part, node, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for pivot, part, node, size, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 values = shingle_set(text)
                 if (pivot, part) != key:
                     key, own = (pivot, part), values
@@ -144,14 +145,14 @@ def compared(groups: DataFrame) -> DataFrame:
                 rows[0].append(pivot)
                 rows[1].append(node)
                 rows[2].append(bool(linked(len(own) + len(values), len(difference))))
-                rows[3].append(np.append(np.uint64(len(values)), difference).tobytes())
+                rows[3].append(np.append(np.uint64(len(values)), difference).tobytes() if size > 1 else None)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows[0], pa.binary()), pa.array(rows[1], pa.binary()), pa.array(rows[2], pa.bool_()),
                  pa.array(rows[3], pa.binary())], names=["pivot", "node", "linked", "difference"])
 
     return (groups.repartition("pivot", "part")
             .sortWithinPartitions("pivot", "part", F.col("node") != F.col("pivot"))
-            .select("pivot", "part", "node", "text")
+            .select("pivot", "part", "node", "size", "text")
             .mapInArrow(compare, "pivot binary, node binary, linked boolean, difference binary"))
 
 
@@ -185,14 +186,16 @@ def joined(rows: DataFrame) -> DataFrame:
 
     sizes = members.groupBy("pivot").agg(F.count("*").alias("size"))
     parts = F.ceil(F.col("size") / PART).cast("int")
-    dealt = members.join(sizes, "pivot").select("pivot", F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"), "node")
-    heads = sizes.select("pivot", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.col("pivot").alias("node"))
+    dealt = members.join(sizes, "pivot").select(
+        "pivot", F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"), "node", "size")
+    heads = sizes.select(
+        "pivot", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.col("pivot").alias("node"), "size")
     texts = nodes.select("node", "uid").join(rows.select("uid", F.col("text").cast("binary").alias("text")), "uid")
     stars = saved(compared(dealt.unionByName(heads).join(texts, "node")), "stars")
 
     links = stars.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
     near = components(links)
-    placed = (stars.select("pivot", "node", "difference").join(near, "node", "left")
+    placed = (stars.where("difference is not null").select("pivot", "node", "difference").join(near, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     apart = placed.groupBy("pivot").agg(
         F.count("*").alias("size"), (F.min("component") != F.max("component")).alias("apart")).where("apart")
@@ -205,9 +208,10 @@ def grouped(docs: DataFrame) -> DataFrame:
     """``docs``, which have doc_id and text, with n_shingles, ``component_id`` (the
     smallest id that links lead to) and ``kept``, true for the document of that id."""
     sketches = F.arrow_udf(sketch, "node binary, n_shingles long, bands array<long>").asNondeterministic()
-    rows = saved(docs.select(F.monotonically_increasing_id().alias("uid"), F.struct(*docs.columns).alias("row"), "text")
+    others = [c for c in docs.columns if c not in ("text", "n_shingles", "component_id", "kept")]
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("uid"), F.struct(*others).alias("row"), "text")
                  .withColumn("sketch", sketches("text")), "sketches")
-    found = rows.select("row", "sketch.node", "sketch.n_shingles")
+    found = rows.select("row", "text", "sketch.node", "sketch.n_shingles")
     classes = joined(rows)
     nodes = found.where("node is not null").groupBy("node").agg(F.min("row.doc_id").alias("least")).join(
         classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -215,9 +219,8 @@ def grouped(docs: DataFrame) -> DataFrame:
     least = nodes.groupBy("component").agg(F.min("least").alias("component_id"))
     named = found.where("node is not null").join(nodes.join(least, "component").select("node", "component_id"), "node")
     alone = found.where("node is null").withColumn("component_id", F.col("row.doc_id"))
-    others = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("n_shingles", "component_id", "kept")]
     return named.unionByName(alone).select(
-        *others, "n_shingles", "component_id", F.col("row.doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+        *(F.col(f"row.`{c}`") for c in others), "text", "n_shingles", "component_id", F.col("row.doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def copies_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,7 @@ def test_components_by_brute_force(spark, monkeypatch, part):
                 base = own  # a drift, so that links form chains
     texts += texts[10:14] * 3
     found = copies.grouped(docs(spark, texts))
-    assert found.columns == ["doc_id", "text", "lang", "row", "n_shingles", "component_id", "kept"]
+    assert found.columns == ["doc_id", "lang", "row", "text", "n_shingles", "component_id", "kept"]
     got = {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found.collect()}
     assert got == components_by_hand(texts)
 
