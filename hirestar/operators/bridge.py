@@ -12,11 +12,21 @@ from pyspark.sql import functions as F
 from hirestar.operators.quality import accepted
 
 
+def pooled_skills(facts: DataFrame) -> DataFrame:
+    """Distinct (vacancy_id, skill_name) of fact rows with their documents' ``skills``."""
+    return facts.select("vacancy_id", F.explode("skills").alias("skill_name")).distinct()
+
+
 def skill_links(checked: DataFrame) -> DataFrame:
     """Distinct (vacancy_id, skill_name) of accepted documents with an integer id."""
     docs = accepted(checked).where(F.col("int_id").isNotNull())
-    return (docs.select(F.col("int_id").alias("vacancy_id"), F.explode("skills").alias("skill_name"))
-            .distinct())
+    return pooled_skills(docs.select(F.col("int_id").alias("vacancy_id"), "skills"))
+
+
+def keyed_links(links: DataFrame, skills: DataFrame) -> DataFrame:
+    """Links with the skill's id in place of its name."""
+    skill_ids = skills.groupBy("skill_name").agg(F.min("skill_id").alias("skill_id"))
+    return links.join(skill_ids, "skill_name").select("vacancy_id", "skill_id")
 
 
 def staged_integer_ids(checked: DataFrame) -> DataFrame:
@@ -29,9 +39,8 @@ def rebuild_bridge(existing: DataFrame, checked: DataFrame, skills: DataFrame) -
 
     ``existing`` and the result hold (vacancy_id, skill_id)."""
     kept = existing.join(staged_integer_ids(checked), "vacancy_id", "left_anti")
-    skill_ids = skills.groupBy("skill_name").agg(F.min("skill_id").alias("skill_id"))
-    fresh = skill_links(checked).join(skill_ids, "skill_name").select("vacancy_id", "skill_id")
-    return kept.select("vacancy_id", "skill_id").unionByName(fresh).distinct()
+    # Every id's links are distinct, and no id is on both sides.
+    return kept.select("vacancy_id", "skill_id").unionByName(keyed_links(skill_links(checked), skills))
 
 
 def name_links(bridge: DataFrame, skills: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirestar.config import DEFAULT_AS_OF
@@ -21,9 +22,12 @@ FACT_COLUMNS = (
 )
 
 
-def conform_vacancies(checked: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def conform_vacancies(checked: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                      keep: Sequence[str | Column] = ()) -> DataFrame:
     """Accepted documents with an integer id, as fact rows carrying names.
 
+    ``keep`` names more columns of ``checked`` to carry along.
+
     ``salary_gross`` is false in every row, and every fact is active; the
     audit timestamps are the run's ``as_of``."""
     stamp = timestamp_lit(as_of)
@@ -39,7 +43,7 @@ def conform_vacancies(checked: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) ->
         "experience_level", "employment_type", "schedule", "remote_possible",
         "published_at",
         F.lit(True).alias("is_active"),
-        stamp.alias("created_at"), stamp.alias("updated_at"),
+        stamp.alias("created_at"), stamp.alias("updated_at"), *keep,
     )
 
 

@@ -87,27 +87,39 @@ def new_skills(checked: DataFrame, known: DataFrame) -> DataFrame:
     return _new_names(docs, "skill_name", None, known, "skill_name")
 
 
+def company_rows(checked: DataFrame, known: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One keyed row per company name that is not known yet."""
+    new = assign_keys(new_companies(checked, known), "name", "company_id", known.select("company_id"), "company")
+    return new.select("company_id", "name", "industry", timestamp_lit(as_of).alias("created_at"))
+
+
+def city_rows(checked: DataFrame, known: DataFrame) -> DataFrame:
+    """One keyed row per city name that is not known yet."""
+    new = assign_keys(new_cities(checked, known), "city_name", "city_id", known.select("city_id"), "city")
+    return new.select("city_id", "city_name", "region")
+
+
+def skill_rows(checked: DataFrame, known: DataFrame) -> DataFrame:
+    """One keyed row per skill name that is not known yet."""
+    new = assign_keys(new_skills(checked, known), "skill_name", "skill_id", known.select("skill_id"), "skill")
+    return new.select("skill_id", "skill_name")
+
+
 def grow_companies(checked: DataFrame, known: DataFrame,
                    as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Known companies unchanged plus one keyed row per new name."""
-    new = assign_keys(new_companies(checked, known), "name", "company_id",
-                      known.select("company_id"), "company")
-    new = new.select("company_id", "name", "industry", timestamp_lit(as_of).alias("created_at"))
-    return known.select("company_id", "name", "industry", "created_at").unionByName(new)
+    new = company_rows(checked, known, as_of)
+    return known.select(*new.columns).unionByName(new)
 
 
 def grow_cities(checked: DataFrame, known: DataFrame) -> DataFrame:
-    new = assign_keys(new_cities(checked, known), "city_name", "city_id",
-                      known.select("city_id"), "city")
-    return (known.select("city_id", "city_name", "region")
-            .unionByName(new.select("city_id", "city_name", "region")))
+    new = city_rows(checked, known)
+    return known.select(*new.columns).unionByName(new)
 
 
 def grow_skills(checked: DataFrame, known: DataFrame) -> DataFrame:
-    new = assign_keys(new_skills(checked, known), "skill_name", "skill_id",
-                      known.select("skill_id"), "skill")
-    return (known.select("skill_id", "skill_name")
-            .unionByName(new.select("skill_id", "skill_name")))
+    new = skill_rows(checked, known)
+    return known.select(*new.columns).unionByName(new)
 
 
 def id_by_name(dim: DataFrame, name: str, id_col: str) -> DataFrame:

@@ -12,7 +12,6 @@ from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from hirestar.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from hirestar.functions.time import date_lit, timestamp_lit
@@ -39,11 +38,7 @@ def _at_noon(day: dt.date) -> dt.datetime:
 # ---- replays ------------------------------------------------------------------
 
 def completed_days(wh: Warehouse, job: str) -> set:
-    try:
-        rows = wh.spark.read.parquet(f"{wh.root}/progress/{job}").collect()
-    except AnalysisException:
-        return set()
-    return {r.day for r in rows}
+    return {r.day for r in wh.progress(job).collect()}
 
 
 def mark_completed(wh: Warehouse, job: str, day: dt.date) -> None:

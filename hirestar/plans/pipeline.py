@@ -17,18 +17,18 @@ from hirestar import schemas
 from hirestar.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from hirestar.functions.time import timestamp_lit
 from hirestar.operators import marts as mart_ops
-from hirestar.operators.bridge import name_links, rebuild_bridge
+from hirestar.operators.bridge import keyed_links, name_links, pooled_skills
 from hirestar.operators.conform import conform_vacancies
-from hirestar.operators.dimensions import grow_cities, grow_companies, grow_skills, id_by_name
+from hirestar.operators.dimensions import city_rows, company_rows, id_by_name, skill_rows
 from hirestar.operators.extract import document_fields, parse_staged
 from hirestar.operators.joins import keys_present
-from hirestar.operators.quality import assert_none_rejected, check_constraints, with_reasons, with_reasons_stored
+from hirestar.operators.quality import assert_none_rejected, rejected, with_reasons_stored
 from hirestar.operators.staging import (
     FEED_ORDER, SHEET_ORDER, sheet_candidates, stage_new,
 )
 from hirestar.plans.parallel import run_all
 from hirestar.plans.warehouse import Warehouse
-from hirestar.functions.json import id_text, integer_id
+from hirestar.functions.json import id_text
 from hirestar.sources.landing import parse_lines, trim_document
 from hirestar.sources.workbook import nest_flat_rows
 
@@ -124,18 +124,16 @@ def build_core(wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules =
 
     By default all of staging is conformed again.  With ``incremental`` only
     the staging batches no committed version has absorbed are read: their
-    documents are checked, dimensions grow by their new names, their fact
-    rows replace those of the same key and the bridge is rebuilt for their
-    ids.  A new document whose integer key was staged before is a repeated
-    key, as in a full build: it is rejected and the earlier fact row dropped.
-    Unchanged fact rows keep their audit timestamps.
+    documents are checked, dimensions grow by their new names, and the parts of
+    the fact and its links that hold their vacancy ids are written anew; all
+    others stay as they are.  A new document whose integer key was staged before
+    is a repeated key, as in a full build: it is rejected together with the
+    earlier one.  Unchanged fact rows keep their audit timestamps.
 
     Staging is parsed and checked once into a written table of the run, so
-    dimensions, fact and bridge all read typed columns.  Rejected documents
-    go to quarantine with their reasons; ``strict`` fails the run instead."""
-    spark = wh.spark
+    dimensions, fact and bridge all read typed columns.  Rejected documents are
+    committed with the core, with their reasons; ``strict`` fails the run instead."""
     batches = wh.staging_batches()
-    current = wh.core()
     if incremental:
         done = wh.processed_batches()
         batches = [b for b in batches if b not in done]
@@ -143,63 +141,54 @@ def build_core(wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules =
             return wh.core_version()
     fields_path = wh.work_path("fields")
     document_fields(parse_staged(wh.staging(batches)), rules).write.parquet(fields_path)
-    checked = with_reasons_stored(spark.read.parquet(fields_path), rules)
-    if incremental:
-        checked = _reject_known_keys(wh, checked, current["vacancies"])
+    checked = with_reasons_stored(wh.spark.read.parquet(fields_path), rules)
+    parts, kept, repeated = None, None, None
+    if incremental and wh.core_version():
+        numbers = checked.where(F.col("int_id").isNotNull())
+        parts = [r.part for r in numbers.select(wh.fact_part(F.col("int_id")).alias("part")).distinct().collect()]
+        facts = wh.stored("vacancies", parts)
+        checked = _reject_known_keys(wh, checked, facts)
+        new_keys = numbers.select(F.col("int_id").alias("vacancy_id"), "source")
+        kept = facts.join(new_keys, ["vacancy_id", "source"], "left_anti")
+        repeated = facts.join(new_keys, ["vacancy_id", "source"], "left_semi")
     if strict:
         assert_none_rejected(checked)
 
-    _, companies, cities, skills = run_all([
-        lambda: wh.quarantine("staging", check_constraints(checked).join(
-            checked.select("vacancy_id", "source", "int_id"), ["vacancy_id", "source"])
-            .withColumn("as_of", timestamp_lit(as_of))),
-        lambda: grow_companies(checked, current["companies"], as_of),
-        lambda: grow_cities(checked, current["cities"]),
-        lambda: grow_skills(checked, current["skills"]),
+    known = wh.core()
+    companies, cities, skills = run_all([
+        lambda: company_rows(checked, known["companies"], as_of),
+        lambda: city_rows(checked, known["cities"]),
+        lambda: skill_rows(checked, known["skills"]),
     ])
 
-    incoming = conform_vacancies(checked, as_of)
-    comp_ids = id_by_name(companies, "name", "company_id").withColumnRenamed("name", "company_name")
-    city_ids = id_by_name(cities, "city_name", "city_id")
-    incoming = incoming.join(comp_ids, "company_name", "left").join(city_ids, "city_name", "left")
-    staged_keys = checked.where(F.col("int_id").isNotNull()).select(
-        F.col("int_id").alias("vacancy_id"), "source")
-    kept = current["vacancies"].join(staged_keys, ["vacancy_id", "source"], "left_anti")
-    vacancies = kept.unionByName(incoming.select(*schemas.VACANCIES.fieldNames()))
-    pooled = _with_earlier(wh, checked, fields_path, rules) if incremental else checked
-    bridge = rebuild_bridge(current["vacancy_skills"], pooled, skills)
-    return wh.commit_core({
-        "companies": companies, "cities": cities, "skills": skills,
-        "vacancies": vacancies, "vacancy_skills": bridge,
-    }, processed=batches)
-
-
-def _with_earlier(wh: Warehouse, checked: DataFrame, fields_path: str, rules: Rules) -> DataFrame:
-    """The new documents together with all staged earlier under the same numbers.
-
-    A number pools its skills over every source it was ever staged from, so its
-    links are drawn from all of them.  Earlier rows are found by their staging
-    key; only those are parsed."""
-    done = sorted(wh.processed_batches())
-    if not done:
-        return checked
-    numbers = checked.where(F.col("int_id").isNotNull()).select(F.col("int_id").alias("_number")).distinct()
-    earlier = (wh.staging(done).withColumn("_number", integer_id(F.col("vacancy_id")))
-               .join(numbers, "_number", "left_semi").drop("_number"))
-    fields = wh.spark.read.parquet(fields_path)
-    return with_reasons(document_fields(parse_staged(earlier), rules).unionByName(fields), rules)
-
-
-def _reject_known_keys(wh: Warehouse, checked: DataFrame, fact: DataFrame) -> DataFrame:
+    facts = conform_vacancies(checked, as_of, keep=[F.col("vacancy_id").alias("staged_id"), "skills"])
+    links = facts.select("vacancy_id", "skills")
+    comp_ids = id_by_name(known["companies"].unionByName(companies), "name", "company_id").withColumnRenamed(
+        "name", "company_name")
+    city_ids = id_by_name(known["cities"].unionByName(cities), "city_name", "city_id")
+    facts = (facts.join(comp_ids, "company_name", "left").join(city_ids, "city_name", "left")
+             .select(*schemas.STORED["vacancies"].fieldNames()))
+    rejects = rejected(checked).select("vacancy_id", "source", "int_id", "reasons")
+    if kept is not None:
+        facts, links = kept.unionByName(facts), kept.select("vacancy_id", "skills").unionByName(links)
+        rejects = rejects.unionByName(repeated.select(
+            F.col("staged_id").alias("vacancy_id"), "source", F.col("vacancy_id").alias("int_id"),
+            F.array(F.lit("duplicate_key")).alias("reasons")))
+    changed = {"vacancies": facts,
+               "vacancy_skills": keyed_links(pooled_skills(links), known["skills"].unionByName(skills))}
+    added = {"companies": companies, "cities": cities, "skills": skills}
+    (changed if kept is None else added)["rejects"] = rejects.withColumn("as_of", timestamp_lit(as_of))
+    return wh.commit_core(changed, added, parts, processed=batches)
+
+
+def _reject_known_keys(wh: Warehouse, checked: DataFrame, facts: DataFrame) -> DataFrame:
     """Mark new documents whose integer key an earlier batch already staged
-    (kept in the fact, or rejected into quarantine) as repeated keys.
-
-    The earlier keys are probed with the new documents' keys, so the fact's
-    keys are read but not shuffled when the new batches are small."""
-    earlier = fact.select(F.col("vacancy_id").alias("int_id"), "source")
-    quarantined = wh.quarantined_keys()
-    if quarantined is not None:
-        earlier = earlier.unionByName(quarantined)
+    (kept in the fact, or rejected) as repeated keys.
+
+    The earlier keys are probed with the new documents' keys, so they are read
+    but not shuffled when the new batches are small."""
+    earlier = facts.select(F.col("vacancy_id").alias("int_id"), "source").unionByName(
+        wh.rejects().select("int_id", "source"))
     new_keys = checked.where(F.col("int_id").isNotNull()).select("int_id", "source")
     seen = keys_present(earlier, new_keys, ["int_id", "source"]).withColumn("_seen", F.lit(True))
     marked = checked.join(seen, ["int_id", "source"], "left")

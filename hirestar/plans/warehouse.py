@@ -3,17 +3,19 @@
 ``<root>/staging``     the staging table: registered base folders plus
                        appended batches (append only, never rewritten),
                        each batch registered once written
-``<root>/core``        five core tables per committed version, an
-                       append-only commit log naming each version's folders,
-                       and the staging batches each version absorbed
+``<root>/core``        the five core tables and the rejected documents, in
+                       pieces; an append-only commit log names the pieces that
+                       each version wrote and the staging batches it absorbed
 ``<root>/marts/<m>``   one folder per ``stat_date``; a day is replaced whole
 ``<root>/serving/<m>`` serving copies by ``stat_month`` and ``stat_date``,
                        rows sorted by date and names within each file
-``<root>/quarantine``  rejected lines, rows and documents with reasons
+``<root>/quarantine``  rejected lines and rows with reasons
 
-The five core tables of a run are written to a fresh version folder and
-become visible only when the run appends its commit rows, so readers never
-see a half-written core.
+The vacancy fact and its skill links are stored in parts by the hash of the
+vacancy id.  A version writes only the parts it changes; new dimension rows and
+rejected documents are pieces of their own.  What a run writes goes to a fresh
+version folder and becomes visible only when the run appends its commit rows, so
+readers never see a half-written core, and a run that failed leaves nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import datetime as dt
 import uuid
 from typing import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,13 +37,20 @@ from hirestar.plans.parallel import run_all
 _COMMITS = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("tbl", T.StringType()),
+    # The piece of the table that ``path`` replaces; NULL replaces all of them.
+    T.StructField("part", T.LongType()),
     T.StructField("path", T.StringType()),
 ])
+_DAYS = T.StructType([T.StructField("day", T.DateType())])
 _SOURCES = T.StructType([T.StructField("path", T.StringType())])
 # Commit-log rows that are not core tables: staging base folders (version 0)
 # and the staging batches a version absorbed.
 _BASE = "_staging_base"
 _ABSORBED = "_absorbed_batch"
+_PARTS = "_fact_parts"
+FACT_PARTS = 16
+# A table in more pieces than this is written whole by the next version.
+MOST_PIECES = 32
 
 
 class Warehouse:
@@ -56,16 +65,19 @@ class Warehouse:
     # ---- creation --------------------------------------------------------
     @classmethod
     def create(cls, spark: SparkSession, root: str, staging_paths: Iterable[str] = (),
-               dimension_paths: dict | None = None) -> "Warehouse":
+               dimension_paths: dict | None = None, fact_parts: int = FACT_PARTS) -> "Warehouse":
         """Lay out an empty warehouse.
 
         ``staging_paths`` are Parquet folders registered as the staging
         table's starting content (read in place, never copied);
         ``dimension_paths`` name Parquet tables holding the dimension rows
-        known before the first run (companies, cities, skills)."""
+        known before the first run (companies, cities, skills).
+        ``fact_parts`` is the number of parts that the fact and its links are
+        stored in; a part should fit a few tasks, and a day's new postings touch
+        at most as many parts as there are postings."""
         wh = cls(spark, root)
-        rows = [(0, name, (dimension_paths or {}).get(name, "")) for name in schemas.CORE]
-        rows += [(0, _BASE, p) for p in staging_paths]
+        rows = [(0, name, None, (dimension_paths or {}).get(name, "")) for name in schemas.STORED]
+        rows += [(0, _BASE, None, p) for p in staging_paths] + [(0, _PARTS, fact_parts, "")]
         spark.createDataFrame(rows, _COMMITS).coalesce(1).write.mode("append").parquet(
             f"{wh.root}/core/_commits")
         return wh
@@ -133,13 +145,9 @@ class Warehouse:
                 return
         rows.write.mode("append").parquet(f"{self.root}/quarantine/{kind}")
 
-    def quarantined_keys(self) -> DataFrame | None:
-        """(int_id, source) of every staged document ever rejected, or None."""
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/quarantine/staging")
-        except AnalysisException:
-            return None
-        return rows.select("int_id", "source")
+    def progress(self, job: str) -> DataFrame:
+        """The days that a job over several days has completed."""
+        return self._read(_DAYS, f"{self.root}/progress/{job}")
 
     def report(self, kind: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(f"{self.root}/reports/{kind}")
@@ -155,45 +163,76 @@ class Warehouse:
             self._commit_rows = self._commits().collect()
         return self._commit_rows
 
-    def _latest_commit(self) -> tuple:
-        """(version, {table: path}) of the latest committed core."""
-        rows = [r for r in self._log() if r.tbl in schemas.CORE]
-        version = max(r.version for r in rows)
-        return version, {r.tbl: r.path for r in rows if r.version == version}
-
     def core_version(self) -> int:
-        return self._latest_commit()[0]
-
-    def core_paths(self) -> dict:
-        return self._latest_commit()[1]
+        return max(r.version for r in self._log() if r.tbl in schemas.STORED)
+
+    def pieces(self, table: str) -> dict:
+        """The table's current pieces: folder by part."""
+        found: dict = {}
+        # Within a version, the row that replaces all pieces comes first.
+        for r in sorted((r for r in self._log() if r.tbl == table), key=lambda r: (r.version, r.part is not None)):
+            if r.part is None:
+                found = {}
+            found[r.part] = r.path
+        return {part: path for part, path in found.items() if path}
+
+    def stored(self, table: str, parts: Iterable[int] | None = None) -> DataFrame:
+        """A table of the latest committed version with all stored columns, or only some parts of it."""
+        pieces = self.pieces(table)
+        paths = [path for part, path in pieces.items() if parts is None or part in set(parts)]
+        schema = schemas.STORED[table]
+        # A piece that the log names must be there; only a table without pieces is empty.
+        return (self.spark.read.schema(schema).parquet(*paths) if paths
+                else self.spark.createDataFrame([], schema))
 
     def core(self) -> dict:
         """The five tables of the latest committed version."""
-        # A table that the log names must be there; only one without a path is empty.
-        return {name: self.spark.read.schema(schemas.CORE[name]).parquet(path) if path
-                else self.spark.createDataFrame([], schemas.CORE[name])
-                for name, path in self.core_paths().items()}
+        return {name: self.stored(name).select(*schema.fieldNames()) for name, schema in schemas.CORE.items()}
+
+    def rejects(self) -> DataFrame:
+        """Staged documents that the committed core turned down, with their reasons."""
+        return self.stored("rejects")
 
     def processed_batches(self) -> set:
         """Staging batches absorbed by the committed core versions."""
         return {r.path for r in self._log() if r.tbl == _ABSORBED}
 
-    def commit_core(self, tables: dict, processed: list = ()) -> int:
-        """Write all five tables to a new version folder, then commit them,
+    def fact_part(self, vacancy_id: Column) -> Column:
+        """The part that a vacancy id's fact rows and skill links are stored in."""
+        parts = next(r.part for r in self._log() if r.tbl == _PARTS)
+        return F.pmod(F.xxhash64(vacancy_id), F.lit(parts)).cast("int")
+
+    def commit_core(self, changed: dict, added: dict | None = None, parts: Iterable[int] | None = None,
+                    processed: Iterable[str] = ()) -> int:
+        """Write changes to a new version folder, then commit them together,
         recording the staging batches this version absorbed.
 
-        The five writes are independent and run concurrently; the commit rows
-        are appended only after all of them succeeded."""
+        ``changed`` tables replace the stored ones; with ``parts``, the fact and
+        its links hold those parts only and leave the others as they are.
+        ``added`` tables hold new rows.  The writes are independent and run
+        concurrently; the commit rows are appended only after all succeeded."""
         version = self.core_version() + 1
         folder = f"{self.root}/core/v{version}-{uuid.uuid4().hex[:8]}"
-        paths = {name: f"{folder}/{name}" for name in schemas.CORE}
-
-        def writer(name):
-            return lambda: tables[name].select(*schemas.CORE[name].fieldNames()).write.parquet(paths[name])
 
-        run_all([writer(name) for name in schemas.CORE])
-        rows = [(version, name, paths[name]) for name in schemas.CORE]
-        rows += [(version, _ABSORBED, b) for b in processed]
+        def write(name: str, rows: DataFrame, whole: bool) -> list:
+            path, columns = f"{folder}/{name}", schemas.STORED[name].fieldNames()
+            if name not in schemas.PARTED:
+                rows.select(*columns).write.parquet(path)
+                return [(version, name, None if whole else version, path)]
+            laid = rows.select(*columns, self.fact_part(F.col("vacancy_id")).alias("part"))
+            laid.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+            found = {r.part for r in self.spark.read.schema("part int").parquet(path).distinct().collect()}
+            rewritten = found if parts is None else found | set(parts)
+            clear = [(version, name, None, "")] if parts is None else []
+            return clear + [(version, name, p, f"{path}/part={p}" if p in found else "") for p in sorted(rewritten)]
+
+        jobs = [(name, rows, True) for name, rows in changed.items()]
+        for name, rows in (added or {}).items():
+            many = len(self.pieces(name)) >= MOST_PIECES
+            jobs.append((name, self.stored(name).unionByName(rows.select(*schemas.STORED[name].fieldNames()))
+                         if many else rows, many))
+        rows = [row for written in run_all([lambda job=job: write(*job) for job in jobs]) for row in written]
+        rows += [(version, _ABSORBED, None, b) for b in processed]
         self.spark.createDataFrame(rows, _COMMITS).coalesce(1).write.mode("append").parquet(
             f"{self.root}/core/_commits")
         self._commit_rows = None

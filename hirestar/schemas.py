@@ -57,7 +57,9 @@ VACANCY_SKILLS = T.StructType([
 REJECTS = T.StructType([
     T.StructField("vacancy_id", T.StringType()),
     T.StructField("source", T.StringType()),
+    T.StructField("int_id", T.LongType()),
     T.StructField("reasons", T.ArrayType(T.StringType())),
+    T.StructField("as_of", TS),
 ])
 
 CORE = {
@@ -68,6 +70,18 @@ CORE = {
     "vacancy_skills": VACANCY_SKILLS,
 }
 
+# The tables as stored.  A fact row also keeps its document's staging id and skill
+# names, so that links can be redrawn without reading staging again.
+STORED = CORE | {
+    "vacancies": T.StructType(VACANCIES.fields + [
+        T.StructField("staged_id", T.StringType()),
+        T.StructField("skills", T.ArrayType(T.StringType())),
+    ]),
+    "rejects": REJECTS,
+}
+# Tables stored in parts by vacancy id.
+PARTED = ("vacancies", "vacancy_skills")
+
 SKILLS_STATS = T.StructType([
     T.StructField("stat_date", T.DateType()),
     T.StructField("skill_name", T.StringType()),

@@ -34,13 +34,14 @@ def test_core_rerun_changes_nothing(warehouse):
 def test_failed_commit_leaves_previous_core(spark, warehouse):
     pipeline.build_core(warehouse, AS_OF)
     version = warehouse.core_version()
-    tables = warehouse.core()
-    broken = dict(tables)
-    broken["vacancy_skills"] = tables["vacancy_skills"].withColumn(
-        "vacancy_id", F.assert_true(F.lit(False)).cast("bigint"))
-    with pytest.raises(Exception):
+    before = _snapshot(warehouse)
+    broken = {name: warehouse.stored(name) for name in before}
+    broken["vacancy_skills"] = broken["vacancy_skills"].withColumn(
+        "vacancy_id", F.raise_error(F.lit("lost in transit")).cast("bigint"))
+    with pytest.raises(Exception, match="lost in transit"):
         warehouse.commit_core(broken)
     assert warehouse.core_version() == version
+    assert _snapshot(warehouse) == before
 
 
 def test_replace_snapshot_and_empty_day(spark, warehouse):
