@@ -19,6 +19,10 @@ from hirestar.functions.json import (
     parse_document, present, text_at, value_at,
 )
 
+# A calendar day, and the time of day with its UTC offset that may follow it.
+_DAY = r"\d{4}-\d{2}-\d{2}"
+_TIME = r"([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?"
+
 # The parsed document column; a name, so nothing touches Spark at import time.
 DOC = "doc"
 
@@ -142,8 +146,9 @@ def remote_possible(remote: Column, schedule_id: Column) -> Column:
 
 def published_at(posted: Column, local: Column) -> Column:
     """date_posted at midnight, else published_at as local wall-clock time."""
-    posted_day = F.when(posted.rlike(r"^\d{4}-\d{2}-\d{2}$"), posted.try_cast("date"))
-    return F.coalesce(posted_day.cast("timestamp_ntz"), local.try_cast("timestamp_ntz"))
+    posted_day = F.when(posted.rlike(rf"^{_DAY}\z"), posted.try_cast("date"))
+    local_time = F.when(local.rlike(rf"^{_DAY}{_TIME}\z"), local.try_cast("timestamp_ntz"))
+    return F.coalesce(posted_day.cast("timestamp_ntz"), local_time)
 
 
 # ---- operators ---------------------------------------------------------

@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestar.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from hirestar.operators import search, staging
+from hirestar.operators.joins import checkpointed
 from hirestar.plans import pipeline
 from hirestar.plans.common import inputs, open_warehouse
-from hirestar.session import new_run_dir
+from hirestar.session import new_run_dir, shared_dir
 from hirestar.functions.time import date_lit
 from hirestar.sources import landing
 from hirestar.sources.documents import read_json_documents
@@ -155,63 +157,45 @@ def newest_per_search(spark: SparkSession, root: str, limit: int = 10) -> DataFr
 
 
 def land_theirstack_search(spark: SparkSession, root: str, ds: dt.date = dt.date(2026, 5, 31),
-                           rules: Rules = DEFAULT_RULES) -> DataFrame:
+                           rules: Rules = DEFAULT_RULES, landing_root: str | None = None) -> DataFrame:
     """One day's shape A landing files built from the catalogue, trimmed."""
     cat = search.catalogue(_feed(spark, root), "theirstack")
     picked = search.theirstack_landing(cat, ds, rules.search_titles, rules.lookback_days)
     picked = picked.withColumn("_v", landing.trim_document(F.col("_v"), rules))
-    out = _write_search_landing(spark, picked, "theirstack", ds)
+    out = _land_search(spark, picked, "theirstack", ds, rules.search_titles, landing_root)
     return out.select("search", "slug", "rank", "vacancy_id", "document")
 
 
-def land_hh_search(spark: SparkSession, root: str, ds: dt.date = dt.date(2026, 5, 31),
-                   area: str = "1", limit: int = 500) -> DataFrame:
+def land_hh_search(spark: SparkSession, root: str, ds: dt.date = dt.date(2026, 5, 31), area: str = "1",
+                   limit: int = 500, rules: Rules = DEFAULT_RULES, landing_root: str | None = None) -> DataFrame:
     """One day's hh.ru landing files: per title up to ``limit`` postings of one area."""
     cat = search.catalogue(_feed(spark, root), "hh.ru")
-    picked = search.hh_landing(cat, area=area, limit=limit)
-    out = _write_search_landing(spark, picked, "hh.ru", ds)
-    if out.isEmpty():
-        raise FileNotFoundError(f"no hh.ru landing file written for {ds}")
+    picked = search.hh_landing(cat, rules.search_titles, area, limit)
+    out = _land_search(spark, picked, "hh.ru", ds, rules.search_titles, landing_root)
     return out.select("search", "slug", "vacancy_id", "document")
 
 
-def _write_search_landing(spark: SparkSession, picked: DataFrame, source: str, ds: dt.date) -> DataFrame:
-    """Write one NDJSON file per search and record its metadata beside it."""
-    out_dir = new_run_dir(spark, "landing")
-    root = f"{out_dir}/files"
-    staged_path = new_run_dir(spark, "landing-picked")
-    rows = picked.select(
-        "search", "slug", F.col("rank").cast("int").alias("rank"),
-        F.col("vacancy_id"), F.to_json("_v").alias("document"),
-        F.lit(source).alias("source"), date_lit(ds).alias("ds"))
-    rows.write.parquet(staged_path)
-    rows = spark.read.parquet(staged_path)
-    landing.write_landing(
-        rows.select("source", "ds", "search", F.col("rank").alias("line_no"),
-                    F.parse_json("document").alias("_v")), root)
-    meta = rows.groupBy("source", "ds", "search", "slug").agg(F.count(F.lit(1)).alias("count"))
-    meta.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/metadata")
+def _land_search(spark: SparkSession, picked: DataFrame, source: str, ds: dt.date, titles: Sequence[str],
+                 landing_root: str | None) -> DataFrame:
+    """Land the picked documents, one file per search, in ``landing_root`` (by
+    default one folder beside the library's other tables); a rerun replaces them."""
+    rows = checkpointed(picked.select(
+        "search", "slug", F.col("rank").cast("int").alias("rank"), F.col("vacancy_id"),
+        F.to_json("_v").alias("document"), F.lit(source).alias("source"), date_lit(ds).alias("ds")))
+    if source == "hh.ru" and rows.isEmpty():
+        raise FileNotFoundError(f"no hh.ru landing file written for {ds}")
+    fetches = spark.createDataFrame([(source, ds, title) for title in titles], "source string, ds date, search string")
+    landing.land(rows.select("source", "ds", "search", F.col("rank").alias("line_no"), F.parse_json("document").alias("_v")),
+                 landing_root or f"{shared_dir(spark)}/hirestar/landing", fetches)
     return rows
 
 
 def write_landing(spark: SparkSession, root: str) -> DataFrame:
     """Write the valid landed documents back as NDJSON, one file per source,
     day and search; the files read back with their metadata."""
-    out_dir = new_run_dir(spark, "landing")
-    out = f"{out_dir}/files"
-    docs = landing.parse_lines(_feed(spark, root)).where(F.col("error").isNull())
-    landing.write_landing(docs, out)
-    meta = docs.groupBy("source", "ds", "search").agg(F.count(F.lit(1)).alias("count")).withColumn(
-        "slug", F.translate(F.lower("search"), " ", "_"))
-    meta.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/metadata")
-    back = landing.read_landing(spark, out)
-    files = back.groupBy("src", "day", "slug").agg(F.count(F.lit(1)).alias("count"))
-    meta_back = spark.read.parquet(f"{out_dir}/metadata")
-    joined = files.join(
-        meta_back.withColumn("src", F.translate("source", ".", "_"))
-        .withColumn("day", F.col("ds").cast("string")).drop("count"),
-        ["src", "day", "slug"], "left")
-    return joined.select("source", "ds", "slug", "search", "count")
+    out = new_run_dir(spark, "landing")
+    landing.land(landing.parse_lines(_feed(spark, root)).where(F.col("error").isNull()), out)
+    return landing.landed(spark, out).groupBy("source", "ds", "slug", "search").agg(F.count(F.lit(1)).alias("count"))
 
 
 def write_json_documents(spark: SparkSession, root: str) -> DataFrame:

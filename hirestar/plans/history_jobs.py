@@ -118,19 +118,18 @@ def company_churn(spark: SparkSession, root: str, from_date: dt.date = dt.date(2
     return company_changes(mart_history(spark, root, "company_stats", (from_date, to_date)), from_date, to_date)
 
 
-def weekly_changes(history: DataFrame) -> DataFrame:
-    """Each ``skills_stats`` day against the day a week before.
+def weekly_changes(history: DataFrame, days: Iterable[dt.date]) -> DataFrame:
+    """Each of the ``days`` of ``skills_stats`` against the day a week before.
 
+    A day without rows counts as one where nothing was asked for.
     Every row is counted once for its own day and once, as the earlier side,
     for the day a week later, so one aggregate sees both."""
-    last = F.lit(history.agg(F.max("stat_date")).first()[0])
-    first = F.lit(history.agg(F.min("stat_date")).first()[0])
     cols = ["skill_name", "city_name"]
     now = history.select("stat_date", *cols, "vacancy_count", "median_salary",
                          F.lit(0).cast("long").alias("old_count"), F.lit(None).cast("decimal(12,2)").alias("old_median"))
     before = history.select(F.date_add("stat_date", 7).alias("stat_date"), *cols, F.lit(0).cast("long"),
                             F.lit(None).cast("decimal(12,2)"), "vacancy_count", "median_salary")
-    pairs = now.union(before).where((F.col("stat_date") > first) & (F.col("stat_date") <= last))
+    pairs = now.union(before).where(F.col("stat_date").isin(list(days)))
     by_city = pairs.groupBy("stat_date", *cols).agg(
         F.sum("vacancy_count").alias("vacancy_count"), F.sum("old_count").alias("old_count"),
         F.max("median_salary").alias("median_salary"), F.max("old_median").alias("old_median"))
@@ -144,9 +143,11 @@ def weekly_changes(history: DataFrame) -> DataFrame:
 
 
 def skills_trend(spark: SparkSession, root: str, last: dt.date = dt.date(2026, 5, 24), weeks: int = 5) -> DataFrame:
-    """How demand and pay per skill and city moved from week to week."""
+    """How demand and pay per skill and city moved from week to week.
+
+    The first of the Sundays is only compared with."""
     sundays = [last - dt.timedelta(weeks=i) for i in range(weeks)]
-    return weekly_changes(mart_history(spark, root, "skills_stats", sundays))
+    return weekly_changes(mart_history(spark, root, "skills_stats", sundays), sundays[:-1])
 
 
 # ---- snapshots ------------------------------------------------------------------

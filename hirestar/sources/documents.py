@@ -13,6 +13,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirestar.functions.json import parse_line, strip_bom
+
 
 def write_json_documents(docs: DataFrame, by: Sequence[str], order: Sequence[str], path: str) -> None:
     """Write each group of ``by`` as one file holding a JSON array of the
@@ -34,10 +36,11 @@ def write_json_documents(docs: DataFrame, by: Sequence[str], order: Sequence[str
 def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per element of each file's top-level array (position 0-based);
     a file holding another JSON value gives one row at position 0.  A file
-    that is not valid JSON fails the read with its name."""
-    files = (spark.read.option("multiLine", "true").option("singleVariantColumn", "_v")
-             .option("mode", "FAILFAST").json(path)
-             .select(F.col("_metadata.file_path").alias("file_path"), "_v"))
+    that is not valid JSON fails the read with its name; one of no bytes gives no row."""
+    invalid = F.raise_error(F.concat(F.lit("not valid JSON: "), "file_path"))
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("file_path"), parse_line(strip_bom(F.col("value"))).alias("_v"))
+             .withColumn("_v", F.coalesce("_v", F.parse_json(invalid.cast("string")))))
     arr = F.try_variant_get(F.col("_v"), "$", "array<variant>")
     elements = F.when(arr.isNotNull(), arr).otherwise(F.array(F.col("_v")))
     return files.select("file_path", F.posexplode(elements).alias("position", "_e")).select(

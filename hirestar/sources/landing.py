@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestar.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
@@ -116,10 +116,9 @@ def landing_rows(docs: DataFrame) -> DataFrame:
     """Documents keyed by the landing partition they belong to.
 
     ``docs`` has source, ds, search, line_no and a variant ``_v``."""
-    return docs.select(
-        F.translate("source", ".", "_").alias("src"), F.col("ds").cast("string").alias("day"),
-        slug(F.col("search")).alias("slug"), "line_no",
-        F.to_json("_v", {"ignoreNullFields": "false"}).alias("value"))
+    # A row without a document becomes a blank line, which readers skip.
+    return docs.select(*_file_keys(), "line_no", F.coalesce(
+        F.to_json("_v", {"ignoreNullFields": "false"}), F.lit("")).alias("value"))
 
 
 def write_landing(docs: DataFrame, root: str) -> None:
@@ -135,8 +134,43 @@ def write_landing(docs: DataFrame, root: str) -> None:
      .partitionBy("src", "day", "slug").text(root))
 
 
-def read_landing(spark, root: str) -> DataFrame:
-    """Landed NDJSON files read back, with the partition values and file path."""
-    return (spark.read.text(root).select(
+def land(docs: DataFrame, root: str, fetches: DataFrame | None = None) -> None:
+    """Write documents to a landing root: their files, and a metadata row for each.
+
+    Only the files of the (source, ds, search) in ``docs`` are replaced; all others
+    and their metadata stay.  ``fetches`` lists the searches that were asked for.  An
+    hh.ru search that brought nothing leaves an empty file, while a theirstack
+    one leaves the file as it was.  ``docs`` are read twice."""
+    keys = ["source", "ds", "search"]
+    found = docs.select(*keys, "line_no", "_v")
+    counts = found.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    if fetches is not None:
+        silent = fetches.where("source = 'hh.ru'").select(*keys).distinct().join(counts, keys, "left_anti")
+        found = found.unionByName(silent, allowMissingColumns=True)
+        counts = counts.unionByName(silent.withColumn("count", F.lit(0)))
+    write_landing(found, f"{root}/files")
+    by = ["src", "day", "slug"]
+    (counts.select(*keys, "count", *_file_keys()).repartition(*by)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by)
+     .parquet(f"{root}/metadata"))
+
+
+def landed(spark: SparkSession, root: str) -> DataFrame:
+    """Every document of a landing root with its file's source, ds, search and slug."""
+    schema = "source string, ds date, search string, count long, src string, day string, slug string"
+    files = spark.read.schema(schema).parquet(f"{root}/metadata")
+    return read_landing(spark, f"{root}/files").join(files, ["src", "day", "slug"]).select(
+        "source", "ds", "search", "slug", F.col("value").alias("document"))
+
+
+def _file_keys() -> list[Column]:
+    """The folders of the file that a document belongs to."""
+    return [F.translate("source", ".", "_").alias("src"), F.col("ds").cast("string").alias("day"),
+            slug(F.col("search")).alias("slug")]
+
+
+def read_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Documents of landed NDJSON files, with the partition values and file path."""
+    return (spark.read.text(root).where("value != ''").select(
         "value", "src", F.col("day").cast("string").alias("day"), "slug",
         F.col("_metadata.file_path").alias("path")))

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from hirestar.plans import history_jobs, pipeline
+from hirestar.plans import feed_jobs, history_jobs, pipeline
 from hirestar.plans.common import open_warehouse
 from hirestar.session import new_run_dir
 from hirestar.sources import landing
@@ -85,3 +85,39 @@ def test_landing_rewrite_replaces_only_its_file(spark):
                        ("hh_ru", "data_analyst"): [{"id": "3"}]}
     files = [f for _, _, fs in os.walk(root) for f in fs if f.endswith(".txt")]
     assert len(files) == 2
+
+
+def test_a_second_fetch_replaces_its_own_files_and_metadata(spark):
+    root, d1, d2 = new_run_dir(spark, "landing"), dt.date(2026, 5, 25), dt.date(2026, 5, 26)
+
+    def docs(*rows):
+        df = spark.createDataFrame(rows, "source string, ds date, search string, line_no int, line string")
+        return df.select("source", "ds", "search", "line_no", F.parse_json("line").alias("_v"))
+
+    def state():
+        files = spark.read.parquet(f"{root}/metadata").select("source", F.col("ds"), "search", "count")
+        return (sorted((r.source, r.ds, r.slug, r.document) for r in landing.landed(spark, root).collect()),
+                {tuple(r)[:3]: r["count"] for r in files.collect()})
+
+    landing.land(docs(*[(s, d, q, 1, '{"id":1}') for s in ("hh.ru", "theirstack") for d in (d1, d2) for q in ("A b", "C")]), root)
+    fetches = spark.createDataFrame([(s, d1, q) for s in ("hh.ru", "theirstack") for q in ("A b", "C")],
+                                    "source string, ds date, search string")
+    for _ in range(2):
+        landing.land(docs(("hh.ru", d1, "A b", 2, '{"id":3}'), ("hh.ru", d1, "A b", 1, '{"id":2}')), root, fetches)
+        rows, counts = state()
+        assert [r for r in rows if r[:2] == ("hh.ru", d1)] == [("hh.ru", d1, "a_b", '{"id":2}'), ("hh.ru", d1, "a_b", '{"id":3}')]
+        assert len(rows) == 8 - 2 + 2 and all(r[3] == '{"id":1}' for r in rows if r[:2] != ("hh.ru", d1))
+        assert counts == {(s, d, q): 1 for s in ("hh.ru", "theirstack") for d in (d1, d2) for q in ("A b", "C")} | {
+            ("hh.ru", d1, "A b"): 2, ("hh.ru", d1, "C"): 0}
+
+
+def test_landing_a_search_again_overwrites_its_file(spark, root):
+    folder = new_run_dir(spark, "search-landing")
+    for _ in range(2):
+        rows = feed_jobs.land_hh_search(spark, root, landing_root=folder)
+        landed = landing.landed(spark, folder)
+        assert landed.count() == rows.count() > 0
+    feed_jobs.land_theirstack_search(spark, root, landing_root=folder)
+    assert landing.landed(spark, folder).where("source = 'hh.ru'").count() == rows.count()
+    with pytest.raises(FileNotFoundError):
+        feed_jobs.land_hh_search(spark, root, area="nowhere", landing_root=folder)

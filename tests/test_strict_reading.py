@@ -3,17 +3,19 @@
 All documents here are made up for the tests."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from hirestar.operators.extract import monthly_salary, parse_staged
+from hirestar.operators.extract import monthly_salary, parse_published_at, parse_staged
 from hirestar.operators.quality import check_constraints, checked_documents
 from hirestar.operators.search import catalogue, search_feed
 from hirestar.plans import history_jobs, pipeline
 from hirestar.plans.warehouse import Warehouse
 from hirestar.session import new_run_dir
+from hirestar.sources.documents import read_json_documents
 from hirestar.sources.landing import read_ndjson
 from tests.fixtures import AS_OF, staged_frame
 from tests.test_workbook import CELLS
@@ -136,6 +138,46 @@ def test_weekly_changes_against_the_week_before(spark):
         "stat_date date, skill_name string, city_name string, vacancy_count long, median_salary int",
     ).withColumn("median_salary", F.col("median_salary").cast("decimal(12,2)"))
     got = {tuple(float(x) if i in (5, 6) and x is not None else x for i, x in enumerate(r))
-           for r in history_jobs.weekly_changes(history).collect()}
+           for r in history_jobs.weekly_changes(history, [b]).collect()}
     assert got == {(b, "sql", "X", 3, 1, 15.0, 5.0, 3, 0), (b, "sql", "Y", 0, -1, None, None, 3, 0),
                    (b, "r", "Y", 4, 4, 7.0, None, 4, 4)}
+
+
+def test_weeks_without_rows_are_compared_too(spark):
+    days = [dt.date(2026, 5, 3), dt.date(2026, 5, 10), dt.date(2026, 5, 17)]
+    history = spark.createDataFrame([(d, "sql", "X", 2, None) for d in days[:2]],
+                                    "stat_date date, skill_name string, city_name string, vacancy_count long, median_salary int",
+                                    ).withColumn("median_salary", F.col("median_salary").cast("decimal(12,2)"))
+    got = {r.stat_date: r.count_change for r in history_jobs.weekly_changes(history, days).collect()}
+    assert got == {days[0]: 2, days[1]: 0, days[2]: -2}
+
+
+def test_text_that_is_no_date_gives_none(spark):
+    def doc(i, **fields):
+        return str(i), "hh.ru", json.dumps({"id": str(i), "name": "a", **fields})
+    docs = staged_frame(spark, [
+        doc(1, published_at="2026"), doc(2, date_posted="2026-05-01\n"), doc(3, published_at="2026-05-15T10:00:00+0300"),
+        doc(4, date_posted="2026-02-30", published_at="2026-03-01"), doc(5, published_at="T10:00"), doc(6, published_at="2026-05")])
+    got = {r.vacancy_id: r.published_at for r in parse_published_at(parse_staged(docs)).collect()}
+    assert got == {1: None, 2: None, 3: dt.datetime(2026, 5, 15, 10), 4: dt.datetime(2026, 3, 1), 5: None, 6: None}
+
+
+@pytest.mark.parametrize("text", ['[{"a":1}] junk', '[{"a":1}][{"a":2}]', '[{"a":1}', " "])
+def test_a_file_with_more_or_less_than_one_value_is_an_error(spark, tmp_path, text):
+    (tmp_path / "good.json").write_text('\ufeff[{"a":1},\n null]\n', encoding="utf-8")
+    assert [(r.position, r.doc) for r in read_json_documents(spark, str(tmp_path)).collect()] == [(0, '{"a":1}'), (1, "null")]
+    (tmp_path / "bad.json").write_text(text)
+    with pytest.raises(Exception, match="not valid JSON: .*bad.json"):
+        read_json_documents(spark, str(tmp_path)).collect()
+
+
+def test_a_failed_commit_leaves_one_reject_with_its_true_reason(spark, monkeypatch):
+    wh = Warehouse.create(spark, new_run_dir(spark, "retry"))
+    wh.append_staging(staged_frame(spark, [("1", "hh.ru", '{"id":"1","name":"a","area":{"name":"%s"}}' % ("z" * 50))]))
+    with monkeypatch.context() as patch:
+        patch.setattr(wh, "commit_core", lambda *args, **kwargs: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            pipeline.build_core(wh, AS_OF, incremental=True)
+    for incremental in (True, True, False, False):
+        pipeline.build_core(wh, AS_OF, incremental=incremental)
+        assert [(r.vacancy_id, r.int_id, r.reasons) for r in wh.rejects().collect()] == [("1", 1, ["long_city"])]
