@@ -16,6 +16,13 @@ def strip_unicode(text: Column) -> Column:
     return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
+def plain_name(name: Column) -> Column:
+    """A name as it is compared: lower-case, with single spaces between its words.
+
+    Any Unicode white space counts, no-break spaces included."""
+    return F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
+
+
 def split_list(cell: Column) -> Column:
     """Split on commas, strip each piece, drop empty ones; order and repeats stay."""
     pieces = F.transform(F.split(cell, ","), strip_unicode)

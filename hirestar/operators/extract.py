@@ -8,6 +8,7 @@ on the source.  All reads are variant lookups on a document parsed once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -170,7 +171,7 @@ def explode_skills(parsed: DataFrame) -> DataFrame:
     return rows.where(F.col("skill_name").isNotNull() & (F.col("skill_name") != ""))
 
 
-def raw_fields(parsed: DataFrame) -> DataFrame:
+def raw_fields(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each JSON path the conform logic reads, looked up once per document."""
     (min_a, min_u, min_m), (max_a, max_u, max_m) = raw_amounts(DOC, "min"), raw_amounts(DOC, "max")
     skills = skills_value(DOC)
@@ -195,16 +196,18 @@ def raw_fields(parsed: DataFrame) -> DataFrame:
         text_at(DOC, "$.published_at").alias("_published_at"),
         F.transform(F.try_variant_get(skills, "$", "array<variant>"), element_text).alias("_skills"),
         (skills.isNotNull() & F.try_variant_get(skills, "$", "array<variant>").isNull())
-        .alias("skills_not_array"),
+        .alias("skills_not_array"), *keep,
     )
 
 
-def document_fields(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def document_fields(parsed: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()) -> DataFrame:
     """Every field the core needs: raw paths read once, then derived columns.
 
+    ``keep`` names more columns of ``parsed`` to carry along.
+
     Salaries stay unrounded here (``*_x``) so overflow can be checked before
     they are narrowed to money."""
-    raw = raw_fields(parsed)
+    raw = raw_fields(parsed, keep)
     c = F.col
     wide = {k: c(k) for k in ("_min_a", "_min_u", "_min_m", "_max_a", "_max_u", "_max_m")}
     wide_amounts = [
@@ -237,7 +240,7 @@ def document_fields(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         remote_possible(c("_remote"), c("_schedule_id")).alias("remote_possible"),
         published_at(c("_date_posted"), c("_published_at")).alias("published_at"),
         F.filter("_skills", lambda s: s.isNotNull() & (s != "")).alias("skills"),
-        "skills_not_array", "amount_overflow",
+        "skills_not_array", "amount_overflow", *keep,
     )
 
 

@@ -25,7 +25,7 @@ def _longer(col: str, limit: int) -> Column:
     return F.coalesce(F.length(col) > limit, F.lit(False))
 
 
-def _row_reasons(rules: Rules) -> Column:
+def row_reasons(rules: Rules) -> Column:
     """The rules a document breaks by itself, sorted by name."""
     int_id = F.col("int_id")
     amounts_over = F.col("amount_overflow")
@@ -64,7 +64,7 @@ def with_reasons(fields: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     to storage, ``with_reasons_stored`` avoids moving them at all."""
     spread = F.when(F.col("int_id").isNull(), F.xxhash64("vacancy_id", "source"))
     key_count = F.count(F.lit(1)).over(Window.partitionBy("int_id", "source", spread))
-    return (fields.withColumn("reasons", _row_reasons(rules)).withColumn("_keys", key_count)
+    return (fields.withColumn("reasons", row_reasons(rules)).withColumn("_keys", key_count)
             .withColumn("reasons", _or_repeated(F.col("int_id").isNotNull() & (F.col("_keys") > 1))).drop("_keys"))
 
 
@@ -82,7 +82,7 @@ def with_reasons_stored(fields: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     a handful, which adaptive execution sends to the documents where they are
     read."""
     dups = repeated_keys(fields).withColumn("_dup", F.lit(True))
-    flagged = fields.withColumn("reasons", _row_reasons(rules)).join(dups, ["int_id", "source"], "left")
+    flagged = fields.withColumn("reasons", row_reasons(rules)).join(dups, ["int_id", "source"], "left")
     return flagged.withColumn("reasons", _or_repeated(F.col("_dup"))).select(*fields.columns, "reasons")
 
 

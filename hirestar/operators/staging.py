@@ -18,7 +18,7 @@ from hirestar.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from hirestar.functions.time import timestamp_lit
 from hirestar.operators.joins import keys_present
 from hirestar.sources.landing import feed_objects, trim_document
-from hirestar.sources.workbook import nest_flat_rows, sheet_id_text
+from hirestar.sources.workbook import nested_workbooks
 
 KEY = ["vacancy_id", "source"]
 STAGING_COLUMNS = ("vacancy_id", "source", "raw_json", "loaded_at")
@@ -38,10 +38,9 @@ def feed_candidates(feed: DataFrame, trim: bool = True, rules: Rules = DEFAULT_R
                        F.to_json(doc).alias("raw_json"))
 
 
-def sheet_candidates(sheet: DataFrame) -> DataFrame:
-    nested = sheet.select("*", sheet_id_text().alias("vacancy_id")).transform(
-        lambda df: nest_flat_rows(df, keep=["vacancy_id"])).where(F.col("error").isNull())
-    return nested.select("vacancy_id",
+def sheet_candidates(nested: DataFrame) -> DataFrame:
+    """Documents of ``nested_workbooks`` ready to stage."""
+    return nested.where(F.col("error").isNull()).select("vacancy_id",
                          F.lit("synthetic_hh").alias("source"), *SHEET_ORDER,
                          F.col("doc").alias("raw_json"))
 
@@ -98,7 +97,7 @@ def union_sources(feed: DataFrame, sheet: DataFrame) -> DataFrame:
     lines = feed_objects(feed).select(
         F.col("file_path").alias("origin"), F.col("line_no").alias("position"),
         "source", "vacancy_id")
-    rows = sheet_candidates(sheet).select(
+    rows = sheet_candidates(nested_workbooks([sheet])).select(
         F.col("workbook").alias("origin"), F.col("row_no").alias("position"),
         "source", "vacancy_id")
     return lines.unionByName(rows)

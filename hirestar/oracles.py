@@ -40,4 +40,7 @@ def oracle_queries() -> dict:
         "salary_bands": duckdb_sql.SALARY_BANDS,
         "hiring_velocity": duckdb_sql.HIRING_VELOCITY,
         "weekly_skill_demand": duckdb_sql.WEEKLY_SKILL_DEMAND,
+        "merge_companies": duckdb_sql.MERGE_COMPANIES,
+        "skill_pairs": duckdb_sql.SKILL_PAIRS,
+        "reposted_openings": duckdb_sql.REPOSTED_OPENINGS,
     }

@@ -58,7 +58,8 @@ def replay_days(wh: Warehouse, feed: DataFrame, sheet: DataFrame, days: Iterable
         pipeline.ingest_feed(wh, feed.where(F.col("ds") == date_lit(day)), as_of, rules)
         pipeline.ingest_sheet(wh, sheet.where(F.col("workbook").contains(day.isoformat())), as_of)
         pipeline.build_core(wh, as_of, rules, incremental=True)
-        pipeline.rebuild_marts(wh, as_of, rules, names=marts)
+        if marts:
+            pipeline.rebuild_marts(wh, as_of, rules, names=marts)
         mark_completed(wh, "replay", day)
 
 

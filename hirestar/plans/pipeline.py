@@ -9,6 +9,7 @@ whole, and publishing overwrites only its own day.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from hirestar.operators.conform import conform_vacancies
 from hirestar.operators.dimensions import city_rows, company_rows, id_by_name, skill_rows
 from hirestar.operators.extract import document_fields, parse_staged
 from hirestar.operators.joins import keys_present
+from hirestar.operators.lifecycle import last_sightings, sightings, still_open
+from hirestar.operators.names import merged_names
 from hirestar.operators.quality import assert_none_rejected, rejected, with_reasons_stored
 from hirestar.operators.staging import (
     FEED_ORDER, SHEET_ORDER, sheet_candidates, stage_new,
@@ -30,7 +33,7 @@ from hirestar.plans.parallel import run_all
 from hirestar.plans.warehouse import Warehouse
 from hirestar.functions.json import id_text
 from hirestar.sources.landing import parse_lines, trim_document
-from hirestar.sources.workbook import nest_flat_rows
+from hirestar.sources.workbook import nested_workbooks
 
 MART_NAMES = ("skills_stats", "company_stats", "market_dynamics")
 
@@ -96,12 +99,18 @@ def _report_feed(wh: Warehouse, feed: DataFrame, prepared: DataFrame, written: D
 
 def ingest_sheet(wh: Warehouse, sheet: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Stage spreadsheet rows under ``synthetic_hh``; returns the appended rows."""
-    digest = F.sha2(F.to_json(F.struct(*sorted(sheet.columns))), 256)
-    nested = nest_flat_rows(sheet.withColumn("digest", digest), keep=["digest"])
+    return ingest_workbooks(wh, [sheet], as_of)
+
+
+def ingest_workbooks(wh: Warehouse, sheets: Sequence[DataFrame], as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Stage spreadsheet tables that may differ in their columns, in one run.
+
+    Rejected rows, and all rows of a workbook without a required column, go to
+    quarantine and take no key from others."""
+    nested = nested_workbooks(sheets)
     wh.quarantine("workbook", keys=("workbook", "row_no", "digest"), rows=nested.where(F.col("error").isNotNull()).select(
         "workbook", "row_no", "digest", F.col("error").alias("reason"), timestamp_lit(as_of).alias("as_of")))
-    new = stage_new(sheet_candidates(sheet), wh.staging(), SHEET_ORDER, as_of)
-    return wh.append_staging(new)
+    return wh.append_staging(stage_new(sheet_candidates(nested), wh.staging(), SHEET_ORDER, as_of))
 
 
 # ---- core ------------------------------------------------------------------
@@ -197,6 +206,50 @@ def _reject_known_keys(wh: Warehouse, checked: DataFrame, facts: DataFrame) -> D
     return marked.withColumn("reasons", reasons).drop("_seen").select(*checked.columns)
 
 
+def expire_postings(wh: Warehouse, feed: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Close postings that are archived or were not seen for more than ``days``,
+    and open those that were seen again; marts built afterwards count open ones only.
+
+    Only parts of the fact in which a posting changes its state are written anew.
+    Returns every posting's last_seen, archived and is_active."""
+    keys = ["vacancy_id", "source"]
+    facts = wh.stored("vacancies")
+    seen = last_sightings(sightings(wh.staging(), feed))
+    states = _materialize(wh, facts.select(*keys, F.col("is_active").alias("_was")).join(seen, keys).withColumn(
+        "is_active", still_open(as_of, days)), "states")
+    changed = states.where("is_active != _was").select(*keys, F.col("is_active").alias("_now"))
+    parts = [r.part for r in changed.select(wh.fact_part(F.col("vacancy_id")).alias("part")).distinct().collect()]
+    if parts:
+        moved = F.col("_now").isNotNull()
+        rows = wh.stored("vacancies", parts).join(changed, keys, "left").withColumns({
+            "is_active": F.coalesce("_now", "is_active"),
+            "updated_at": F.when(moved, timestamp_lit(as_of)).otherwise(F.col("updated_at"))})
+        wh.commit_core({"vacancies": rows}, parts=parts)
+    return states.drop("_was")
+
+
+def merge_companies(wh: Warehouse) -> DataFrame:
+    """Leave one company row for all spellings of a name, and point the fact to it.
+
+    Only parts of the fact that hold other spellings are written anew.  Returns
+    every name with the one it is merged into and the postings of both."""
+    companies, facts = wh.core()["companies"], wh.stored("vacancies")
+    counts = facts.where("company_id is not null").groupBy("company_id").agg(F.count("*").alias("postings"))
+    named = companies.join(counts, "company_id", "left").groupBy("name").agg(
+        F.min("company_id").alias("company_id"), F.coalesce(F.sum("postings"), F.lit(0)).alias("postings"))
+    merged = _materialize(wh, merged_names(named), "merged-names")
+    kept = merged.where("name = merged_name").select("merged_name", F.col("company_id").alias("_kept"))
+    moves = _materialize(wh, companies.select("company_id", "name").join(merged.select("name", "merged_name"), "name")
+                         .join(kept, "merged_name").where("company_id != _kept").select("company_id", "_kept"), "moves")
+    if not moves.isEmpty():
+        parts = [r.part for r in facts.join(moves, "company_id", "left_semi")
+                 .select(wh.fact_part(F.col("vacancy_id")).alias("part")).distinct().collect()]
+        rows = wh.stored("vacancies", parts).join(moves, "company_id", "left").withColumn(
+            "company_id", F.coalesce("_kept", "company_id"))
+        wh.commit_core({"companies": companies.join(moves, "company_id", "left_anti"), "vacancies": rows}, parts=parts)
+    return merged.select(F.col("name").alias("company_name"), "merged_name", "postings", "merged_postings")
+
+
 def core_counts(wh: Warehouse) -> DataFrame:
     """Row count of each core table of the committed version, by table name."""
     frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("tbl"), "rows")
