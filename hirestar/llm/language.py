@@ -10,9 +10,11 @@ The profiles are learned from a sample of about ``TEXTS_PER_LANGUAGE`` different
 labelled texts per language, or all where there are fewer; a text teaches once,
 however many copies it has.  Everything else sees whole tables and whole texts.
 
-A language with under ``FEW_TEXTS`` different labelled texts has a thin profile that
-knows only part of its n-grams.  A low score then says little, so a text is taken
-for unknown only if such a language does not come near the best one either.
+A profile learned from little text knows only part of its language.  Which part is
+estimated from how many of its n-grams occurred just once, as those of a new text will
+be missing about as often.  A text's share of known n-grams is divided by that part, so
+languages with one labelled text and with thousands are measured alike.  The driver
+holds the profiles, some hundred thousand n-grams per language.
 
 Nulls and odd rows: a null text, or one without a letter, is ``und`` with score
 0; so is every text when there is nothing to learn from.  Rows without a label
@@ -24,30 +26,27 @@ are carried along untouched.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestar.llm.tables import documents, learning_fold
 from hirestar.llm.words import utf8
 
 TEXTS_PER_LANGUAGE = 2_000
-GRAMS_PER_LANGUAGE = 60_000
-FEW_TEXTS = 10
 GRAM = 5
-#: The n-gram of blanks alone, which every text ends with and which tells nothing.
+#: The n-gram of blanks alone, which every text ends with and which counts for nothing.
 BLANK = int.from_bytes(b" " * GRAM, "little")
 HASHES = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
-SLOT_BITS = 20
+#: Slots of the filter for each n-gram of its largest profile, at least.
+SLOTS_PER_GRAM = 12
 CHUNK = 1 << 20
 UNKNOWN = "und"
 MIN_SCORE = 0.3
-#: How near, as a part of the best score, a language with few texts has to come.
-NEAR = 0.5
 
 #: Letters in lower case; digits, marks and white space are all one blank.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
@@ -85,46 +84,48 @@ def pieces(texts: list[bytes]) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]
 @dataclass(frozen=True)
 class LanguageFilter:
     """``masks[w][slot]``: 64 languages a word; ``false``: a language's rate of
-    false positives, from how full its slice of the filter is; ``thin``: whether
-    it was learned from few texts."""
+    false positives, from how full its slice of the filter is; ``coverage``: the
+    part of its n-grams, as often as they occur, that its profile is likely to hold."""
 
     languages: list[str]
     masks: np.ndarray
     false: np.ndarray
-    thin: np.ndarray
+    coverage: np.ndarray
 
     @classmethod
-    def build(cls, profiles: dict[str, np.ndarray], few: Collection[str] = ()) -> LanguageFilter:
-        masks = np.zeros((len(profiles) // 64 + 1, 1 << SLOT_BITS), np.uint64)
+    def build(cls, profiles: dict[str, np.ndarray], coverage: list[float]) -> LanguageFilter:
+        bits = (SLOTS_PER_GRAM * max(map(len, profiles.values()))).bit_length()
+        masks = np.zeros((len(profiles) // 64 + 1, 1 << bits), np.uint64)
         for i, values in enumerate(profiles.values()):
-            for slot in slots(values):
+            for slot in slots(values, bits):
                 masks[i // 64][slot] |= np.uint64(1 << i % 64)
         full = [((masks[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean() for i in range(len(profiles))]
         small = len(profiles) <= 8
         return cls(list(profiles), masks.astype(np.uint8) if small else masks, np.array(full) ** len(HASHES),
-                   np.array([k in few for k in profiles], bool))
+                   np.array(coverage))
 
     def shares(self, texts: list[bytes]) -> np.ndarray:
-        """Per text and language, the share of n-grams that the language has."""
+        """Per text and language, the share of n-grams that the language's profile has,
+        in relation to the share that it would have of its own language."""
         hits = np.zeros((len(texts), len(self.languages)))
         total = np.zeros(len(texts))
         one = self.masks.dtype.type(1)
         for text, starts, owners in pieces(texts):
             values = grams(text)
-            lengths = np.diff(np.append(starts, len(values)))
-            np.add.at(total, owners, lengths)
-            where = slots(values)
+            told = values != BLANK
+            np.add.at(total, owners, np.add.reduceat(told, starts, dtype=np.int64))
+            where = slots(values, self.masks.shape[1].bit_length() - 1)
             for w, masks in enumerate(self.masks):
-                found = masks[where[0]] & masks[where[1]] & masks[where[2]]
+                found = masks[where[0]] & masks[where[1]] & masks[where[2]] * told
                 for i in range(64 * w, min(64 * w + 64, len(self.languages))):
                     bits = (found >> self.masks.dtype.type(i % 64)) & one
                     np.add.at(hits[:, i], owners, np.add.reduceat(bits, starts, dtype=np.int64))
         total = np.maximum(total, 1)[:, None]
-        return np.clip((hits - self.false * total) / (1 - self.false) / total, 0, 1)
+        return np.maximum((hits - self.false * total) / (1 - self.false) / total, 0) / self.coverage
 
 
-def slots(values: np.ndarray) -> list[np.ndarray]:
-    return [((values * h) >> np.uint64(64 - SLOT_BITS)).astype(np.int32) for h in HASHES]
+def slots(values: np.ndarray, bits: int) -> list[np.ndarray]:
+    return [((values * h) >> np.uint64(64 - bits)).astype(np.int32) for h in HASHES]
 
 
 def profile_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,18 +154,21 @@ def learn(labelled: DataFrame) -> LanguageFilter:
         .groupBy("lang").agg(F.count("*").alias("texts"), F.sum("copies").alias("rows"))
         .orderBy(F.desc("rows"), "lang").collect())}
     if not sizes:
-        return LanguageFilter([], np.zeros((1, 1), np.uint8), np.zeros(0), np.zeros(0, bool))
+        return LanguageFilter([], np.zeros((1, 1), np.uint8), np.zeros(0), np.zeros(0))
     share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, TEXTS_PER_LANGUAGE / n))))
     draw = F.pmod("digest", F.lit(1_000_003)) / 1_000_003
     sample = rows.where(draw < share[F.col("lang")]).select("lang", "text").distinct()
-    few = [k for k, n in sizes.items() if n < FEW_TEXTS]
-    ranked = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    top = (sample.mapInArrow(profile_counts, "lang string, gram long, n long")
-           .groupBy("lang", "gram").agg(F.sum("n").alias("n")).where(F.when(F.col("lang").isin(few), F.col("gram") != BLANK).otherwise(F.col("n") > 1))
-           .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= GRAMS_PER_LANGUAGE)
-           .groupBy("lang").agg(F.collect_list("gram").alias("grams")).collect())
-    found = {r["lang"]: np.array(r["grams"], np.uint64) for r in top}
-    return LanguageFilter.build({k: found[k] for k in sizes if k in found}, few)
+    profiles = {r["lang"]: r for r in (
+        sample.mapInArrow(profile_counts, "lang string, gram long, n long").where(F.col("gram") != BLANK)
+        .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        .groupBy("lang").agg(F.collect_list("gram").alias("grams"), F.sum("n").alias("total"),
+                             F.count_if(F.col("n") == 1).alias("once")).collect())}
+    found = [profiles[k] for k in sizes if k in profiles]
+    if not found:
+        return LanguageFilter([], np.zeros((1, 1), np.uint8), np.zeros(0), np.zeros(0))
+    # The chance that the next n-gram is a new one is the share of those seen once.
+    return LanguageFilter.build({r["lang"]: np.array(r["grams"], np.uint64) for r in found},
+                                [1 - r["once"] / (r["total"] + 1) for r in found])
 
 
 def identified(spark: SparkSession, model: LanguageFilter, text: Column) -> Column:
@@ -177,11 +181,10 @@ def identified(spark: SparkSession, model: LanguageFilter, text: Column) -> Colu
         own = shared.value
         shares = own.shares(utf8(texts))
         best = shares.argmax(axis=1)
-        score = shares[np.arange(len(best)), best]
-        near = (own.thin & (shares > 0) & (shares >= NEAR * score[:, None])).any(axis=1)
+        score = np.minimum(shares[np.arange(len(best)), best], 1)
         return pa.StructArray.from_arrays(
             [pa.array([own.languages[i] for i in best], pa.string()), pa.array(score, pa.float64()),
-             pa.array((score >= MIN_SCORE) | near)], ["lang", "score", "known"])
+             pa.array(score >= MIN_SCORE)], ["lang", "score", "known"])
 
     readable = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     none = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"),

@@ -4,9 +4,9 @@ A disguised word is read as the output of a noisy channel: letters replaced by
 similar signs, stretched, or set apart.  Every sign gives a few letters it may
 stand for, and a Viterbi search finds the likeliest word through that lattice under
 a character model counted over the whole corpus.  Plain words have a single reading
-and skip the search.  The restored words are then scored: words and word beginnings
-that labelled documents tie to toxicity count as evidence, and the strongest evidence
-in a text is its score.
+and skip the search.  Evidence is learned from restored words too: words and word
+beginnings that labelled documents tie to toxicity, however they write them.  The strongest
+evidence in a text is its score.
 
 Labels come from a sample of at most about ``LABELLED_ROWS`` rows; the character
 model and the scores cover whole tables and whole texts.
@@ -136,6 +136,7 @@ class Scorer:
     def __init__(self, counts: dict[str, int], evidence: dict[str, float]):
         self._restorer, self._evidence = Restorer(counts), evidence
         self._known: dict[str, float] = {}
+        self._read: dict[str, list[str]] = {}
 
     def restored(self, chunk: str) -> list[str]:
         core = _EDGES.sub("", chunk)
@@ -143,6 +144,19 @@ class Scorer:
             core = self._restorer.restore(core)
         return _WORD.findall(core)
 
+    def features(self, text: str) -> set[str]:
+        """All restored words of a text and their beginnings."""
+        text = text.lower()
+        chunks = {*text.split(), *SPACED.findall(text)}
+        return {f for chunk in chunks for word in self._words(chunk) for f in features(word)}
+
+    def _words(self, chunk: str) -> list[str]:
+        if chunk not in self._read:
+            if len(self._read) >= CACHED_WORDS:
+                self._read.clear()
+            self._read[chunk] = self.restored(chunk)
+        return self._read[chunk]
+
     def _weigh(self, chunk: str) -> float:
         value = max((self._evidence.get(f, 0.0) for w in self.restored(chunk) for f in features(w)), default=0.0)
         if len(self._known) < CACHED_WORDS and len(chunk) <= 40:
@@ -168,13 +182,13 @@ def scorer(learned: tuple[dict[str, int], dict[str, float]]) -> Scorer:
     return _latest[1]
 
 
-def feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def feature_counts(batches: Iterator[pa.RecordBatch], reader: Scorer) -> Iterator[pa.RecordBatch]:
     """Toxic and clean documents with each feature."""
     toxic: Counter = Counter()
     every: Counter = Counter()
     for batch in batches:
         for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-            own = {f for w in set(_WORD.findall((text or "").lower())) for f in features(w)}
+            own = reader.features(text or "")
             every.update(own)
             if label:
                 toxic.update(own)
@@ -191,14 +205,14 @@ def likelihood_ratio(bad: int, n: int, rate: float) -> float:
     return bad * log(bad / n / rate) + (clean * log(clean / n / (1 - rate)) if clean else 0.0)
 
 
-def origins(batches: Iterator[pa.RecordBatch], wanted: frozenset[str]) -> Iterator[pa.RecordBatch]:
+def origins(batches: Iterator[pa.RecordBatch], reader: Scorer, wanted: frozenset[str]) -> Iterator[pa.RecordBatch]:
     """Each wanted feature of a text with the least hash of the text's shingles,
     which near copies mostly share."""
     for batch in batches:
         found: list[str] = []
         origin: list[int] = []
         for text in batch.column("text").to_pylist():
-            own = wanted.intersection(f for w in set(_WORD.findall((text or "").lower())) for f in features(w))
+            own = wanted & reader.features(text or "")
             if own:
                 found += own
                 origin += [int(shingles(text.encode()).view("int64")[0])] * len(own)
@@ -224,7 +238,13 @@ def telling(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
     return out
 
 
-def learn_evidence(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
+def letter_counts(docs: DataFrame) -> dict[str, int]:
+    """The character model: how often three letters follow each other in all texts."""
+    return {r["gram"]: r["n"] for r in docs.select("text").mapInArrow(trigrams, "gram string, n long")
+            .groupBy("gram").agg(F.sum("n").alias("n")).collect()}
+
+
+def learn_evidence(docs: DataFrame, labels: DataFrame, letters: dict[str, int]) -> dict[str, float]:
     """The features that tell toxic documents, and how surely: the share of toxic
     documents among those that have the feature.
 
@@ -242,14 +262,15 @@ def learn_evidence(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
     rate = bad / size
     # The sample is bounded by LABELLED_ROWS rows of two numbers.
     rows = saved(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic"), "labelled")
+    shared = docs.sparkSession.sparkContext.broadcast((letters, {}))
     least = next(n for n in range(1, size + 1) if likelihood_ratio(n, n, rate) >= LEAST_EVIDENCE or n == size)
     counts = {r["feature"]: (r["n"], r["bad"]) for r in rows
-              .mapInArrow(feature_counts, "feature string, n long, bad long")
+              .mapInArrow(lambda b: feature_counts(b, scorer(shared.value)), "feature string, n long, bad long")
               .groupBy("feature").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
               .where((F.col("bad") >= least) & (F.col("bad") > rate * F.col("n"))).collect()
               if likelihood_ratio(r["bad"], r["n"], rate) >= LEAST_EVIDENCE}
     wanted = frozenset(counts)
-    mixed = (rows.where("toxic = 1").mapInArrow(lambda b: origins(b, wanted), "feature string, origin long")
+    mixed = (rows.where("toxic = 1").mapInArrow(lambda b: origins(b, scorer(shared.value), wanted), "feature string, origin long")
              .groupBy("feature", "origin").agg(F.count("*").cast("double").alias("n"))
              .groupBy("feature").agg(F.exp(-F.sum(F.col("n") * F.ln("n")) / F.sum("n")).alias("independent")))
     return telling({f: counts[f] for f, independent in mixed.collect()
@@ -258,9 +279,8 @@ def learn_evidence(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
 
 def toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, text: Column) -> Column:
     """Score of a text column of ``docs``, learned from ``labelled`` documents."""
-    counts = {r["gram"]: r["n"] for r in docs.select("text").mapInArrow(trigrams, "gram string, n long")
-              .groupBy("gram").agg(F.sum("n").alias("n")).collect()}
-    shared = docs.sparkSession.sparkContext.broadcast((counts, learn_evidence(labelled, labels)))
+    letters = letter_counts(docs)
+    shared = docs.sparkSession.sparkContext.broadcast((letters, learn_evidence(labelled, labels, letters)))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

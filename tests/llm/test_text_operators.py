@@ -278,7 +278,21 @@ def test_copies_of_a_toxic_text_teach_only_once(spark):
     texts = [copied + f" {prose(rng, 1)}" for _ in range(60)]
     texts += [f"{prose(rng, 30)} grumbol {prose(rng, 5)}" for _ in range(40)] + [prose(rng, 35) for _ in range(400)]
     known = spark.createDataFrame([(i, int(i < 100)) for i in range(500)], "doc_id long, toxic int")
-    assert {f for f in toxicity.learn_evidence(docs(spark, texts), known) if not f.endswith("*")} == {"grumbol"}
+    table = docs(spark, texts)
+    evidence = toxicity.learn_evidence(table, known, toxicity.letter_counts(table))
+    assert {f for f in evidence if not f.endswith("*")} == {"grumbol"}
+
+
+def test_a_word_labelled_only_in_disguise_is_known_plainly(spark):
+    rng = random.Random(14)
+    texts = [prose(rng, 30) + (" g.r.u.m.b.o.l" if i % 4 == 0 else "") for i in range(400)]  # an invented insult
+    table = docs(spark, texts)
+    known = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    probes = ["you grumbol", "grumb0l", "badoke ke"]
+    # The whole table holds the plain word too, so that letters alone can restore it.
+    every = table.unionByName(docs(spark, ["grumbol"] * 5))
+    scores = docs(spark, probes).select("doc_id", toxicity.toxicity(every, table, known, F.col("text")).alias("s"))
+    assert [r.s >= 0.5 for r in sorted(scores.collect())] == [True, True, False]
 
 
 def test_empty_tables(spark, tmp_path):
