@@ -2,12 +2,13 @@
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter
 from zlib import crc32
 
 from hirestar.llm import importance
-from tests.llm.test_text_operators import docs, odd_texts, prose, stored  # noqa: F401
+from tests.llm.test_text_operators import docs, prose, stored
 
 
 def features_by_hand(text):
@@ -34,11 +35,11 @@ def drawn_by_hand(texts, target, percent, least_words):
     return {(i, *row, places.get(i)) for i, row in rows.items()}
 
 
-def test_draw_by_brute_force(spark, odd_texts, tmp_path, monkeypatch):
+def test_draw_by_brute_force(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(importance, "BLOCK", 7)
-    import random
     rng = random.Random(3)
-    texts = odd_texts + [prose(rng, rng.randint(1, 60)) for _ in range(200)] + ["ÄB c-d A1\0b"]
+    odd = [None, "", " \n", "one", "!!!", "a b", "A  B", "é ü 漢字 🙂 x", prose(rng, 5_000)]
+    texts = odd + [prose(rng, rng.randint(1, 60)) for _ in range(200)] + ["ÄB c-d A1\0b"]
     target = [prose(rng, 40, ("ba", "do")), None, "", "漢字 x"]
     folder = stored(tmp_path, spark, documents=docs(spark, texts), benchmark=spark.createDataFrame(
         [(str(i), t) for i, t in enumerate(target)], "item_id string, text string"))
@@ -47,7 +48,6 @@ def test_draw_by_brute_force(spark, odd_texts, tmp_path, monkeypatch):
 
 
 def test_draw_prefers_texts_like_the_target(spark):
-    import random
     rng = random.Random(4)
     texts = [prose(rng, 40, ("ba", "do") if i % 5 == 0 else ("tri", "plo")) for i in range(500)]
     target = docs(spark, [prose(rng, 40, ("ba", "do")) for _ in range(20)])
