@@ -59,6 +59,12 @@ def text_at(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "string")
 
 
+def string_at(doc: Column, path: str) -> Column:
+    """Field as text if it is a JSON string; any other value gives NULL."""
+    value = value_at(doc, path)
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def amount_at(doc: Column, path: str) -> Column:
     """A number, also when it is too large for the wide type: then a value
     beyond every limit, so that it never reads as missing."""

@@ -23,6 +23,11 @@ def plain_name(name: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
 
 
+def loose_text(text: Column) -> Column:
+    """Lower-case text in which each run of white space and hyphens is one space."""
+    return F.trim(F.regexp_replace(F.lower(text), r"(?U)[\s\-]+", " "))
+
+
 def split_list(cell: Column) -> Column:
     """Split on commas, strip each piece, drop empty ones; order and repeats stay."""
     pieces = F.transform(F.split(cell, ","), strip_unicode)

@@ -26,6 +26,7 @@ from hirestar.operators.joins import keys_present
 from hirestar.operators.lifecycle import last_sightings, sightings, still_open
 from hirestar.operators.names import merged_names
 from hirestar.operators.quality import assert_none_rejected, rejected, with_reasons_stored
+from hirestar.operators.skills import job_text, merged_skill, merged_skills, named_skills
 from hirestar.operators.staging import (
     FEED_ORDER, SHEET_ORDER, sheet_candidates, stage_new,
 )
@@ -250,6 +251,61 @@ def merge_companies(wh: Warehouse) -> DataFrame:
     return merged.select(F.col("name").alias("company_name"), "merged_name", "postings", "merged_postings")
 
 
+def merge_skills(wh: Warehouse) -> None:
+    """Leave one skill row for all spellings of a name, and point every link to it.
+
+    Only parts that hold other spellings are written anew.  Postings that arrive later
+    bring their own spellings, until skills are merged again."""
+    skills = wh.core()["skills"].withColumn("merged", merged_skill(F.col("skill_name")))
+    kept = skills.where("merged != ''").groupBy("merged").agg(F.min("skill_id").alias("kept"))
+    moves = _materialize(wh, skills.join(kept, "merged", "left"), "merged-skills")
+    changed = moves.where("skill_name != merged or kept is null or skill_id != kept").select("skill_id")
+    if changed.isEmpty():
+        return
+    parts = _parts_of(wh, wh.stored("vacancy_skills").join(changed, "skill_id", "left_semi"))
+    names = moves.where("kept is not null").select(F.col("kept").alias("skill_id"), F.col("merged").alias("skill_name")).distinct()
+    tables = {"skills": names}
+    if parts:
+        tables |= _with_skills(wh.stored("vacancies", parts).withColumn("skills", merged_skills("skills")), names)
+    wh.commit_core(tables, parts=parts)
+
+
+def skills_from_text(wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Link the skills that postings name in their title or text but do not list.
+
+    Returns every posting's named skills by merged name, and whether it lists them."""
+    keys = ["vacancy_id", "source"]
+    facts = wh.stored("vacancies")
+    names = wh.core()["skills"].withColumn("merged", merged_skill(F.col("skill_name"))).where("merged != ''")
+    texts = parse_staged(wh.staging()).select(F.col("vacancy_id").alias("staged_id"), "source", job_text(F.col("doc")).alias("text"))
+    texts = _materialize(wh, texts.join(facts.select("staged_id", *keys), ["staged_id", "source"]).select(*keys, "text"), "job-texts")
+    named = named_skills(texts, names.select(F.col("merged").alias("skill_name")), keys)
+    listed = facts.select(*keys, F.explode(merged_skills("skills")).alias("skill_name"), F.lit(True).alias("listed"))
+    found = _materialize(wh, named.join(listed, [*keys, "skill_name"], "left").withColumn(
+        "listed", F.coalesce("listed", F.lit(False))), "named-skills")
+    new = found.where("not listed")
+    parts = _parts_of(wh, new)
+    if parts:
+        spelled = names.groupBy("merged").agg(F.min_by("skill_name", "skill_id").alias("name"))
+        own = new.join(spelled, F.col("skill_name") == F.col("merged")).groupBy(*keys).agg(F.collect_list("name").alias("_named"))
+        rows = wh.stored("vacancies", parts).join(own, keys, "left").withColumns({
+            "skills": F.when(F.col("_named").isNull(), F.col("skills")).otherwise(
+                F.array_union(F.coalesce("skills", F.array().cast("array<string>")), "_named")),
+            "updated_at": F.when(F.col("_named").isNull(), F.col("updated_at")).otherwise(timestamp_lit(as_of))})
+        wh.commit_core(_with_skills(rows, wh.core()["skills"]), parts=parts)
+    return found
+
+
+def _with_skills(facts: DataFrame, skills: DataFrame) -> dict:
+    """Parts of the fact together with the links that its skills make."""
+    return {"vacancies": facts, "vacancy_skills": keyed_links(pooled_skills(facts), skills)}
+
+
+def _parts_of(wh: Warehouse, rows: DataFrame) -> list:
+    """The parts of the fact that hold the vacancy ids of ``rows``."""
+    return [r.part for r in rows.select(wh.fact_part(F.col("vacancy_id")).alias("part")).distinct().collect()]
+
+
 def core_counts(wh: Warehouse) -> DataFrame:
     """Row count of each core table of the committed version, by table name."""
     frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("tbl"), "rows")

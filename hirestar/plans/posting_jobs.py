@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hirestar.config import DEFAULT_AS_OF
 from hirestar.operators import lifecycle, pay, skills
 from hirestar.operators.conform import conform_vacancies
+from hirestar.operators.joins import checkpointed
 from hirestar.plans import core_jobs, pipeline
 from hirestar.plans.common import checked, inputs, open_warehouse
 from hirestar.plans.history_jobs import replay_days
@@ -63,3 +64,26 @@ def estimate_salary(spark: SparkSession, root: str) -> DataFrame:
     """Estimated pay where none is named, and for every fifth posting to check the estimates."""
     facts = conform_vacancies(checked(spark, root), keep=["skills"])
     return pay.estimated_pay(facts, F.col("vacancy_id") % 5 == 0)
+
+
+def merge_skills(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The skill mart's day with every skill counted once, however its name is spelled."""
+    wh = open_warehouse(spark, root, "merge-skills")
+    pipeline.build_core(wh, as_of)
+    pipeline.merge_skills(wh)
+    pipeline.rebuild_marts(wh, as_of, names=("skills_stats",))
+    return wh.mart("skills_stats").where(F.col("stat_date") == F.lit(as_of.date()))
+
+
+def skills_from_text(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Skills that postings name in their texts, linked where their own list lacks them."""
+    wh = open_warehouse(spark, root, "named-skills")
+    pipeline.build_core(wh, as_of)
+    return pipeline.skills_from_text(wh, as_of)
+
+
+def skill_premium(spark: SparkSession, root: str) -> DataFrame:
+    """How much more a posting pays for asking for a skill."""
+    facts = checkpointed(conform_vacancies(checked(spark, root), keep=["skills"]))
+    pooled = facts.groupBy("vacancy_id").agg(F.flatten(F.collect_set("skills")).alias("skills"))
+    return pay.skill_factors(facts, pooled.select("vacancy_id", skills.merged_skills("skills").alias("skills")))
