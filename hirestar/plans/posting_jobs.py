@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestar.config import DEFAULT_AS_OF
-from hirestar.operators import lifecycle, pay, skills
+from hirestar.operators import drift, lifecycle, pay, roles, skills
 from hirestar.operators.conform import conform_vacancies
 from hirestar.operators.joins import checkpointed
 from hirestar.plans import core_jobs, pipeline
@@ -87,3 +87,14 @@ def skill_premium(spark: SparkSession, root: str) -> DataFrame:
     facts = checkpointed(conform_vacancies(checked(spark, root), keep=["skills"]))
     pooled = facts.groupBy("vacancy_id").agg(F.flatten(F.collect_set("skills")).alias("skills"))
     return pay.skill_factors(facts, pooled.select("vacancy_id", skills.merged_skills("skills").alias("skills")))
+
+
+def field_drift(spark: SparkSession, root: str) -> DataFrame:
+    """The fields that each source's documents carry, week by week."""
+    return drift.field_drift(inputs(spark, root, "staged_docs"))
+
+
+def assign_roles(spark: SparkSession, root: str) -> DataFrame:
+    """The search role of every posting; every fifth landed one is held out to check them."""
+    return roles.assigned_roles(inputs(spark, root, "staged_docs"), inputs(spark, root, "feed_lines"),
+                                F.col("vacancy_id") % 5 == 0)
