@@ -27,11 +27,11 @@ from hirestar.sources.tables import table_path
 NOON = dt.time(12, 0)
 
 
-def _days(first: dt.date, last: dt.date) -> list:
+def landing_days(first: dt.date, last: dt.date) -> list:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def _at_noon(day: dt.date) -> dt.datetime:
+def at_noon(day: dt.date) -> dt.datetime:
     return dt.datetime.combine(day, NOON)
 
 
@@ -54,7 +54,7 @@ def replay_days(wh: Warehouse, feed: DataFrame, sheet: DataFrame, days: Iterable
     for day in sorted(days):
         if day in done:
             continue
-        as_of = _at_noon(day)
+        as_of = at_noon(day)
         pipeline.ingest_feed(wh, feed.where(F.col("ds") == date_lit(day)), as_of, rules)
         pipeline.ingest_sheet(wh, sheet.where(F.col("workbook").contains(day.isoformat())), as_of)
         pipeline.build_core(wh, as_of, rules, incremental=True)
@@ -68,7 +68,7 @@ def backfill_mart_history(spark: SparkSession, root: str, first: dt.date = dt.da
     """Company mart history of a day-by-day replay of the landing days."""
     wh = open_warehouse(spark, root, "backfill")
     replay_days(wh, inputs(spark, root, "feed_lines"), inputs(spark, root, "sheet_rows"),
-                _days(first, last))
+                landing_days(first, last))
     return wh.mart("company_stats")
 
 
@@ -96,10 +96,10 @@ def mart_history(spark: SparkSession, root: str, mart: str, days: Iterable[dt.da
     staged = inputs(spark, root, "staged_docs")
     for day in sorted(set(days)):
         path = new_run_dir(spark, "staged-by")
-        staged.where(F.col("loaded_at") <= timestamp_lit(_at_noon(day))).write.parquet(path)
+        staged.where(F.col("loaded_at") <= timestamp_lit(at_noon(day))).write.parquet(path)
         past = Warehouse.create(spark, new_run_dir(spark, "past"), [path], _known_paths(root))
-        pipeline.build_core(past, _at_noon(day))
-        rows = pipeline.compute_marts(past.core(), _at_noon(day), names=(mart,))[mart]
+        pipeline.build_core(past, at_noon(day))
+        rows = pipeline.compute_marts(past.core(), at_noon(day), names=(mart,))[mart]
         history.replace_snapshot(mart, rows, day)
     return history.mart(mart)
 
@@ -163,14 +163,14 @@ def replace_snapshot(spark: SparkSession, root: str, cutoff: dt.datetime = dt.da
     """skills_stats history where the last day is rebuilt from older staging only."""
     wh = _core_warehouse(spark, root, "snapshot")
     for day in (dt.date(2026, 5, 31), dt.date(2026, 6, 1)):
-        pipeline.rebuild_marts(wh, _at_noon(day), names=("skills_stats",))
+        pipeline.rebuild_marts(wh, at_noon(day), names=("skills_stats",))
     older_path = new_run_dir(spark, "staging-before")
     (inputs(spark, root, "staged_docs").where(F.col("loaded_at") < timestamp_lit(cutoff))
      .write.parquet(older_path))
     older = Warehouse.create(spark, new_run_dir(spark, "snapshot-older"), [older_path],
                              _known_paths(root))
     pipeline.build_core(older)
-    as_of = _at_noon(dt.date(2026, 6, 1))
+    as_of = at_noon(dt.date(2026, 6, 1))
     rows = pipeline.compute_marts(older.core(), as_of, names=("skills_stats",))["skills_stats"]
     wh.replace_snapshot("skills_stats", rows, as_of.date())
     return wh.mart("skills_stats")
@@ -183,8 +183,8 @@ def _known_paths(root: str) -> dict:
 def scan_snapshot(spark: SparkSession, root: str, ds: dt.date = dt.date(2026, 5, 30)) -> DataFrame:
     """One day of a market_dynamics history of three days."""
     wh = _core_warehouse(spark, root, "scan")
-    for day in _days(dt.date(2026, 5, 29), dt.date(2026, 5, 31)):
-        pipeline.rebuild_marts(wh, _at_noon(day), names=("market_dynamics",))
+    for day in landing_days(dt.date(2026, 5, 29), dt.date(2026, 5, 31)):
+        pipeline.rebuild_marts(wh, at_noon(day), names=("market_dynamics",))
     return wh.mart("market_dynamics").where(F.col("stat_date") == date_lit(ds))
 
 
@@ -192,18 +192,18 @@ def publish_mart(spark: SparkSession, root: str, scope: str = "day") -> DataFram
     """Publish two days of company_stats in turn; all serving rows afterwards."""
     wh = _core_warehouse(spark, root, "publish-mart")
     for day in (dt.date(2026, 5, 30), dt.date(2026, 5, 31)):
-        pipeline.rebuild_marts(wh, _at_noon(day), names=("company_stats",))
+        pipeline.rebuild_marts(wh, at_noon(day), names=("company_stats",))
     for day in (dt.date(2026, 5, 30), dt.date(2026, 5, 31)):
-        pipeline.publish_mart(wh, "company_stats", day, _at_noon(day), scope)
+        pipeline.publish_mart(wh, "company_stats", day, at_noon(day), scope)
     return wh.serving("company_stats").drop("stat_month")
 
 
 def sorted_layout(spark: SparkSession, root: str) -> DataFrame:
     """A week of market_dynamics stored by month and day, read back."""
     wh = _core_warehouse(spark, root, "layout")
-    for day in _days(dt.date(2026, 5, 25), dt.date(2026, 5, 31)):
-        pipeline.rebuild_marts(wh, _at_noon(day), names=("market_dynamics",))
-        pipeline.publish_mart(wh, "market_dynamics", day, _at_noon(day))
+    for day in landing_days(dt.date(2026, 5, 25), dt.date(2026, 5, 31)):
+        pipeline.rebuild_marts(wh, at_noon(day), names=("market_dynamics",))
+        pipeline.publish_mart(wh, "market_dynamics", day, at_noon(day))
     return wh.serving("market_dynamics").select(
         "stat_month", "stat_date", "city_name", "is_total", "total_vacancies")
 

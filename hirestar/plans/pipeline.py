@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hirestar import schemas
 from hirestar.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from hirestar.functions.time import timestamp_lit
+from hirestar.functions.time import date_lit, timestamp_lit
 from hirestar.operators import marts as mart_ops
 from hirestar.operators.bridge import keyed_links, name_links, pooled_skills
 from hirestar.operators.conform import conform_vacancies
@@ -28,7 +28,7 @@ from hirestar.operators.names import merged_names
 from hirestar.operators.quality import assert_none_rejected, rejected, with_reasons_stored
 from hirestar.operators.skills import job_text, merged_skill, merged_skills, named_skills
 from hirestar.operators.staging import (
-    FEED_ORDER, SHEET_ORDER, sheet_candidates, stage_new,
+    FEED_ORDER, KEY, SHEET_ORDER, sheet_candidates, stage_new,
 )
 from hirestar.plans.parallel import run_all
 from hirestar.plans.warehouse import Warehouse
@@ -48,7 +48,8 @@ def ingest_feed(wh: Warehouse, feed: DataFrame, as_of: dt.datetime = DEFAULT_AS_
     Lines are parsed once into a written table of the run.  Rejected lines go
     to quarantine with file, line, digest and reason; a per source, day and search
     report counts lines read, skipped, rejected and staged.  Replaying the
-    same files stages nothing."""
+    same files stages nothing, and files of a load that was undone are left out."""
+    feed = _without_undone(wh, feed)
     prepared_path = wh.work_path("feed")
     prepare_feed(feed, rules).write.parquet(prepared_path)
     prepared = wh.spark.read.parquet(prepared_path)
@@ -63,6 +64,47 @@ def ingest_feed(wh: Warehouse, feed: DataFrame, as_of: dt.datetime = DEFAULT_AS_
     return written
 
 
+def _without_undone(wh: Warehouse, feed: DataFrame) -> DataFrame:
+    for source, ds in wh.undone_loads():
+        feed = feed.where(~((F.col("source") == source) & (F.col("ds") == date_lit(ds))))
+    return feed
+
+
+def rollback_load(wh: Warehouse, feed: DataFrame, source: str, ds: dt.date, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Leave staging, core and marts as if ``source`` had landed nothing on ``ds``.
+
+    A posting that the load had staged is replaced by its next landing, staged as of the
+    run that read it, or removed.  The files of the load are never staged again.  Returns
+    the load's postings with what became of them, also when it was undone before.
+
+    Staging changes in one step and the core in another.  After a stop in between, the
+    next build or rollback sees that the core holds batches that are gone and builds it anew."""
+    if (source, ds) not in wh.undone_loads():
+        own = feed.where(F.col("source") == source)
+        lines = _materialize(wh, prepare_feed(_without_undone(wh, own)).where("error is null").select(
+            *KEY, *FEED_ORDER, "raw_json"), "landed")
+        # The reports of the ingests tell which days each run read.
+        runs = wh.reported("ingest_feed", "source string, ds date, as_of timestamp_ntz").where(
+            F.col("source") == source).select("ds", F.col("as_of").alias("loaded_at")).distinct()
+        batches = wh.appended_batches()
+        staged = wh.staging(batches).withColumn("batch", F.element_at(F.split(F.input_file_name(), "/"), -2))
+        origins = (staged.select(*KEY, "loaded_at", "batch").join(runs, "loaded_at").join(lines.drop("raw_json"), [*KEY, "ds"])
+                   .groupBy(*KEY, "batch").agg(F.min(F.struct(*FEED_ORDER)).alias("line")))
+        following = lines.where(F.col("ds") != date_lit(ds)).join(runs, "ds").groupBy(*KEY).agg(
+            F.min(F.struct("loaded_at", *FEED_ORDER, "raw_json")).alias("next"))
+        undone = _materialize(wh, origins.where(F.col("line.ds") == date_lit(ds)).join(following, KEY, "left").select(
+            *KEY, "batch", F.when(F.col("next").isNull(), "removed").otherwise("replaced").alias("action"),
+            "next.raw_json", "next.loaded_at"), "undone-load")
+        names = {r.batch for r in undone.select("batch").distinct().collect()}
+        touched = [b for b in batches if b.rsplit("/", 1)[1] in names]
+        kept = wh.staging(touched).join(undone, KEY, "left_anti")
+        wh.replace_batches(touched, kept.unionByName(undone.where("action = 'replaced'").select(*kept.columns)),
+                           source, ds, undone.inputFiles()[0].rsplit("/", 1)[0])
+    build_core(wh, as_of, incremental=True)
+    rebuild_marts(wh, as_of)
+    return wh.spark.read.parquet(wh.undone_loads()[source, ds]).drop("batch")
+
+
 def prepare_feed(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every non-blank landed line with its error and digest, or its staging key
     and document (shape A trimmed)."""
@@ -138,14 +180,18 @@ def build_core(wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules =
     the fact and its links that hold their vacancy ids are written anew; all
     others stay as they are.  A new document whose integer key was staged before
     is a repeated key, as in a full build: it is rejected together with the
-    earlier one.  Unchanged fact rows keep their audit timestamps.
+    earlier one.  Unchanged fact rows keep their audit timestamps.  If the core
+    holds batches that have left staging, everything is built anew, dimensions
+    included.
 
     Staging is parsed and checked once into a written table of the run, so
     dimensions, fact and bridge all read typed columns.  Rejected documents are
     committed with the core, with their reasons; ``strict`` fails the run instead."""
-    batches = wh.staging_batches()
+    batches, afresh = wh.staging_batches(), False
+    done = wh.processed_batches()
+    if not done <= set(batches):
+        incremental, afresh = False, True
     if incremental:
-        done = wh.processed_batches()
         batches = [b for b in batches if b not in done]
         if not batches:
             return wh.core_version()
@@ -164,7 +210,7 @@ def build_core(wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules =
     if strict:
         assert_none_rejected(checked)
 
-    known = wh.core()
+    known = ({name: wh.known_before(name) for name in ("companies", "cities", "skills")} if afresh else wh.core())
     companies, cities, skills = run_all([
         lambda: company_rows(checked, known["companies"], as_of),
         lambda: city_rows(checked, known["cities"]),
@@ -187,6 +233,9 @@ def build_core(wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules =
     changed = {"vacancies": facts,
                "vacancy_skills": keyed_links(pooled_skills(links), known["skills"].unionByName(skills))}
     added = {"companies": companies, "cities": cities, "skills": skills}
+    if afresh:
+        changed |= {name: known[name].unionByName(rows) for name, rows in added.items()}
+        added = {}
     (changed if kept is None else added)["rejects"] = rejects.withColumn("as_of", timestamp_lit(as_of))
     return wh.commit_core(changed, added, parts, processed=batches)
 

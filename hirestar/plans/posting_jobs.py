@@ -13,7 +13,7 @@ from hirestar.operators.conform import conform_vacancies
 from hirestar.operators.joins import checkpointed
 from hirestar.plans import core_jobs, pipeline
 from hirestar.plans.common import checked, inputs, open_warehouse
-from hirestar.plans.history_jobs import replay_days
+from hirestar.plans.history_jobs import at_noon, landing_days, replay_days
 
 
 def expire_postings(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
@@ -98,3 +98,14 @@ def assign_roles(spark: SparkSession, root: str) -> DataFrame:
     """The search role of every posting; every fifth landed one is held out to check them."""
     return roles.assigned_roles(inputs(spark, root, "staged_docs"), inputs(spark, root, "feed_lines"),
                                 F.col("vacancy_id") % 5 == 0)
+
+
+def rollback_load(spark: SparkSession, root: str, source: str = "hh.ru", ds: dt.date = dt.date(2026, 5, 26),
+                  first: dt.date = dt.date(2026, 5, 25), last: dt.date = dt.date(2026, 5, 31)) -> DataFrame:
+    """Stage the landing days in order, build core and marts, then undo one day's load of one source."""
+    wh, feed = open_warehouse(spark, root, "rollback"), inputs(spark, root, "feed_lines")
+    for day in landing_days(first, last):
+        pipeline.ingest_feed(wh, feed.where(F.col("ds") == F.lit(day)), at_noon(day))
+    pipeline.build_core(wh, at_noon(last))
+    pipeline.rebuild_marts(wh, at_noon(last))
+    return pipeline.rollback_load(wh, feed, source, ds, at_noon(last))

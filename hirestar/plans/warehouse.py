@@ -1,8 +1,9 @@
 """The warehouse's storage layout on any Hadoop-compatible file system.
 
 ``<root>/staging``     the staging table: registered base folders plus
-                       appended batches (append only, never rewritten),
-                       each batch registered once written
+                       appended batches, each registered once written; a
+                       batch may take the place of earlier ones, without the
+                       documents of a load that was undone
 ``<root>/core``        the five core tables and the rejected documents, in
                        pieces; an append-only commit log names the pieces that
                        each version wrote and the staging batches it absorbed
@@ -42,7 +43,15 @@ _COMMITS = T.StructType([
     T.StructField("path", T.StringType()),
 ])
 _DAYS = T.StructType([T.StructField("day", T.DateType())])
-_SOURCES = T.StructType([T.StructField("path", T.StringType())])
+_BATCHES = T.StructType([
+    T.StructField("path", T.StringType()),
+    # Earlier batches that this one takes the place of.
+    T.StructField("replaces", T.ArrayType(T.StringType())),
+    # The landed load that this batch undoes, and the folder listing its postings.
+    T.StructField("source", T.StringType()),
+    T.StructField("ds", T.DateType()),
+    T.StructField("listing", T.StringType()),
+])
 # Commit-log rows that are not core tables: staging base folders (version 0)
 # and the staging batches a version absorbed.
 _BASE = "_staging_base"
@@ -93,16 +102,21 @@ class Warehouse:
         return self.spark.createDataFrame([], schema)
 
     # ---- staging ---------------------------------------------------------
-    def _paths(self, table: str) -> list:
-        rows = self._read(_SOURCES, f"{self.root}/staging/{table}").collect()
-        return [r.path for r in rows]
+    def _batches(self) -> list:
+        return self._read(_BATCHES, f"{self.root}/staging/_batches").collect()
+
+    def appended_batches(self) -> list:
+        """Folders of the appended batches, without those that others replaced."""
+        rows = self._batches()
+        replaced = {path for r in rows for path in r.replaces or ()}
+        return [r.path for r in rows if r.path not in replaced]
 
     def staging_batches(self) -> list:
         """Folders making up staging: registered base tables, then appended
         batches in the order they were appended."""
         if self._bases is None:
             self._bases = [r.path for r in self._log() if r.tbl == _BASE]
-        return self._bases + self._paths("_batches")
+        return self._bases + self.appended_batches()
 
     def staging(self, batches: list | None = None) -> DataFrame:
         """Staged rows of the given batch folders (all of staging by default)."""
@@ -114,7 +128,7 @@ class Warehouse:
 
     def appended(self) -> DataFrame:
         """Rows appended to staging since the warehouse was created."""
-        return self.staging(self._paths("_batches"))
+        return self.staging(self.appended_batches())
 
     def append_staging(self, rows: DataFrame) -> DataFrame:
         """Append rows as a new batch folder and register it; returns the batch
@@ -128,13 +142,28 @@ class Warehouse:
         count = written.count()
         if not count:
             return written
-        self.spark.createDataFrame([(batch,)], _SOURCES).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/staging/_batches")
+        self._register(batch)
         self.report("loads", self.spark.createDataFrame(
             [(batch, count)], "batch string, rows bigint")
             .withColumn("logged_at", F.current_timestamp()))
         return written
 
+    def _register(self, *batch) -> None:
+        row = (*batch, *[None] * (len(_BATCHES) - len(batch)))
+        self.spark.createDataFrame([row], _BATCHES).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/staging/_batches")
+
+    def replace_batches(self, old: list, rows: DataFrame, source: str, ds: dt.date, listing: str) -> None:
+        """Let ``rows`` take the place of the batches ``old`` and record that the load of
+        ``source`` and ``ds`` is undone, both in one step."""
+        batch = f"{self.root}/staging/appended/{uuid.uuid4().hex}"
+        rows.select(*schemas.STAGING.fieldNames()).write.parquet(batch)
+        self._register(batch, old, source, ds, listing)
+
+    def undone_loads(self) -> dict:
+        """Loads that were undone, by source and landing day, with the folder listing their postings."""
+        return {(r.source, r.ds): r.listing for r in self._batches() if r.listing}
+
     # ---- quarantine and reports -------------------------------------------
     def quarantine(self, kind: str, rows: DataFrame, keys: tuple = ()) -> None:
         """Keep rejected rows; those whose ``keys`` are kept already are not repeated."""
@@ -152,6 +181,10 @@ class Warehouse:
     def report(self, kind: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(f"{self.root}/reports/{kind}")
 
+    def reported(self, kind: str, schema: str) -> DataFrame:
+        """The named columns of all reports of a kind."""
+        return self._read(T.StructType.fromDDL(schema), f"{self.root}/reports/{kind}")
+
     # ---- core ------------------------------------------------------------
     def _commits(self) -> DataFrame:
         return self.spark.read.schema(_COMMITS).parquet(f"{self.root}/core/_commits")
@@ -193,9 +226,18 @@ class Warehouse:
         """Staged documents that the committed core turned down, with their reasons."""
         return self.stored("rejects")
 
+    def known_before(self, table: str) -> DataFrame:
+        """The rows of a dimension that the warehouse was created with."""
+        path = next(r.path for r in self._log() if r.tbl == table and not r.version)
+        return self._read(schemas.STORED[table], path)
+
     def processed_batches(self) -> set:
-        """Staging batches absorbed by the committed core versions."""
-        return {r.path for r in self._log() if r.tbl == _ABSORBED}
+        """Staging batches that the committed core is made of."""
+        found: set = set()
+        # A version built from all of staging first forgets what earlier ones absorbed.
+        for r in sorted((r for r in self._log() if r.tbl == _ABSORBED), key=lambda r: (r.version, r.path != "")):
+            found = found | {r.path} if r.path else set()
+        return found
 
     def fact_part(self, vacancy_id: Column) -> Column:
         """The part that a vacancy id's fact rows and skill links are stored in."""
@@ -232,6 +274,9 @@ class Warehouse:
             jobs.append((name, self.stored(name).unionByName(rows.select(*schemas.STORED[name].fieldNames()))
                          if many else rows, many))
         rows = [row for written in run_all([lambda job=job: write(*job) for job in jobs]) for row in written]
+        processed = list(processed)
+        if processed and parts is None:  # built from these batches alone
+            rows.append((version, _ABSORBED, None, ""))
         rows += [(version, _ABSORBED, None, b) for b in processed]
         self.spark.createDataFrame(rows, _COMMITS).coalesce(1).write.mode("append").parquet(
             f"{self.root}/core/_commits")
