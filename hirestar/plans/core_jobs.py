@@ -18,6 +18,7 @@ from hirestar.operators import dimensions, trends
 from hirestar.operators.bridge import name_links, rebuild_bridge as _rebuild_bridge
 from hirestar.operators.bridge import star_join as _star_join
 from hirestar.operators.conform import conform_vacancies
+from hirestar.operators.joins import checkpointed
 from hirestar.plans import pipeline
 from hirestar.plans.common import checked, checked_once, inputs, open_warehouse
 from hirestar.schemas import VACANCY_SKILLS
@@ -73,12 +74,16 @@ def star_join(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("vacancy_id", "source", "skill_name", "city_name")
 
 
-def approx_distinct_companies_by_skill(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct hiring companies per skill (HyperLogLog++)."""
+def approx_distinct_companies_by_skill(spark: SparkSession, root: str, exact_below: int = 1000) -> DataFrame:
+    """Distinct hiring companies per skill: approximate for skills of many companies
+    (HyperLogLog++), exact for those of fewer than ``exact_below``."""
     docs = checked_once(spark, root)
-    rows = _star_join(conform_vacancies(docs), _links(spark, root, docs))
-    return rows.groupBy("skill_name").agg(
-        F.approx_count_distinct("company_name", 0.01).alias("approx_companies"))
+    rows = checkpointed(_star_join(conform_vacancies(docs), _links(spark, root, docs)).select("skill_name", "company_name"))
+    rough = checkpointed(rows.groupBy("skill_name").agg(F.approx_count_distinct("company_name", 0.01).alias("approx_companies")))
+    few = F.col("approx_companies") < exact_below
+    exact = rows.join(rough.where(few), "skill_name", "left_semi").groupBy("skill_name").agg(
+        F.count_distinct("company_name").alias("approx_companies"))
+    return rough.where(~few).unionByName(exact)
 
 
 def build_core_tables(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,

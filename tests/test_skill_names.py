@@ -140,3 +140,15 @@ def test_pay_factors_solve_the_penalised_squares(spark, scale):
         assert math.isclose(r.pay_factor, math.exp(effects[r.skill_name]), rel_tol=1e-8)
         assert r.postings == sum(r.skill_name in own for _, own in used)
     assert pay.skill_factors(facts.limit(0), facts.limit(0).selectExpr("vacancy_id", "array('p') skills")).count() == 0
+
+
+def test_few_companies_are_counted_exactly(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    names = {(r.vacancy_id, r.source): r.company_name for r in conform_vacancies(checked(spark, root)).collect()}
+    own = {}
+    for r in core_jobs.star_join(spark, root).collect():
+        own.setdefault(r.skill_name, set()).add(names[r.vacancy_id, r.source])
+    want = {skill: len(companies - {None}) for skill, companies in own.items()}
+    assert {tuple(r) for r in core_jobs.approx_distinct_companies_by_skill(spark, root).collect()} == set(want.items())
+    rough = dict(map(tuple, core_jobs.approx_distinct_companies_by_skill(spark, root, exact_below=5).collect()))
+    assert rough.keys() == want.keys() and all(abs(rough[s] - n) <= max(1, 0.05 * n) for s, n in want.items())
