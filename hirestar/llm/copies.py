@@ -31,6 +31,7 @@ gives an empty result; other columns are carried along.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
@@ -39,7 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestar.llm.components import components
-from hirestar.llm.near_duplicates import WordHashes, in_blocks
+from hirestar.llm.near_duplicates import FAR, WordHashes, in_blocks, placed, similar
 from hirestar.llm.tables import documents, saved
 from hirestar.llm.words import utf8
 
@@ -156,25 +157,6 @@ def compared(groups: DataFrame) -> DataFrame:
             .mapInArrow(compare, "pivot binary, node binary, linked boolean, difference binary"))
 
 
-def similar(differences: list[bytes]) -> np.ndarray:
-    """Matrix of linked sets, from their differences from one pivot."""
-    values = [np.frombuffer(d, np.uint64) for d in differences]
-    sizes = np.array([v[0] for v in values], np.int64)
-    lengths = np.array([len(v) - 1 for v in values])
-    _, ids = np.unique(np.concatenate([v[1:] for v in values]), return_inverse=True)
-    owners, starts = np.repeat(np.arange(len(values)), lengths), np.append(0, np.cumsum(lengths))
-    out = np.zeros((len(values),) * 2, bool)
-    own = np.zeros(len(ids), bool)
-    for i in range(len(values)):
-        mine = ids[starts[i]:starts[i + 1]]
-        own[mine] = True
-        common = np.bincount(owners[own[ids]], minlength=len(values))
-        own[mine] = False
-        out[i] = linked(sizes[i] + sizes, lengths[i] + lengths - 2 * common)
-    np.fill_diagonal(out, False)
-    return out
-
-
 def joined(rows: DataFrame) -> DataFrame:
     """``node`` and ``component`` of every node with a link, from stored rows
     with uid, text and ``sketch``."""
@@ -195,12 +177,13 @@ def joined(rows: DataFrame) -> DataFrame:
 
     links = stars.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
     near = components(links)
-    placed = (stars.where("difference is not null").select("pivot", "node", "difference").join(near, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    apart = placed.groupBy("pivot").agg(
-        F.count("*").alias("size"), (F.min("component") != F.max("component")).alias("apart")).where("apart")
-    left = saved(placed.join(apart, "pivot").select("pivot", "node", "difference", F.lit(1).alias("copies"), "size"), "apart")
-    more = in_blocks(left, "pivot", "difference", similar).where("a != b").select("a", "b")
+    found = (stars.where("difference is not null").select("pivot", "node", "difference").join(near, "node", "left")
+             .withColumn("component", F.coalesce("component", "node")))
+    apart = found.groupBy("pivot").agg((F.min("component") != F.max("component")).alias("apart")).where("apart")
+    left = saved(found.join(apart, "pivot").select(
+        "pivot", "node", "difference", F.lit(1).alias("copies"), F.lit(FAR).alias("level")), "apart")
+    more = in_blocks(placed(left, "pivot"), "pivot", "difference", partial(similar, linked=linked)).where(
+        "a != b").select("a", "b")
     return components(links.union(more))
 
 

@@ -4,14 +4,22 @@ Two texts are linked when the Jaccard similarity of their shingle sets is 0.8
 or more.  The steps:
 
 1. Texts with the same shingles are copies and become one node.
-2. Nodes that agree on a band of MinHash values are candidates.  Their values
-   are compared a few at a time, and a pair is dropped as soon as the posterior
-   probability that it reaches the threshold falls below ``TOLERANCE``.
-3. What is left falls into groups of connected nodes.  Inside a group every
-   pair of texts is verified exactly on the shingles themselves.
-
-Groups of any size are compared in blocks of two parts of at most ``PART``
-nodes.  A task holds one block and returns a row per node, never the pairs.
+2. Nodes that agree on a band of MinHash values are candidates; the first of them is
+   the band's pivot.  Values are compared a few at a time, and a pair is dropped as
+   soon as the posterior probability that it reaches the threshold falls below
+   ``TOLERANCE``.  Nodes that keep their pair with the pivot are one group; only the
+   others are compared with the rest.
+3. Inside a group every pair is settled exactly.  All texts are compared with the
+   group's first one on their whole shingle sets.  Jaccard distance obeys the triangle
+   inequality, so two texts close enough to the first are linked without a look at
+   them.  The rest is compared by what it differs in from the first text, which tells
+   the same as whole texts and is far smaller for near copies.
+
+Groups of any size are compared in blocks of two parts of about ``PART`` nodes.  A
+task holds one block and returns a row per node, never the pairs.  Nodes near their
+pivot take no part in blocks with each other, so a family of edits of one text costs
+work in proportion to its size; one whose members are all nearly 0.2 apart still takes
+a comparison of every two parts.
 A pair at exactly the threshold is missed with probability 7.7e-5 (7.3e-5 by the
 bands, 0.4e-5 by the comparison in step 2), more similar ones far more rarely.
 
@@ -30,7 +38,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestar.llm.components import components
@@ -43,6 +51,11 @@ BANDS, ROWS = 24, 5
 STEP = 24
 TOLERANCE = 1e-6
 PART = 256
+TEXTS = 1000
+# Distances in fiftieths; sets up to ten fiftieths apart are linked.
+LEVELS = 50
+NEAR = round(LEVELS * (1 - THRESHOLD))
+FAR = NEAR + 1
 CACHED_WORDS = 500_000
 
 _random = np.random.default_rng(7)
@@ -120,33 +133,57 @@ def fewest_matches(seen: int) -> int:
     return seen
 
 
-def likely_links(signatures: list[bytes]) -> np.ndarray:
-    """Matrix of the pairs that survive the incremental comparison."""
-    values = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
-    a, b = np.triu_indices(len(values), 1)
+def surviving(values: np.ndarray, others: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of row ``a`` of values and row ``b`` of others that survive the incremental comparison."""
     matches = np.zeros(len(a), np.int32)
     for at in range(0, values.shape[1], STEP):
-        part = values[:, at:at + STEP]
-        matches += (part[a] == part[b]).sum(axis=1)
+        matches += (values[a, at:at + STEP] == others[b, at:at + STEP]).sum(axis=1)
         left = matches >= fewest_matches(min(at + STEP, values.shape[1]))
         a, b, matches = a[left], b[left], matches[left]
+    return a, b
+
+
+def stacked(signatures: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, BANDS * ROWS)
+
+
+def likely_links(signatures: list[bytes]) -> np.ndarray:
+    """Matrix of the pairs that survive the incremental comparison."""
+    values = stacked(signatures)
+    a, b = surviving(values, values, *np.triu_indices(len(values), 1))
     out = np.zeros((len(values),) * 2, bool)
     out[a, b] = out[b, a] = True
     return out
 
 
-def exact_links(texts: list[bytes]) -> np.ndarray:
-    """Matrix of the pairs with enough shingles in common."""
-    sets = [shingles(t) for t in texts]
-    sizes = np.array([len(s) for s in sets])
-    starts = np.append(0, np.cumsum(sizes)[:-1])
-    _, ids = np.unique(np.concatenate(sets), return_inverse=True)
-    out = np.zeros((len(sets),) * 2, bool)
-    for i, (start, size) in enumerate(zip(starts, sizes, strict=True)):
-        own = np.zeros(ids.max() + 1, np.uint8)
-        own[ids[start:start + size]] = 1
-        common = np.add.reduceat(own[ids], starts, dtype=np.int64)
-        out[i] = common >= THRESHOLD * (sizes + size - common) - 1e-9
+def likely(signatures: pa.Array, pivots: pa.Array) -> pa.Array:
+    """Whether signatures survive the comparison with their pivots'."""
+    rows = np.arange(len(signatures))
+    out = np.zeros(len(rows), bool)
+    out[surviving(stacked(signatures.to_pylist()), stacked(pivots.to_pylist()), rows, rows)[0]] = True
+    return pa.array(out)
+
+
+def linked(sizes: np.ndarray, differing: np.ndarray) -> np.ndarray:
+    """Whether sets of ``sizes`` elements together, ``differing`` in so many, are similar enough."""
+    return LEVELS * differing <= NEAR * (sizes + differing) // 2
+
+
+def similar(differences: list[bytes], linked: Callable[[np.ndarray, np.ndarray], np.ndarray] = linked) -> np.ndarray:
+    """Matrix of linked sets, from their sizes and differences from one pivot."""
+    values = [np.frombuffer(d, np.uint64) for d in differences]
+    sizes = np.array([v[0] for v in values], np.int64)
+    lengths = np.array([len(v) - 1 for v in values])
+    _, ids = np.unique(np.concatenate([v[1:] for v in values]), return_inverse=True)
+    owners, starts = np.repeat(np.arange(len(values)), lengths), np.append(0, np.cumsum(lengths))
+    out = np.zeros((len(values),) * 2, bool)
+    own = np.zeros(len(ids), bool)
+    for i in range(len(values)):
+        mine = ids[starts[i]:starts[i + 1]]
+        own[mine] = True
+        common = np.bincount(owners[own[ids]], minlength=len(values))
+        own[mine] = False
+        out[i] = linked(sizes[i] + sizes, lengths[i] + lengths - 2 * common)
     np.fill_diagonal(out, False)
     return out
 
@@ -162,20 +199,43 @@ def smallest_reached(links: np.ndarray) -> np.ndarray:
         label = new
 
 
+def placed(members: DataFrame, key: str) -> DataFrame:
+    """Order the stored ``members`` of each group by ``level``, their distance from its pivot.
+
+    Two nodes whose levels sum to ``NEAR`` or less are settled: they are linked.  Adds
+    ``part``; ``first``, the first part with nodes that the node is not settled with,
+    and ``parts``, one past the last; and ``known``, the ``copies`` it is settled with.
+    """
+    levels = members.groupBy(key, "level").agg(F.count("*").alias("n"), F.sum("copies").alias("held"))
+    tables = levels.groupBy(key).agg(F.collect_list(F.struct("level", "n", "held")).alias("levels"))
+
+    def upto(level: Column, field: str) -> Column:
+        return F.aggregate(F.filter("levels", lambda x: x["level"] <= level), F.lit(0).cast("long"),
+                           lambda total, x: total + x[field])
+
+    settled = NEAR - F.col("level")
+    places = levels.join(tables, key).select(
+        key, "level", "n", upto(F.col("level") - 1, "n").alias("before"), upto(settled, "n").alias("settled"),
+        upto(F.lit(FAR), "n").alias("size"), upto(settled, "held").alias("known"))
+    at = F.col("before") + F.pmod(F.xxhash64("node"), F.col("n"))
+    return members.join(places, [key, "level"]).select(
+        *members.columns, F.floor(at / PART).cast("int").alias("part"),
+        F.when(F.col("settled") < F.col("size"), F.floor(F.col("settled") / PART).cast("int")).alias("first"),
+        F.ceil(F.col("size") / PART).cast("int").alias("parts"),
+        (F.col("known") - F.when(2 * F.col("level") <= NEAR, F.col("copies")).otherwise(0)).alias("known"))
+
+
 def in_blocks(members: DataFrame, key: str, payload: str, linked: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
-    """Compare all ``node``s that share a ``key`` by their ``payload``.
+    """Compare the ``placed`` nodes that share a ``key``, and are not settled, by their ``payload``.
 
     Returns a row per node and block: ``a`` the node, ``b`` the one that names
     its part of the block, and ``links``, how many rows of ``copies`` it is
-    linked with there.  ``members`` has the columns key, node, payload, copies
-    and ``size``, the number of nodes with that key.
+    linked with there, settled ones left out.
     """
-    parts = F.ceil(F.col("size") / PART).cast("int")
-    dealt = (members.withColumn("parts", parts)
-             .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = (members.where("first is not null")
+             .withColumn("other", F.explode(F.sequence("first", F.col("parts") - 1)))
              .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
-             .select(key, "low", "high", "part", "node", payload, "copies"))
+             .select(key, "low", "high", "part", "node", payload, "copies", "level"))
     block = [key, "low", "high"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,9 +245,9 @@ def in_blocks(members: DataFrame, key: str, payload: str, linked: Callable[[list
             own = list(own)
             if len(own) > 1:
                 links = linked([r[5] for r in own])
-                part = np.array([r[3] for r in own])
+                part, level = np.array([r[3] for r in own]), np.array([r[7] for r in own])
                 # Pairs inside one part are counted in that part's own block.
-                counted = links & ((part[:, None] != part) | (low == high))
+                counted = links & ((part[:, None] != part) | (low == high)) & (level[:, None] + level > NEAR)
                 first = smallest_reached(links)
                 out[0].extend(r[4] for r in own)
                 out[1].extend(own[i][4] for i in first)
@@ -203,6 +263,63 @@ def in_blocks(members: DataFrame, key: str, payload: str, linked: Callable[[list
             .mapInArrow(compare, "a binary, b binary, links long"))
 
 
+def candidates(nodes: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the nodes with a likely link, from stored nodes
+    with their bands and signature."""
+    bands = nodes.select("node", F.posexplode("bands").alias("number", "value")).select(
+        "node", F.xxhash64("number", "value").alias("band"))
+    pivots = bands.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    members = saved(bands.join(pivots, "band").select("pivot", "node").distinct(), "members")
+    near = F.arrow_udf(likely, "boolean")("signature", "pivot_signature")
+    compared = saved(
+        members.join(nodes.select("node", "signature"), "node")
+        .join(nodes.select(F.col("node").alias("pivot"), F.col("signature").alias("pivot_signature")), "pivot")
+        .select("pivot", "node", "signature", F.lit(1).alias("copies"),
+                F.when(near, NEAR // 2).otherwise(FAR).alias("level")), "compared")
+    stars = compared.where(F.col("level") < FAR).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    others = in_blocks(placed(compared, "pivot"), "pivot", "signature", likely_links).select("a", "b")
+    return components(stars.union(others))
+
+
+def from_first(groups: DataFrame) -> DataFrame:
+    """Compare the texts of each group with the one that names it, its ``component``.
+
+    ``groups`` has component, part, node, size (of the group), copies and text, where the
+    first text stands in every part.  Returns component, node, copies, ``level`` (the
+    distance from the first text in fiftieths, rounded up, at most ``FAR``) and
+    ``difference``: the size of the node's set and the shingles that only one of both
+    sets has.  It is null where nothing is left to compare.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, own = None, np.empty(0, np.uint64)
+        for batch in batches:
+            out: tuple[list, list, list, list, list] = ([], [], [], [], [])
+            for component, part, node, size, copies, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                values = shingles(text)
+                if (component, part) != key:
+                    key, own = (component, part), values
+                    if part:
+                        continue
+                difference = np.setxor1d(own, values, assume_unique=True)
+                union = (len(own) + len(values) + len(difference)) // 2
+                out[0].append(component)
+                out[1].append(node)
+                out[2].append(copies)
+                out[3].append(min(-(-len(difference) * LEVELS // union), FAR))
+                out[4].append(np.append(np.uint64(len(values)), difference).tobytes()
+                              if size > 2 and node != component else None)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(out[0], pa.binary()), pa.array(out[1], pa.binary()), pa.array(out[2], pa.int64()),
+                 pa.array(out[3], pa.int32()), pa.array(out[4], pa.binary())],
+                names=["component", "node", "copies", "level", "difference"])
+
+    return (groups.repartition("component", "part")
+            .sortWithinPartitions("component", "part", F.col("node") != F.col("component"))
+            .select("component", "part", "node", "size", "copies", "text")
+            .mapInArrow(compare, "component binary, node binary, copies long, level int, difference binary"))
+
+
 def joined(rows: DataFrame, text: str) -> DataFrame:
     """Classes and links of stored ``rows`` from ``sketched``, with their text column.
 
@@ -213,16 +330,21 @@ def joined(rows: DataFrame, text: str) -> DataFrame:
                   .groupBy("sketch.node").agg(F.first("sketch.bands").alias("bands"),
                                               F.first("sketch.signature").alias("signature"),
                                               F.min("uid").alias("uid"), F.count("*").alias("copies")), "nodes")
-    bands = nodes.select("node", F.posexplode("bands").alias("number", "value")).select(
-        "node", F.xxhash64("number", "value").alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = saved(bands.join(shared, "band"), "bands").join(nodes.select("node", "signature", "copies"), "node")
-    likely = components(in_blocks(members, "band", "signature", likely_links).select("a", "b"))
-
-    sizes = likely.groupBy("component").agg(F.count("*").alias("size"))
-    texts = (nodes.select("node", "uid", "copies").join(likely, "node").join(sizes, "component")
-             .join(rows.select("uid", F.col(text).cast("binary").alias("text")), "uid"))
-    verified = saved(in_blocks(texts, "component", "text", exact_links), "verified")
+    groups = candidates(nodes)
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    parts = F.ceil(F.col("size") / TEXTS).cast("int")
+    others = groups.where("node != component").join(sizes, "component").select(
+        "component", F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"), "node", "size")
+    firsts = sizes.select("component", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
+                          F.col("component").alias("node"), "size")
+    texts = nodes.select("node", "uid", "copies").join(
+        rows.select("uid", F.col(text).cast("binary").alias("text")), "uid")
+    settled = placed(saved(from_first(others.unionByName(firsts).join(texts, "node")), "settled"), "component")
+
+    known = settled.where("known > 0").select(
+        F.col("node").alias("a"), F.col("component").alias("b"), F.col("known").alias("links"))
+    compared = in_blocks(settled.where("difference is not null"), "component", "difference", similar)
+    verified = saved(known.unionByName(compared), "verified")
     classes = components(verified.select("a", "b"))
     links = verified.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     return classes.join(links, "node")

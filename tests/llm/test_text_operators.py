@@ -134,13 +134,14 @@ def test_benchmark_windows_by_brute_force(spark, odd_texts, tmp_path, monkeypatc
 
 def test_near_duplicates_by_brute_force(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(near_duplicates, "PART", 8)
+    monkeypatch.setattr(near_duplicates, "TEXTS", 10)
     rng = random.Random(5)
     texts = [None, "", "short", "Short!"]
     for _ in range(6):
         base = prose(rng, 120).split()
         for _ in range(rng.randint(1, 30)):
             own = list(base)
-            for _ in range(rng.randint(0, 5)):
+            for _ in range(rng.randint(0, 7)):
                 own[rng.randrange(len(own))] = prose(rng, 1)
             texts.append(" ".join(own))
     sets = []
