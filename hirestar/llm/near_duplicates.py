@@ -265,15 +265,16 @@ def in_blocks(members: DataFrame, key: str, payload: str, linked: Callable[[list
 
 def candidates(nodes: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the nodes with a likely link, from stored nodes
-    with their bands and signature."""
-    bands = nodes.select("node", F.posexplode("bands").alias("number", "value")).select(
-        "node", F.xxhash64("number", "value").alias("band"))
-    pivots = bands.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    members = saved(bands.join(pivots, "band").select("pivot", "node").distinct(), "members")
+    with their uid, bands and signature.  Bands hold uids, which are half as long as nodes."""
+    bands = nodes.select("uid", F.posexplode("bands").alias("number", "value")).select(
+        "uid", F.xxhash64("number", "value").alias("band"))
+    firsts = bands.groupBy("band").agg(F.min("uid").alias("first"), F.count("*").alias("n")).where("n > 1")
+    members = saved(bands.join(firsts.drop("n"), "band").select("first", "uid").distinct(), "members")
     near = F.arrow_udf(likely, "boolean")("signature", "pivot_signature")
     compared = saved(
-        members.join(nodes.select("node", "signature"), "node")
-        .join(nodes.select(F.col("node").alias("pivot"), F.col("signature").alias("pivot_signature")), "pivot")
+        members.join(nodes.select("uid", "node", "signature"), "uid")
+        .join(nodes.select(F.col("uid").alias("first"), F.col("node").alias("pivot"),
+                           F.col("signature").alias("pivot_signature")), "first")
         .select("pivot", "node", "signature", F.lit(1).alias("copies"),
                 F.when(near, NEAR // 2).otherwise(FAR).alias("level")), "compared")
     stars = compared.where(F.col("level") < FAR).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
@@ -337,9 +338,9 @@ def joined(rows: DataFrame, text: str) -> DataFrame:
         "component", F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"), "node", "size")
     firsts = sizes.select("component", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
                           F.col("component").alias("node"), "size")
-    texts = nodes.select("node", "uid", "copies").join(
-        rows.select("uid", F.col(text).cast("binary").alias("text")), "uid")
-    settled = placed(saved(from_first(others.unionByName(firsts).join(texts, "node")), "settled"), "component")
+    texts = (others.unionByName(firsts).join(nodes.select("node", "uid", "copies"), "node")
+             .join(rows.select("uid", F.col(text).cast("binary").alias("text")), "uid"))
+    settled = placed(saved(from_first(texts), "settled"), "component")
 
     known = settled.where("known > 0").select(
         F.col("node").alias("a"), F.col("component").alias("b"), F.col("known").alias("links"))
