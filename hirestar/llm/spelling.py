@@ -77,7 +77,8 @@ def near_pairs(words: DataFrame) -> DataFrame:
     keyed = words.select("word", "n", F.explode(signatures(F.col("word"))).alias("key"))
     a, b = (keyed.select(F.col("word").alias(x), F.col("n").alias(f"n_{x}"), "key") for x in "ab")
     near = (F.col("a") < F.col("b")) & (F.levenshtein("a", "b", 1) == 1)
-    return a.join(b, "key").where(near).select("a", "n_a", "b", "n_b").distinct()
+    # A stored vocabulary looks small enough to broadcast, but each word has many keys.
+    return a.join(b.hint("merge"), "key").where(near).select("a", "n_a", "b", "n_b").distinct()
 
 
 def followed(forms: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 from hirestar.llm import spelling
+from hirestar.llm.tables import saved
 from tests.llm.test_text_operators import docs
 
 
@@ -59,3 +60,11 @@ def test_variants_by_brute_force(spark, monkeypatch):
 def test_no_words(spark):
     assert spelling.spelling_variants(docs(spark, [])).count() == 0
     assert spelling.spelling_variants(docs(spark, [None, "short words only"])).count() == 0
+
+
+def test_keys_of_a_small_vocabulary_are_not_broadcast(spark, capsys):
+    words = saved(spark.createDataFrame([("letter", 9), ("better", 50)], "word string, n long"), "words")
+    pairs = spelling.near_pairs(words)
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [tuple(r) for r in pairs.collect()] == [("better", 50, "letter", 9)]
