@@ -73,11 +73,13 @@ def posting_versions(staged: DataFrame, feed: DataFrame, rules: Rules = DEFAULT_
     posting's days are the only rows that meet in one window."""
     doc = F.when((F.col("source") == "theirstack") & F.col("landed"), trim_document(F.col("doc"), rules)).otherwise(F.col("doc"))
     fields = document_fields(observations(staged, feed).withColumn("doc", doc), rules, keep=["day", *PLACE])
-    valid = fields.where(F.col("int_id").isNotNull() & (F.size(row_reasons(rules)) == 0))
+    valid = F.col("int_id").isNotNull() & (F.size(row_reasons(rules)) == 0)
     values = F.struct("title", "company_name", "city_name", money(F.col("salary_from_rub_x")).alias("salary_from_rub"),
                       money(F.col("salary_to_rub_x")).alias("salary_to_rub"))
-    days = valid.groupBy(F.col("int_id").alias("vacancy_id"), "source", "day").agg(
-        F.max(F.struct(*PLACE, values.alias("values"))).alias("last")).select(*KEY, "day", "last.values")
+    # Tested inside the aggregate: a filter would move below the fields and parse each document again for every rule.
+    days = fields.groupBy(F.col("int_id").alias("vacancy_id"), "source", "day").agg(
+        F.max(F.when(valid, F.struct(*PLACE, values.alias("values")))).alias("last")).where(
+        "last is not null").select(*KEY, "day", "last.values")
     posting = Window.partitionBy(*KEY).orderBy("day")
     starts = days.withColumn("before", F.lag("values").over(posting)).where(~F.col("values").eqNullSafe(F.col("before")))
     return starts.select(*KEY, F.row_number().over(posting).alias("version"), F.col("day").alias("valid_from"),

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import math
 import os
+import re
 import statistics
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hirestar.operators import lifecycle, pay
 from hirestar.plans import pipeline, posting_jobs
-from hirestar.plans.common import open_warehouse
+from hirestar.plans.common import inputs, open_warehouse
 from hirestar.plans.history_jobs import replay_days
 from hirestar.plans.warehouse import Warehouse
 from hirestar.session import new_run_dir
@@ -198,3 +199,8 @@ def test_estimates_beat_the_median_and_ignore_pay(spark, data_dir):
     assert all(0 < r.estimate < math.inf for r in found.values())
     _, changed = estimates(True)
     assert all(math.isclose(changed[k].estimate, r.estimate, rel_tol=1e-6) for k, r in found.items())
+
+
+def test_versions_parse_each_staged_document_once(spark, data_dir, capsys):
+    lifecycle.posting_versions(*(inputs(spark, f"{data_dir}/sf0.001", t) for t in ("staged_docs", "feed_lines"))).explain()
+    assert len(re.findall(r"parseJson\(raw_json", capsys.readouterr().out)) == 1
