@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirestar.functions.json import parse_line, strip_bom
@@ -20,15 +20,13 @@ def write_json_documents(docs: DataFrame, by: Sequence[str], order: Sequence[str
     """Write each group of ``by`` as one file holding a JSON array of the
     variant column ``_v``, elements in ``order``; folders are ``by`` partitions."""
     by, order = list(by), list(order)
-    pos = F.struct(*order)
-    ends = docs.groupBy(*by).agg(F.min(pos).alias("_first"), F.max(pos).alias("_last"))
-    rows = docs.join(ends, by)
-    here = F.struct(*order)
-    text = F.concat(F.when(here == F.col("_first"), F.lit("[")).otherwise(F.lit(",")),
-                    F.to_json("_v"),
-                    F.when(here == F.col("_last"), F.lit("]")).otherwise(F.lit("")))
-    (rows.select(*by, *order, text.alias("value"))
-     .repartition(*by).sortWithinPartitions(*by, *order)
+    # A window keeps its groups whole; a repartition after a join may be planned away.
+    group = Window.partitionBy(*by).orderBy(*order)
+    text = F.concat(F.when(F.row_number().over(group) == 1, "[").otherwise(","), "_text",
+                    F.when(F.lead(F.lit(True)).over(group).isNull(), "]").otherwise(""))
+    (docs.select(*by, *order, F.to_json("_v").alias("_text"))
+     .select(*by, *order, text.alias("value"))
+     .sortWithinPartitions(*by, *order)
      .select(*by, "value")
      .write.mode("overwrite").partitionBy(*by).text(path))
 
