@@ -13,6 +13,8 @@ from hirestar.operators.joins import checkpointed
 
 # Where the words of a job stand in a document of either shape.
 TEXT_PATHS = ("$.job_title", "$.name", "$.description", "$.snippet.requirement", "$.snippet.responsibility")
+# How many texts are sorted at once when they meet the skills they may name.
+TEXTS_A_TASK = 10_000
 _LETTER = r"[\p{L}\p{Nd}]"
 
 
@@ -56,7 +58,10 @@ def named_skills(texts: DataFrame, names: DataFrame, key: list) -> DataFrame:
         pattern = F.concat(F.lit(rf"(?<!{_LETTER})\Q"), name, F.lit(rf"\E(?!{_LETTER})"))
         return F.contains(F.col("text"), name) & F.rlike(F.col("text"), pattern)
 
-    return texts.join(likely, key).select(*key, F.explode(F.filter("likely", stands_alone)).alias("skill_name"))
+    # Texts compress so well that a task sized by its shuffled bytes may hold very many of them.
+    tasks = texts.count() // TEXTS_A_TASK + 1
+    return texts.repartition(tasks, *key).join(likely, key).select(
+        *key, F.explode(F.filter("likely", stands_alone)).alias("skill_name"))
 
 
 def skill_pairs(links: DataFrame) -> DataFrame:
